@@ -86,3 +86,98 @@ def resolve_code_arrays(df: DataFrame, key: list[str], codes_col: str, dim: Data
         F.when(has, F.coalesce(F.col("_r._qid"), F.array())).alias("language_qids"),
         F.when(has, F.coalesce(F.col("_r._label"), F.array())).alias("language_labels"),
     )
+
+
+def language_uses(records: DataFrame) -> DataFrame:
+    """Every place a language code is used: article language entries, subjects
+    (after keyword splitting) and flattened affiliations (null taken as 'und')."""
+    from biblio_spark.operators.articles import languages_expr
+    from biblio_spark.operators.contributors import contributor_list
+    from biblio_spark.operators.subjects import subject_list
+
+    inst = F.col("instanceOf")
+    article_codes = F.coalesce(languages_expr(inst["language"]), F.array())
+    subject_codes = F.filter(
+        F.transform(F.coalesce(subject_list(inst["subject"]), F.array()), lambda s: s["language_code"]),
+        lambda c: c.isNotNull(),
+    )
+    affiliation_codes = F.flatten(
+        F.transform(
+            F.coalesce(contributor_list(inst["contribution"]), F.array()),
+            lambda c: F.transform(c["affiliations"], lambda a: F.coalesce(a["language_code"], F.lit("und"))),
+        )
+    )
+    codes = F.concat(article_codes, subject_codes, affiliation_codes)
+    return records.select(F.explode(codes).alias("code"))
+
+
+def resolve_language_ids(records: DataFrame, language_items: DataFrame) -> DataFrame:
+    """One row per code used in the records: its item (smallest rank) and how many places use it."""
+    uses = language_uses(records).groupBy("code").agg(F.count(F.lit(1)).alias("uses"))
+    return uses.join(language_ids(language_items), "code", "left").select("code", "qid", "uses")
+
+
+def label_languages(resolved: DataFrame, entities: DataFrame) -> DataFrame:
+    """English label per resolved code, falling back to 'German' for 'ger' and 'Undetermined' otherwise."""
+    labels = entities.select("qid", F.col("label").alias("item_label")).where(F.col("item_label").isNotNull())
+    joined = resolved.join(labels, "qid", "left")
+    return joined.select("code", "qid", F.coalesce("item_label", fallback_label(F.col("code"))).alias("label"))
+
+
+# Lookup responses ---------------------------------------------------------
+
+ENTITY_URL_PREFIX = r"(?s)^.*/"
+
+
+def _strict_json(text: Column) -> tuple[Column, Column]:
+    from biblio_spark.functions.json_kinds import exactly_one_json_value, wrapped_parse
+
+    w = wrapped_parse(text)
+    return w, exactly_one_json_value(w, text)
+
+
+def first_binding_qid(response: Column, variable: str = "item") -> Column:
+    """First binding of ``variable`` in a stored query response, without the entity URL prefix."""
+    w, ok = _strict_json(response)
+    value = F.try_variant_get(w, f"$[0]['results']['bindings'][0]['{variable}']['value']", "string")
+    return F.when(ok, F.regexp_replace(value, ENTITY_URL_PREFIX, ""))
+
+
+def first_bindings(stored_lookups: DataFrame) -> DataFrame:
+    rows = stored_lookups.where(F.col("kind") == "language_item").select("key", "response").distinct()
+    return rows.select("key", "response", first_binding_qid(F.col("response")).alias("qid"))
+
+
+def latest_responses(stored_lookups: DataFrame, kind: str) -> DataFrame:
+    """Per key of one kind: the response with the latest fetched_on, ties to the smallest response text."""
+    rows = stored_lookups.where(F.col("kind") == kind)
+    order = F.struct((-F.unix_date("fetched_on")).alias("age"), F.col("response"))
+    return rows.groupBy("key").agg(F.min_by("response", order).alias("response"))
+
+
+def english_label(response: Column, qid: Column) -> Column:
+    """entities.<qid>.labels.en.value of a stored entity response."""
+    w, ok = _strict_json(response)
+    entities = F.try_variant_get(w, "$[0]['entities']", "map<string, struct<labels: struct<en: struct<value: string>>>>")
+    return F.when(ok, F.try_element_at(entities, qid)["labels"]["en"]["value"])
+
+
+def build_language_dimension(stored_lookups: DataFrame) -> DataFrame:
+    """code -> qid (first binding of the latest code lookup) -> English label (latest entity lookup)."""
+    codes = latest_responses(stored_lookups, "language_item").select(
+        F.col("key").alias("code"), first_binding_qid(F.col("response")).alias("qid")
+    )
+    labels = latest_responses(stored_lookups, "entity_label").select(
+        F.col("key").alias("qid"), F.col("response").alias("label_response")
+    )
+    joined = codes.join(labels, "qid", "left")
+    return joined.select("code", "qid", english_label(F.col("label_response"), F.col("qid")).alias("label"))
+
+
+def stale_lookup_keys(
+    needed: DataFrame, stored_lookups: DataFrame, as_of: str = "2026-07-01", max_age_days: int = 50
+) -> DataFrame:
+    """Needed (kind, key) pairs without a stored response fetched within ``max_age_days`` before ``as_of``."""
+    day = F.to_date(F.lit(as_of))
+    fresh = stored_lookups.where(F.col("fetched_on").between(F.date_sub(day, max_age_days), day)).select("kind", "key")
+    return needed.join(fresh, ["kind", "key"], "left_anti")
