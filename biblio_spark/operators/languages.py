@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most map entries a lookup may ship to every task; larger dimensions are joined.
-MAX_MAP_ENTRIES = 200_000
+# Spark looks keys up in a map by scanning it, so the bound also caps the
+# cost per lookup.
+MAX_MAP_ENTRIES = 2048
 
 
 def fallback_label(code: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblio_spark.functions.fence import computed_once
 from biblio_spark.functions.json_kinds import (
     array_size_at,
     exactly_one_json_value,
@@ -89,8 +90,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 def typed_records(parsed: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """Usable (status ok) lines as typed records: key, id, identifiedBy, instanceOf."""
     ok = parsed.where(F.col("status") == "ok")
-    rec = F.try_variant_get(F.col("_w"), ROOT, record_type).alias("_rec")
-    typed = ok.select(*LINE_KEY, rec)
+    typed = computed_once(ok, LINE_KEY, _rec=F.try_variant_get(F.col("_w"), ROOT, record_type))
     cols = [F.col("_rec.master.`@id`").alias("id"), F.col("_rec.master.identifiedBy").alias("identifiedBy")]
     cols.append(F.col("_rec.master.instanceOf").alias("instanceOf"))
     return typed.select(*LINE_KEY, *cols)
