@@ -9,12 +9,12 @@ from biblio_spark.operators.records import usable_records
 from biblio_spark.operators.subjects import subjects_table
 from biblio_spark.schemas import RECORD_TYPE
 from biblio_spark.session import prepare
-from biblio_spark.sources.tables import dump_lines, read_table
+from biblio_spark.sources.tables import dump_lines, read_table, spread_lines
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return dump_lines(spark, base_dir)
+    return spread_lines(dump_lines(spark, base_dir))
 
 
 def records(spark: SparkSession, base_dir: str, record_type: str = RECORD_TYPE) -> DataFrame:

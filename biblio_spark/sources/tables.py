@@ -16,3 +16,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def dump_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw dump lines: archive, member, line_no, value."""
     return read_table(spark, base_dir, "dump_lines").select(*LINE_COLUMNS)
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer splits than that.
+
+    Parsing is CPU-bound per line, so a small input read as a handful of
+    splits would leave cores idle. A large input already has many more
+    splits than cores and is left alone, so no shuffle is added at scale.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
