@@ -60,12 +60,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*LINE_KEY, "status", "value")
 
 
-def assert_no_rejects(parsed: DataFrame) -> None:
-    """Strict mode: fail the job on the first rejected line."""
-    bad = parsed.where(F.col("status") != "ok").select(*LINE_KEY, "status").limit(1).collect()
-    if bad:
-        row = bad[0]
-        raise ValueError(f"rejected line {row.archive}/{row.member}:{row.line_no}: {row.status}")
+def fail_on_reject(parsed: DataFrame) -> DataFrame:
+    """Strict mode: the job fails on the first rejected line it meets, with no extra pass."""
+    message = F.concat(
+        F.lit("rejected line "), F.col("archive"), F.lit("/"), F.col("member"), F.lit(":"),
+        F.col("line_no").cast("string"), F.lit(": "), F.col("status"),
+    )
+    status = F.when(F.col("status") != "ok", F.raise_error(message)).otherwise(F.col("status"))
+    return parsed.withColumn("status", status)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -96,6 +98,32 @@ def typed_records(parsed: DataFrame, record_type: str = RECORD_TYPE) -> DataFram
     return typed.select(*LINE_KEY, *cols)
 
 
+def staged_lines(parsed: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+    """Key, status, the raw value of rejected lines and the typed record ``_rec`` of usable ones.
+
+    This is everything the extraction writes, so it is the form worth keeping
+    on disk between the article and the quarantine writes.
+    """
+    ok = F.col("status") == "ok"
+    return computed_once(
+        parsed,
+        [*LINE_KEY, "status"],
+        value=F.when(~ok, F.col("value")),
+        _rec=F.when(ok, F.try_variant_get(F.col("_w"), ROOT, record_type)),
+    )
+
+
+def records_of_staged(staged: DataFrame) -> DataFrame:
+    """Typed records (key, id, identifiedBy, instanceOf) of the usable staged lines."""
+    ok = staged.where(F.col("status") == "ok")
+    return ok.select(
+        *LINE_KEY,
+        F.col("_rec.master.`@id`").alias("id"),
+        F.col("_rec.master.identifiedBy").alias("identifiedBy"),
+        F.col("_rec.master.instanceOf").alias("instanceOf"),
+    )
+
+
 def usable_records(lines: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
     """Shortcut: parse lines and keep the usable ones as typed records."""
     return typed_records(parse_lines(lines), record_type)

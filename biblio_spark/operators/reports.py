@@ -392,7 +392,7 @@ def _issues(records: DataFrame) -> DataFrame:
     return records.select(F.explode(all_issues).alias("i")).select("i.kind", "i.value")
 
 
-def audit_anomalies(records: DataFrame, resolved: DataFrame, subjects: DataFrame, candidates: DataFrame) -> DataFrame:
+def audit_anomalies(records: DataFrame, resolved: DataFrame, subjects: DataFrame, matched_labels: DataFrame) -> DataFrame:
     """Counts by (kind, value) of unknown types, other schemes, odd codes,
     unresolved languages and keywords without a candidate."""
     inside = _issues(records).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -400,7 +400,7 @@ def audit_anomalies(records: DataFrame, resolved: DataFrame, subjects: DataFrame
         F.lit("language_unresolved").alias("kind"), F.col("code").alias("value"), F.col("uses").alias("n")
     )
     kw = keyword_rows(subjects).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    no_candidate = kw.join(candidates.select("label").distinct(), "label", "left_anti").select(
+    no_candidate = kw.join(matched_labels.select("label"), "label", "left_anti").select(
         F.lit("keyword_without_candidate").alias("kind"), F.col("label").alias("value"), "n"
     )
     out = inside.unionByName(unresolved).unionByName(no_candidate)

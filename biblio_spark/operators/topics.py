@@ -81,6 +81,11 @@ def _label_matches(labels: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def labels_with_candidates(labels: DataFrame, entities: DataFrame) -> DataFrame:
+    """The labels that match at least one entity term."""
+    return _label_matches(labels, entities).select("label").distinct()
+
+
 def topic_candidates(labels: DataFrame, entities: DataFrame) -> DataFrame:
     """Ranked candidate items per keyword label: exact before prefix, label before alias, then numeric qid."""
     from pyspark.sql import Window

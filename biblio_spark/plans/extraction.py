@@ -29,11 +29,12 @@ from biblio_spark.operators.contributors import (
 )
 from biblio_spark.operators.languages import resolve_code_arrays
 from biblio_spark.operators.records import (
-    assert_no_rejects,
+    fail_on_reject,
     line_range,
     parse_lines,
+    records_of_staged,
     rejected_lines,
-    typed_records,
+    staged_lines,
     usable_records,
 )
 from biblio_spark.operators.subjects import subjects_from_articles, with_resolved_subjects
@@ -104,18 +105,11 @@ def extract_to(
     """Parse lines once, write usable records as articles and the rest to the quarantine table."""
     parsed = parse_lines(lines)
     if options.strict:
-        assert_no_rejects(parsed)
+        parsed = fail_on_reject(parsed)
     record_type = RECORD_TYPE if options.full else MINIMAL_RECORD_TYPE
-    staged = parsed.select(
-        *LINE_KEY,
-        "status",
-        F.when(F.col("status") != "ok", F.col("value")).alias("value"),
-        "_w",
-    )
-    staged = staged.persist(StorageLevel.DISK_ONLY)
+    staged = staged_lines(parsed, record_type).persist(StorageLevel.DISK_ONLY)
     try:
-        recs = typed_records(staged, record_type)
-        arts = build_articles(recs, dim, options)
+        arts = build_articles(records_of_staged(staged), dim, options)
         write_table(arts, articles_path, mode)
         write_table(rejected_lines(staged), quarantine_path, mode)
     finally:
@@ -268,19 +262,27 @@ def resume_extract_range(
 ) -> DataFrame:
     """Extract the dump range by range into one output, resuming after the last completed range.
 
-    Each range is written to its own ``range_start`` partition (a rerun
-    replaces that partition, so rows are never added twice) and then recorded
-    in a ``ranges_done`` table; a restart skips recorded ranges.
+    The lines are first copied once into a table partitioned by range, so each
+    range run reads only its own partition instead of scanning the whole dump.
+    Each range is written to its own ``range_start`` partition of the output
+    (a rerun replaces that partition, so rows are never added twice) and then
+    recorded in a ``ranges_done`` table; a restart skips recorded ranges.
     """
     out = output_dir or work_path(spark, "ranges")
     lines = inputs.lines(spark, base_dir)
     dim = inputs.language_dim(spark, base_dir)
+    staged = f"{out}/lines_by_range"
     done = _done_ranges(spark, f"{out}/ranges_done")
+    if not _exists(spark, f"{out}/lines_staged"):
+        by_range = lines.withColumn("range_start", (F.floor((F.col("line_no") - 1) / size) * size + 1).cast("bigint"))
+        write_table(by_range, staged, "overwrite", ["range_start"])
+        write_table(spark.createDataFrame([(size,)], "range_size bigint"), f"{out}/lines_staged")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    for start, stop in line_ranges(lines, size):
+    ranged = spark.read.parquet(staged)
+    for start, stop in line_ranges(ranged, size):
         if (start, stop) in done:
             continue
-        part = line_range(lines, start, stop).withColumn("range_start", F.lit(start))
+        part = line_range(ranged.where(F.col("range_start") == start).drop("range_start"), start, stop)
         _extract_range(spark, part, dim, out, start)
         marker = spark.createDataFrame([(start, stop)], "start bigint, stop bigint")
         write_table(marker, f"{out}/ranges_done", "append")
@@ -290,6 +292,14 @@ def resume_extract_range(
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except Exception:
+        return False
+    return True
+
+
 def _done_ranges(spark: SparkSession, path: str) -> set[tuple[int, int]]:
     try:
         rows = spark.read.parquet(path).collect()
@@ -299,18 +309,30 @@ def _done_ranges(spark: SparkSession, path: str) -> set[tuple[int, int]]:
 
 
 def _extract_range(spark: SparkSession, part: DataFrame, dim: DataFrame, out: str, start: int) -> None:
-    parsed = parse_lines(part.drop("range_start"))
-    arts = build_articles(typed_records(parsed), dim).withColumn("range_start", F.lit(start))
-    write_table(arts, f"{out}/articles", "overwrite", ["range_start"])
-    rej = rejected_lines(parsed).withColumn("range_start", F.lit(start))
-    write_table(rej, f"{out}/quarantine", "overwrite", ["range_start"])
+    parsed = parse_lines(part)
+    staged = staged_lines(parsed).persist(StorageLevel.DISK_ONLY)
+    try:
+        arts = build_articles(records_of_staged(staged), dim).withColumn("range_start", F.lit(start))
+        write_table(arts, f"{out}/articles", "overwrite", ["range_start"])
+        rej = rejected_lines(staged).withColumn("range_start", F.lit(start))
+        write_table(rej, f"{out}/quarantine", "overwrite", ["range_start"])
+    finally:
+        staged.unpersist()
+
+
+# Most batch scans one union is built from; more ranges are grouped into
+# consecutive runs so the plan stays small (the rows are the same).
+MAX_BATCHES = 64
 
 
 def union_batches(spark: SparkSession, base_dir: str, size: int = RANGE_SIZE) -> DataFrame:
     """UNION ALL by column name of full article batches made from consecutive line ranges."""
     lines = inputs.lines(spark, base_dir)
+    ranges = line_ranges(lines, size)
+    per_batch = max(1, -(-len(ranges) // MAX_BATCHES))
+    grouped = [(ranges[i][0], ranges[min(i + per_batch, len(ranges)) - 1][1]) for i in range(0, len(ranges), per_batch)]
     batches = []
-    for i, (start, stop) in enumerate(line_ranges(lines, size)):
+    for i, (start, stop) in enumerate(grouped):
         b = articles_full(usable_records(line_range(lines, start, stop)))
         cols = b.columns if i % 2 == 0 else list(reversed(b.columns))
         batches.append(b.select(*cols))

@@ -42,8 +42,8 @@ def audit_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     records = inputs.records(spark, base_dir)
     resolved = L.resolve_language_ids(records, read_table(spark, base_dir, "language_items"))
     subjects = inputs.subjects(spark, base_dir)
-    candidates = T.topic_candidates(T.keyword_labels(subjects), read_table(spark, base_dir, "entities"))
-    return P.audit_anomalies(records, resolved, subjects, candidates)
+    matched = T.labels_with_candidates(T.keyword_labels(subjects), read_table(spark, base_dir, "entities"))
+    return P.audit_anomalies(records, resolved, subjects, matched)
 
 
 def display_labels(spark: SparkSession, base_dir: str) -> DataFrame:

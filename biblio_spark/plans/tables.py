@@ -21,17 +21,21 @@ def parse_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.parse_records(inputs.lines(spark, base_dir))
 
 
-def quarantine_records(spark: SparkSession, base_dir: str, quarantine_path: str | None = None, strict: bool = False) -> DataFrame:
-    """Status of every line; rejected lines with their raw value go to a quarantine table."""
+def quarantine_records(spark: SparkSession, base_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Status of every line. Lines are parsed once into a ``line_status`` table; the
+    rejected lines with their raw value are then written to the ``quarantine`` table."""
     from biblio_spark.session import work_path
     from biblio_spark.sources.articles_store import write_table
 
+    out = output_dir or work_path(spark, "quarantine")
     parsed = R.parse_lines(inputs.lines(spark, base_dir))
     if strict:
-        R.assert_no_rejects(parsed)
-    path = quarantine_path or f"{work_path(spark, 'quarantine')}/quarantine"
-    write_table(R.rejected_lines(parsed), path)
-    return parsed.select(*LINE_KEY, "status")
+        parsed = R.fail_on_reject(parsed)
+    status = parsed.select(*LINE_KEY, "status", F.when(F.col("status") != "ok", F.col("value")).alias("value"))
+    write_table(status, f"{out}/line_status")
+    stored = spark.read.parquet(f"{out}/line_status")
+    write_table(stored.where(F.col("status") != "ok"), f"{out}/quarantine")
+    return stored.select(*LINE_KEY, "status")
 
 
 def line_range(spark: SparkSession, base_dir: str, start: int = 1, stop: int = 1000) -> DataFrame:

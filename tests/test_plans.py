@@ -18,10 +18,16 @@ def main_plan(df) -> str:
 
 
 def test_one_parse_per_line(spark, sf01):
-    for df in [tables.quarantine_records(spark, sf01), tables.pivot_identifiers(spark, sf01), tables.subjects_non_swedish(spark, sf01)]:
+    lines = spark.read.parquet(f"{sf01}/dump_lines.parquet")
+    for df in [R.quarantine_records(lines), tables.pivot_identifiers(spark, sf01), tables.subjects_non_swedish(spark, sf01)]:
         assert main_plan(df).count("parseJson") == 1
 
 
+def test_quarantine_job_parses_once(spark, sf01):
+    stored = tables.quarantine_records(spark, sf01)
+    assert main_plan(stored).count("parseJson") == 0
+
+
 def test_row_operators_do_not_shuffle_or_call_python(spark, sf01):
     for fn in [tables.pivot_identifiers, tables.articles_full, tables.contributors_table, tables.affiliations_table,
                tables.split_keywords, tables.flatten_affiliations]:

@@ -48,8 +48,10 @@ def test_quarantine_written(spark, sf01, full):
 
 
 def test_strict_mode_fails(spark, sf01):
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="rejected line"):
         tables.quarantine_records(spark, sf01, strict=True)
+    with pytest.raises(Exception, match="rejected line"):
+        extraction.extract_articles(spark, sf01, options=extraction.ExtractOptions(strict=True))
 
 
 def test_child_tables_from_stored_copy(spark, sf01, full):
