@@ -90,14 +90,13 @@ def resolve_code_arrays(df: DataFrame, key: list[str], codes_col: str, dim: Data
     )
 
 
-def language_uses(records: DataFrame) -> DataFrame:
-    """Every place a language code is used: article language entries, subjects
+def language_use_codes(inst: Column) -> Column:
+    """Every language code a record uses: article language entries, subjects
     (after keyword splitting) and flattened affiliations (null taken as 'und')."""
     from biblio_spark.operators.articles import languages_expr
     from biblio_spark.operators.contributors import contributor_list
     from biblio_spark.operators.subjects import subject_list
 
-    inst = F.col("instanceOf")
     article_codes = F.coalesce(languages_expr(inst["language"]), F.array())
     subject_codes = F.filter(
         F.transform(F.coalesce(subject_list(inst["subject"]), F.array()), lambda s: s["language_code"]),
@@ -109,8 +108,12 @@ def language_uses(records: DataFrame) -> DataFrame:
             lambda c: F.transform(c["affiliations"], lambda a: F.coalesce(a["language_code"], F.lit("und"))),
         )
     )
-    codes = F.concat(article_codes, subject_codes, affiliation_codes)
-    return records.select(F.explode(codes).alias("code"))
+    return F.concat(article_codes, subject_codes, affiliation_codes)
+
+
+def language_uses(records: DataFrame) -> DataFrame:
+    """One row per place a language code is used."""
+    return records.select(F.explode(language_use_codes(F.col("instanceOf"))).alias("code"))
 
 
 def resolve_language_ids(records: DataFrame, language_items: DataFrame) -> DataFrame:

@@ -162,13 +162,14 @@ def article_digests(articles: DataFrame, full: bool = True) -> DataFrame:
 # ----------------------------------------------------------- catalogue facts
 
 
-def articles_per_language(articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """Distinct ids per work language code; a NULL row for articles without codes."""
+def articles_per_language(articles: DataFrame, dim: DataFrame) -> DataFrame:
+    """Distinct ids per work language code, labelled through the language dimension;
+    a NULL row for articles without codes."""
+    from biblio_spark.operators.languages import resolve_codes
+
     codes = articles.select("id", F.explode_outer(F.when(F.size("language_codes") > 0, F.col("language_codes"))).alias("code"))
     counted = codes.groupBy("code").agg(F.count_distinct("id").alias("articles"))
-    lab = labels.select(F.col("code").alias("_c"), "label")
-    out = counted.join(lab, counted["code"] == lab["_c"], "left")
-    return out.select("code", F.when(F.col("code").isNotNull(), F.col("label")).alias("label"), "articles")
+    return resolve_codes(counted, "code", dim, "_qid", "label").select("code", "label", "articles")
 
 
 def identifier_coverage(pivoted: DataFrame) -> DataFrame:
@@ -358,17 +359,18 @@ def shared_titles(titles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- anomalies
 
 
-def _issues(records: DataFrame) -> DataFrame:
-    """(kind, value) for the unexpected shapes found inside each record."""
-    from biblio_spark.operators.subjects import classified_list
+ISSUE_KINDS = ["identifier_type", "agent_type", "affiliation_type", "subject_scheme", "uka_code"]
 
-    inst = F.col("instanceOf")
+
+def _issue_array(inst: Column, identified_by: Column) -> Column:
+    """(kind, value) for the unexpected shapes found inside one record."""
+    from biblio_spark.operators.subjects import classified_list
 
     def issue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
 
     ids = F.filter(
-        F.coalesce(F.col("identifiedBy"), F.array()),
+        F.coalesce(identified_by, F.array()),
         lambda e: e["@type"].isNull() | ~e["@type"].isin(*IDENTIFIER_COLUMNS.keys()),
     )
     contributions = F.coalesce(inst["contribution"], F.array())
@@ -382,31 +384,88 @@ def _issues(records: DataFrame) -> DataFrame:
     schemes = F.filter(subjects, lambda s: s["inScheme"]["code"].isNotNull() & (s["inScheme"]["code"] != "uka.se"))
     classified = F.coalesce(classified_list(inst["subject"]), F.array())
     odd_codes = F.filter(classified, lambda s: s["uka_scheme"] & s["code_text"].isNotNull() & s["uka_code_level"].isNull())
-    all_issues = F.concat(
+    return F.concat(
         F.transform(ids, lambda e: issue("identifier_type", e["@type"])),
         F.transform(agents, lambda c: issue("agent_type", c["agent"]["@type"])),
         F.transform(odd_affs, lambda a: issue("affiliation_type", a["@type"])),
         F.transform(schemes, lambda s: issue("subject_scheme", s["inScheme"]["code"])),
         F.transform(odd_codes, lambda s: issue("uka_code", s["code_text"])),
     )
-    return records.select(F.explode(all_issues).alias("i")).select("i.kind", "i.value")
 
 
-def audit_anomalies(records: DataFrame, resolved: DataFrame, subjects: DataFrame, matched_labels: DataFrame) -> DataFrame:
+def occurrence_counts(records: DataFrame) -> DataFrame:
+    """One pass over the records: counts by (kind, value) of the shapes to report,
+    language uses (kind 'language_use') and keyword labels (kind 'keyword')."""
+    from biblio_spark.operators.languages import language_use_codes
+    from biblio_spark.operators.subjects import subject_list
+
+    inst = F.col("instanceOf")
+    uses = F.transform(language_use_codes(inst), lambda c: F.struct(F.lit("language_use").alias("kind"), c.alias("value")))
+    keywords = F.transform(
+        F.filter(F.coalesce(subject_list(inst["subject"]), F.array()), lambda s: ~s["uka_scheme"] & s["label"].isNotNull()),
+        lambda s: F.struct(F.lit("keyword").alias("kind"), s["label"].alias("value")),
+    )
+    everything = F.concat(_issue_array(inst, F.col("identifiedBy")), uses, keywords)
+    occurrences = records.select(F.explode(everything).alias("o")).select("o.kind", "o.value")
+    return occurrences.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def audit_anomalies(counts: DataFrame, language_ids: DataFrame, entities: DataFrame) -> DataFrame:
     """Counts by (kind, value) of unknown types, other schemes, odd codes,
-    unresolved languages and keywords without a candidate."""
-    inside = _issues(records).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"))
-    unresolved = resolved.where(F.col("qid").isNull()).select(
-        F.lit("language_unresolved").alias("kind"), F.col("code").alias("value"), F.col("uses").alias("n")
+    unresolved languages and keywords without a candidate, from ``occurrence_counts``."""
+    from biblio_spark.operators.topics import labels_with_candidates
+
+    inside = counts.where(F.col("kind").isin(*ISSUE_KINDS))
+    uses = counts.where(F.col("kind") == "language_use").select(F.col("value").alias("code"), "n")
+    unresolved = uses.join(language_ids, "code", "left").where(F.col("qid").isNull()).select(
+        F.lit("language_unresolved").alias("kind"), F.col("code").alias("value"), "n"
     )
-    kw = keyword_rows(subjects).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    no_candidate = kw.join(matched_labels.select("label"), "label", "left_anti").select(
+    keywords = counts.where(F.col("kind") == "keyword").select(F.col("value").alias("label"), "n")
+    matched = labels_with_candidates(keywords.select("label"), entities)
+    no_candidate = keywords.join(matched, "label", "left_anti").select(
         F.lit("keyword_without_candidate").alias("kind"), F.col("label").alias("value"), "n"
     )
     out = inside.unionByName(unresolved).unionByName(no_candidate)
     return out.select("kind", "value", F.col("n").cast("bigint"))
 
 
+def display_labels_in_row(records: DataFrame, dim_map: Column) -> DataFrame:
+    """Display strings of subjects and affiliations in one pass, languages looked up in a shipped map."""
+    from biblio_spark.operators.contributors import contributor_list
+    from biblio_spark.operators.languages import lookup_label
+    from biblio_spark.operators.subjects import subject_list
+
+    staged = records.select(*LINE_KEY, "instanceOf", dim_map.alias("_language_map"))
+    m = F.col("_language_map")
+    inst = F.col("instanceOf")
+
+    def entry(kind: str, pos: Column, sub_pos: Column, text: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), pos.cast("bigint").alias("pos"), sub_pos.cast("bigint").alias("sub_pos"), text.alias("display"))
+
+    subjects = F.transform(
+        F.coalesce(subject_list(inst["subject"]), F.array()),
+        lambda s, i: entry(
+            "subject", i, F.lit(-1),
+            subject_display(s["label"], s["uka_code"], s["uka_code_level"], s["uka_label"], s["uka_scheme"], s["language_code"],
+                            lookup_label(m, s["language_code"])),
+        ),
+    )
+    affiliations = F.flatten(
+        F.transform(
+            F.coalesce(contributor_list(inst["contribution"]), F.array()),
+            lambda c: F.transform(
+                c["affiliations"],
+                lambda a, j: entry(
+                    "affiliation", c["contributor_pos"], j,
+                    affiliation_display(a["name"], lookup_label(m, F.coalesce(a["language_code"], F.lit("und")))),
+                ),
+            ),
+        )
+    )
+    out = staged.select(*LINE_KEY, F.explode(F.concat(subjects, affiliations)).alias("d"))
+    return out.select("d.kind", *LINE_KEY, "d.pos", "d.sub_pos", "d.display")
+
+
 def display_labels(subjects: DataFrame, affiliations: DataFrame, dim: DataFrame) -> DataFrame:
     """Report strings of subjects and affiliations."""
     from biblio_spark.operators.languages import resolve_codes

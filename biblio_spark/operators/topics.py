@@ -124,14 +124,16 @@ def apply_decisions(best: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def review_queue(best: DataFrame, decisions: DataFrame, subjects: DataFrame) -> DataFrame:
-    """(label, best candidate) pairs with no stored decision, with how many subjects carry the label."""
+def review_queue(best: DataFrame, decisions: DataFrame, label_counts: DataFrame) -> DataFrame:
+    """(label, best candidate) pairs with no stored decision, with how many subjects carry the label.
+
+    ``label_counts`` holds (label, subjects): the number of subject rows per label.
+    """
     open_pairs = best.where(F.col("best_qid").isNotNull()).select(
         "label", F.col("best_qid").alias("qid"), "entity_label", "description"
     )
     open_pairs = open_pairs.join(decisions.select("label", "qid"), ["label", "qid"], "left_anti")
-    counts = subjects.where(F.col("label").isNotNull()).groupBy("label").agg(F.count(F.lit(1)).alias("subjects"))
-    out = open_pairs.join(counts, "label", "left")
+    out = open_pairs.join(label_counts.select("label", "subjects"), "label", "left")
     return out.select("label", "qid", "entity_label", "description", F.coalesce("subjects", F.lit(0)).cast("bigint").alias("subjects"))
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biblio_spark.operators.languages import language_dimension
 from biblio_spark.operators.records import usable_records
-from biblio_spark.operators.subjects import subjects_table
+from biblio_spark.operators.subjects import subject_list, subjects_table
 from biblio_spark.schemas import RECORD_TYPE
-from biblio_spark.session import prepare
-from biblio_spark.sources.tables import dump_lines, read_table, spread_lines
+from biblio_spark.session import prepare, work_path
+from biblio_spark.sources.articles_store import write_table
+from biblio_spark.sources.tables import LINE_KEY, dump_lines, read_table, spread_lines
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,3 +29,28 @@ def language_dim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     return subjects_table(records(spark, base_dir), language_dim(spark, base_dir))
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once under the checkpoint root and read it back.
+
+    Later branches of a job then share it instead of re-running the parse,
+    and its lineage is cut, so a lost executor does not recompute the dump.
+    """
+    path = f"{work_path(spark, name)}/{name}"
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def keyword_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key, subject_pos and label of keyword subjects (no language lookup needed)."""
+    recs = records(spark, base_dir)
+    rows = recs.select(*LINE_KEY, F.posexplode(subject_list(F.col("instanceOf.subject"))).alias("subject_pos", "s"))
+    rows = rows.where(~F.col("s.uka_scheme") & F.col("s.label").isNotNull())
+    return rows.select(*LINE_KEY, F.col("subject_pos").cast("bigint"), F.col("s.label").alias("label"))
+
+
+def keyword_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct keyword labels with their number of subject rows, stored once."""
+    counts = keyword_rows(spark, base_dir).groupBy("label").agg(F.count(F.lit(1)).alias("subjects"))
+    return stored(spark, counts, "keyword-labels")

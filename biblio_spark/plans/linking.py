@@ -42,17 +42,25 @@ def build_language_dimension(spark: SparkSession, base_dir: str, target: str | N
 
 
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.keyword_labels(inputs.subjects(spark, base_dir))
+    return inputs.keyword_rows(spark, base_dir).select("label").distinct()
 
 
 def stale_lookup_keys(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01", max_age_days: int = 50) -> DataFrame:
-    resolved = resolve_language_ids(spark, base_dir)
-    needed = (
-        resolved.select(F.lit("language_item").alias("kind"), F.col("code").alias("key"))
-        .unionByName(resolved.where(F.col("qid").isNotNull()).select(F.lit("entity_label").alias("kind"), F.col("qid").alias("key")))
-        .unionByName(_labels(spark, base_dir).select(F.lit("search").alias("kind"), F.col("label").alias("key")))
-        .distinct()
+    """Needed lookup keys without a fresh stored response. Codes and keyword
+    labels come from one pass over the records and are stored (they are few)."""
+    from biblio_spark.operators.subjects import subject_list
+
+    recs = inputs.records(spark, base_dir)
+    labels = F.transform(
+        F.filter(F.coalesce(subject_list(F.col("instanceOf.subject")), F.array()), lambda s: ~s["uka_scheme"] & s["label"].isNotNull()),
+        lambda s: F.struct(F.lit("search").alias("kind"), s["label"].alias("key")),
     )
+    codes = L.language_uses(recs).select(F.struct(F.lit("language_item").alias("kind"), F.col("code").alias("key")).alias("k"))
+    keyed = recs.select(F.explode(labels).alias("k")).unionByName(codes).select("k.kind", "k.key").distinct()
+    keys = inputs.stored(spark, keyed, "lookup-keys")
+    codes_needed = keys.where(F.col("kind") == "language_item")
+    qids = codes_needed.select(F.col("key").alias("code")).join(L.language_ids(read_table(spark, base_dir, "language_items")), "code")
+    needed = keys.unionByName(qids.select(F.lit("entity_label").alias("kind"), F.col("qid").alias("key"))).distinct()
     return L.stale_lookup_keys(needed, read_table(spark, base_dir, "stored_lookups"), as_of, max_age_days)
 
 
@@ -74,9 +82,9 @@ def apply_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Open (label, best candidate) pairs, written as a table for reviewers."""
-    subjects = inputs.subjects(spark, base_dir)
-    best = T.best_topic(T.keyword_labels(subjects), read_table(spark, base_dir, "entities"))
-    queue = T.review_queue(best, read_table(spark, base_dir, "decisions"), subjects)
+    counts = inputs.keyword_label_counts(spark, base_dir)
+    best = T.best_topic(counts.select("label"), read_table(spark, base_dir, "entities"))
+    queue = T.review_queue(best, read_table(spark, base_dir, "decisions"), counts)
     path = target or f"{work_path(spark, 'review')}/review_queue"
     write_table(queue, path)
     return spark.read.parquet(path)
@@ -86,16 +94,16 @@ def link_subject_topics(spark: SparkSession, base_dir: str, output_dir: str | No
     """Link keyword subjects to their best item when a stored decision accepts it;
     write the review queue and the linked subjects table."""
     out = output_dir or work_path(spark, "linking")
-    subjects = inputs.subjects(spark, base_dir)
+    keywords = inputs.stored(spark, inputs.keyword_rows(spark, base_dir), "keyword-subjects")
+    counts = keywords.groupBy("label").agg(F.count(F.lit(1)).alias("subjects"))
     entities = read_table(spark, base_dir, "entities")
     decisions = read_table(spark, base_dir, "decisions")
-    best = T.best_topic(T.keyword_labels(subjects), entities)
+    best = T.best_topic(counts.select("label"), entities)
     write_table(best, f"{out}/best_topic")
     best = spark.read.parquet(f"{out}/best_topic")
-    write_table(T.review_queue(best, decisions, subjects), f"{out}/review_queue")
+    write_table(T.review_queue(best, decisions, counts), f"{out}/review_queue")
     applied = T.apply_decisions(best, T.decision_verdicts(decisions))
-    keywords = subjects.where(~F.col("uka_scheme") & F.col("label").isNotNull())
-    linked = keywords.select("archive", "member", "line_no", "subject_pos", "label").join(applied, "label", "left")
+    linked = keywords.join(applied, "label", "left")
     linked = linked.select(
         "archive", "member", "line_no", "subject_pos", "label", "best_qid", "matched_wikidata_qid",
         F.coalesce("manually_matched", F.lit(False)).alias("manually_matched"),

@@ -10,7 +10,6 @@ from biblio_spark.operators import contributors as C
 from biblio_spark.operators import languages as L
 from biblio_spark.operators import reports as P
 from biblio_spark.operators import subjects as S
-from biblio_spark.operators import topics as T
 from biblio_spark.operators.records import ROOT, parse_lines
 from biblio_spark.plans import inputs
 from biblio_spark.session import work_path
@@ -39,16 +38,18 @@ def describe_and_sample_subjects(spark: SparkSession, base_dir: str, sample_path
 
 
 def audit_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    records = inputs.records(spark, base_dir)
-    resolved = L.resolve_language_ids(records, read_table(spark, base_dir, "language_items"))
-    subjects = inputs.subjects(spark, base_dir)
-    matched = T.labels_with_candidates(T.keyword_labels(subjects), read_table(spark, base_dir, "entities"))
-    return P.audit_anomalies(records, resolved, subjects, matched)
+    """Anomaly counts from one pass over the records (stored, as it is small), then lookups."""
+    counts = inputs.stored(spark, P.occurrence_counts(inputs.records(spark, base_dir)), "occurrences")
+    ids = L.language_ids(read_table(spark, base_dir, "language_items"))
+    return P.audit_anomalies(counts, ids, read_table(spark, base_dir, "entities"))
 
 
 def display_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     dim = inputs.language_dim(spark, base_dir)
     records = inputs.records(spark, base_dir)
+    m = L.dimension_map(dim)
+    if m is not None:
+        return P.display_labels_in_row(records, m)
     return P.display_labels(S.subjects_table(records, dim), C.affiliations_table(records), dim)
 
 
@@ -64,10 +65,8 @@ def article_digests(spark: SparkSession, base_dir: str, full: bool = True) -> Da
 
 def articles_per_language(spark: SparkSession, base_dir: str) -> DataFrame:
     records = inputs.records(spark, base_dir)
-    resolved = L.resolve_language_ids(records, read_table(spark, base_dir, "language_items"))
-    labels = L.label_languages(resolved, read_table(spark, base_dir, "entities"))
     codes = records.select("id", A.languages_expr(F.col("instanceOf.language")).alias("language_codes"))
-    return P.articles_per_language(codes, labels)
+    return P.articles_per_language(codes, inputs.language_dim(spark, base_dir))
 
 
 def identifier_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

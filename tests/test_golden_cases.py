@@ -164,8 +164,8 @@ def test_g5_bindings_and_decisions(spark):
                                  "label string, best_qid string, entity_label string, description string")
     applied = dict((r[0], r[2]) for r in rows(T.apply_decisions(best, T.decision_verdicts(decisions))))
     assert applied == {"frost": None, "snow": None, "ice": "Q1"}
-    subjects = spark.createDataFrame([("snow",)], "label string")
-    queue = rows(T.review_queue(best, decisions, subjects), ["label", "qid", "subjects"])
+    counts = spark.createDataFrame([("snow", 1)], "label string, subjects long")
+    queue = rows(T.review_queue(best, decisions, counts), ["label", "qid", "subjects"])
     assert queue == [("snow", "Q1", 1)]
     answers = spark.createDataFrame(
         [(1, "frost", "Q1", "y"), (2, "a", "Q2", ""), (3, "b", "Q3", "Yes"), (4, "c", "Q4", "no"), (5, "d", "Q5", "maybe"),
