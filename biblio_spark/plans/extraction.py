@@ -274,8 +274,7 @@ def resume_extract_range(
     staged = f"{out}/lines_by_range"
     done = _done_ranges(spark, f"{out}/ranges_done")
     if not _exists(spark, f"{out}/lines_staged"):
-        by_range = lines.withColumn("range_start", (F.floor((F.col("line_no") - 1) / size) * size + 1).cast("bigint"))
-        write_table(by_range, staged, "overwrite", ["range_start"])
+        stage_by_range(lines, size, staged)
         write_table(spark.createDataFrame([(size,)], "range_size bigint"), f"{out}/lines_staged")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     ranged = spark.read.parquet(staged)
@@ -325,22 +324,38 @@ def _extract_range(spark: SparkSession, part: DataFrame, dim: DataFrame, out: st
 MAX_BATCHES = 64
 
 
+def stage_by_range(lines: DataFrame, size: int, path: str) -> DataFrame:
+    """Copy lines once into a table partitioned by ``range_start`` (the first line of
+    their ``size``-line range), so a range is later read through partition pruning."""
+    by_range = lines.withColumn("range_start", (F.floor((F.col("line_no") - 1) / size) * size + 1).cast("bigint"))
+    write_table(by_range, path, "overwrite", ["range_start"])
+    return lines.sparkSession.read.parquet(path)
+
+
+def union_by_name(batches: list[DataFrame]) -> DataFrame:
+    """UNION ALL aligned by column name; a column missing from a batch is NULL there."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def union_batches(spark: SparkSession, base_dir: str, size: int = RANGE_SIZE) -> DataFrame:
-    """UNION ALL by column name of full article batches made from consecutive line ranges."""
-    lines = inputs.lines(spark, base_dir)
-    ranges = line_ranges(lines, size)
+    """UNION ALL by column name of full article batches made from consecutive line ranges.
+
+    The lines are staged once by range, so each batch reads only its own
+    partitions and the dump is scanned once however many batches there are.
+    """
+    staged = stage_by_range(inputs.lines(spark, base_dir), size, f"{work_path(spark, 'batches')}/lines_by_range")
+    ranges = line_ranges(staged, size)
+    cols = ["archive", "member", "line_no", "id", "doi", "first_title", "n_titles", "n_contributors"]
+    if not ranges:
+        return articles_full(usable_records(staged.drop("range_start"))).select(*cols)
     per_batch = max(1, -(-len(ranges) // MAX_BATCHES))
     grouped = [(ranges[i][0], ranges[min(i + per_batch, len(ranges)) - 1][1]) for i in range(0, len(ranges), per_batch)]
     batches = []
     for i, (start, stop) in enumerate(grouped):
-        b = articles_full(usable_records(line_range(lines, start, stop)))
-        cols = b.columns if i % 2 == 0 else list(reversed(b.columns))
-        batches.append(b.select(*cols))
-    if not batches:
-        return articles_full(inputs.records(spark, base_dir)).select(
-            "archive", "member", "line_no", "id", "doi", "first_title", "n_titles", "n_contributors"
-        )
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b, allowMissingColumns=True)
-    return out.select("archive", "member", "line_no", "id", "doi", "first_title", "n_titles", "n_contributors")
+        part = staged.where(F.col("range_start").between(start, stop)).drop("range_start")
+        b = articles_full(usable_records(line_range(part, start, stop)))
+        batches.append(b.select(*(b.columns if i % 2 == 0 else list(reversed(b.columns)))))
+    return union_by_name(batches).select(*cols)
