@@ -301,3 +301,33 @@ def test_identifier_clusters(spark, case):
         for key, _ in members:
             expected.append((*key, cid, len(members), len({r for _, r in members})))
     same(rows(analysis.identifier_clusters(spark, case["base"])), expected)
+
+
+def test_contributor_quantiles_within_rank_bounds(spark, case):
+    per_member = defaultdict(list)
+    for key, _, m in case["ok"]:
+        per_member[key[1]].append(len(B.inst(m).get("contribution") or []))
+    got = {r[0]: r[1:] for r in rows(reports.approx_contributor_quantiles(spark, case["base"]))}
+    assert set(got) == set(per_member)
+    for member, values in per_member.items():
+        articles, p50, p90, p99, top = got[member]
+        xs = sorted(values)
+        n = len(xs)
+        assert articles == n and top == xs[-1]
+        for q, v in [(0.5, p50), (0.9, p90), (0.99, p99)]:
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= max(0.01 * n, 1)
+
+
+def test_detection_accuracy(spark, case):
+    det = {r[:3]: r[3] for r in rows(analysis.detect_abstract_language(spark, case["base"]))}
+    per = defaultdict(lambda: [0, 0])
+    for key, _, m in case["ok"]:
+        codes = set(B.languages(m) or [])
+        if len(codes) == 1 and det.get(key) is not None:
+            declared = next(iter(codes))
+            per[declared][0] += 1
+            per[declared][1] += det[key] == declared
+    expected = [(d, a, c, round(c / a, 9)) for d, (a, c) in per.items()]
+    got = [(d, a, c, round(x, 9)) for d, a, c, x in rows(analysis.language_detection_accuracy(spark, case["base"]))]
+    same(got, expected)

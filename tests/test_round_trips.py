@@ -109,3 +109,18 @@ def test_line_range_bounds(spark, sf01):
     assert got.agg({"line_no": "min"}).first()[0] >= 2
     with pytest.raises(ValueError):
         tables.line_range(spark, sf01, 5, 4)
+
+
+def test_child_table_counts(spark, sf01):
+    got = {r[0]: r[1:] for r in rows(extraction.write_child_tables(spark, sf01))}
+    subjects = tables.subjects_table(spark, sf01)
+    contributors = tables.contributors_table(spark, sf01)
+    affiliations = tables.affiliations_table(spark, sf01)
+    for name, df in [("subjects", subjects), ("contributors", contributors), ("affiliations", affiliations)]:
+        assert got[name] == (df.count(), df.select("id").distinct().count())
+
+
+def test_describe_returns_profile(spark, sf01):
+    from biblio_spark.plans import reports
+
+    same(rows(reports.describe_and_sample_subjects(spark, sf01)), rows(reports.profile_subjects(spark, sf01)))
