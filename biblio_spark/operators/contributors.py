@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblio_spark.functions.fence import computed_once
 from biblio_spark.functions.text import last_identifier, strip_ws
 from biblio_spark.sources.tables import LINE_KEY
 
@@ -237,11 +238,15 @@ def affiliations_from_articles(articles: DataFrame) -> DataFrame:
     )
 
 
+def _with_contributors(records: DataFrame) -> DataFrame:
+    # Computed behind a fence so the filter Spark infers from the later explode
+    # cannot be pushed below it and rebuild the list.
+    return computed_once(records, LINE_KEY + ["id"], contributors=stored_contributor_list(F.col("instanceOf.contribution")))
+
+
 def contributors_table(records: DataFrame) -> DataFrame:
-    arts = records.select(*LINE_KEY, "id", stored_contributor_list(F.col("instanceOf.contribution")).alias("contributors"))
-    return contributors_from_articles(arts)
+    return contributors_from_articles(_with_contributors(records))
 
 
 def affiliations_table(records: DataFrame) -> DataFrame:
-    arts = records.select(*LINE_KEY, "id", stored_contributor_list(F.col("instanceOf.contribution")).alias("contributors"))
-    return affiliations_from_articles(arts)
+    return affiliations_from_articles(_with_contributors(records))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biblio_spark.functions.fence import computed_once
 from biblio_spark.operators.languages import dimension_map, lookup_label, lookup_qid, resolve_codes
 from biblio_spark.sources.tables import LINE_KEY
 
@@ -186,7 +187,10 @@ def subjects_from_articles(articles: DataFrame) -> DataFrame:
 
 def subjects_table(records: DataFrame, dim: DataFrame) -> DataFrame:
     """One row per article and subject after keyword splitting, with language resolution."""
-    return subjects_from_articles(with_resolved_subjects(records, dim))
+    arts = with_resolved_subjects(records, dim)
+    # Explode reads the list through a fence: the filter Spark infers from the
+    # explode must not be pushed below and rebuild the list a second time.
+    return subjects_from_articles(computed_once(arts, LINE_KEY + ["id"], subjects=F.col("subjects")))
 
 
 # Subject predicates. "Not Swedish" compares the code exactly: a subject

@@ -60,3 +60,9 @@ def test_status_filter_does_not_repeat_the_parse(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/dump_lines.parquet")
     df = R.parse_lines(lines).where("status = 'ok'").select("archive", "status")
     assert main_plan(df).count("parseJson") == 1
+
+
+def test_explode_filters_do_not_rebuild_lists(spark, sf01):
+    for fn in [tables.contributors_table, tables.affiliations_table, tables.subjects_table]:
+        filters = [line for line in main_plan(fn(spark, sf01)).splitlines() if "Filter" in line]
+        assert not any("transform(" in f for f in filters), fn.__name__
