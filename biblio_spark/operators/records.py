@@ -55,6 +55,11 @@ def quarantine_records(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select(*LINE_KEY, "status")
 
 
+def status_counts(parsed: DataFrame) -> DataFrame:
+    """Lines per (archive, member, status): where broken lines come from and how many."""
+    return parsed.groupBy("archive", "member", "status").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Lines that are not usable, with their status and raw value, for the quarantine table."""
     return parsed.where(F.col("status") != "ok").select(*LINE_KEY, "status", "value")

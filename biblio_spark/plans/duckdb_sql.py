@@ -88,6 +88,8 @@ WITH src AS (
 
 LINE_STATUS_SQL = LINE_STATUS_CTE + "SELECT archive, member, line_no, status FROM status"
 
+LINE_STATUS_COUNTS_SQL = LINE_STATUS_CTE + "SELECT archive, member, status, count(*)::BIGINT AS lines FROM status GROUP BY ALL"
+
 LINE_COUNTS_SQL = "SELECT archive, member, count(*)::BIGINT AS lines FROM dump_lines GROUP BY archive, member"
 
 LINE_RANGE_SQL = "SELECT archive, member, line_no, value FROM dump_lines WHERE line_no BETWEEN 1 AND 1000"

@@ -38,6 +38,11 @@ def quarantine_records(spark: SparkSession, base_dir: str, output_dir: str | Non
     return stored.select(*LINE_KEY, "status")
 
 
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per archive, member and status, to see which sources deliver broken lines."""
+    return R.status_counts(R.parse_lines(inputs.lines(spark, base_dir)))
+
+
 def line_range(spark: SparkSession, base_dir: str, start: int = 1, stop: int = 1000) -> DataFrame:
     return R.line_range(inputs.lines(spark, base_dir), start, stop)
 

@@ -16,6 +16,7 @@ TABLES = ["dump_lines", "language_items", "entities", "stored_lookups", "decisio
 
 PAIRS = [
     (tables.quarantine_records, D.LINE_STATUS_SQL),
+    (tables.quarantine_summary, D.LINE_STATUS_COUNTS_SQL),
     (tables.count_lines, D.LINE_COUNTS_SQL),
     (tables.line_range, D.LINE_RANGE_SQL),
     (tables.pivot_identifiers, D.IDENTIFIER_PIVOT_SQL),
