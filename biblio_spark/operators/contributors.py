@@ -75,12 +75,17 @@ def flattened_affiliations(c: Column) -> Column:
     return F.concat(head, body)
 
 
-def full_name(given: Column, family: Column) -> Column:
-    """Given name, a space, family name; a null part is skipped; NULL when nothing is left."""
+def full_name(given: Column, family: Column, compat: bool = False) -> Column:
+    """Given name, a space, family name; a null part is skipped; NULL when nothing is left.
+
+    With ``compat`` a missing part prints as ``None``, as the original program did.
+    """
+    if compat:
+        return F.concat(F.coalesce(given, F.lit("None")), F.lit(" "), F.coalesce(family, F.lit("None")))
     return F.nullif(F.concat_ws(" ", given, family), F.lit(""))
 
 
-def contributor_entry(c: Column, i: Column) -> Column:
+def contributor_entry(c: Column, i: Column, compat: bool = False) -> Column:
     agent = c["agent"]
     is_person = F.coalesce(agent["@type"] == F.lit("Person"), F.lit(False))
     is_org_agent = F.coalesce(agent["@type"] == F.lit("Organization"), F.lit(False))
@@ -92,7 +97,7 @@ def contributor_entry(c: Column, i: Column) -> Column:
         is_person.alias("is_person"),
         given.alias("given_name"),
         family.alias("family_name"),
-        full_name(given, family).alias("full_name"),
+        full_name(given, family, compat).alias("full_name"),
         F.when(is_person, last_identifier(agent["identifiedBy"], "ORCID")).alias("orcid"),
         F.when(is_person, last_identifier(agent["identifiedBy"], "Local")).alias("local_identifier"),
         is_org_agent.alias("is_organisation_agent"),
@@ -100,13 +105,12 @@ def contributor_entry(c: Column, i: Column) -> Column:
     )
 
 
-def contributor_list(contribution: Column) -> Column:
-    return F.transform(contribution, contributor_entry)
+def contributor_list(contribution: Column, compat: bool = False) -> Column:
+    return F.transform(contribution, lambda c, i: contributor_entry(c, i, compat))
 
 
-def _contributors(records: DataFrame) -> DataFrame:
-    rows = records.select(*LINE_KEY, "id", F.explode(contributor_list(F.col("instanceOf.contribution"))).alias("c"))
-    return rows
+def _contributors(records: DataFrame, compat: bool = False) -> DataFrame:
+    return records.select(*LINE_KEY, "id", F.explode(contributor_list(F.col("instanceOf.contribution"), compat)).alias("c"))
 
 
 def extract_contributors(records: DataFrame) -> DataFrame:
@@ -121,8 +125,8 @@ def extract_contributors(records: DataFrame) -> DataFrame:
     )
 
 
-def contributor_full_names(records: DataFrame) -> DataFrame:
-    return _contributors(records).select(*LINE_KEY, "c.contributor_pos", "c.full_name")
+def contributor_full_names(records: DataFrame, compat: bool = False) -> DataFrame:
+    return _contributors(records, compat).select(*LINE_KEY, "c.contributor_pos", "c.full_name")
 
 
 def organisation_agents(records: DataFrame) -> DataFrame:
@@ -196,8 +200,8 @@ def stored_contributor(c: Column) -> Column:
     )
 
 
-def stored_contributor_list(contribution: Column) -> Column:
-    return F.transform(contributor_list(contribution), stored_contributor)
+def stored_contributor_list(contribution: Column, compat: bool = False) -> Column:
+    return F.transform(contributor_list(contribution, compat), stored_contributor)
 
 
 CONTRIBUTOR_COLUMNS = ["given_name", "family_name", "full_name", "orcid", "local_identifier"]

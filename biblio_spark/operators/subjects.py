@@ -68,8 +68,12 @@ def _subject(label, uka_code, level, uka_label, scheme, lang) -> Column:
     )
 
 
-def subject_list(subject: Column) -> Column:
-    """The article's subjects in order, each keyword entry replaced in place by its tokens."""
+def subject_list(subject: Column, compat: bool = False) -> Column:
+    """The article's subjects in order, each keyword entry replaced in place by its tokens.
+
+    With ``compat`` a keyword label without the separator yields no subject at
+    all, as the original extractor did (it lost single keywords).
+    """
     null = F.lit(None)
 
     def expand(e: Column) -> Column:
@@ -83,6 +87,9 @@ def subject_list(subject: Column) -> Column:
         single = F.array(
             _subject(null, c["uka_code"], c["uka_code_level"], c["uka_label"], c["uka_scheme"], c["language_code"])
         )
+        if compat:
+            lost = ~c["keyword_label"].contains(KEYWORD_SEPARATOR)
+            tokens = F.when(lost, F.filter(tokens, lambda t: F.lit(False))).otherwise(tokens)
         return F.when(is_keyword, tokens).otherwise(single)
 
     return F.flatten(F.transform(subject, expand))
@@ -103,7 +110,9 @@ def _resolved_subject(s: Column, qid: Column, label: Column) -> Column:
     )
 
 
-def with_resolved_subjects(records: DataFrame, dim: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def with_resolved_subjects(
+    records: DataFrame, dim: DataFrame, extra: list[str] | None = None, compat: bool = False
+) -> DataFrame:
     """Key, id, ``extra`` columns and the nested ``subjects`` list with languages resolved.
 
     The language dimension is shipped to tasks as a map when it is small
@@ -116,11 +125,11 @@ def with_resolved_subjects(records: DataFrame, dim: DataFrame, extra: list[str]
         with_map = records.select(*LINE_KEY, "id", *keep, m.alias("_language_map"))
         mc = F.col("_language_map")
         subjects = F.transform(
-            subject_list(F.col("instanceOf.subject")),
+            subject_list(F.col("instanceOf.subject"), compat),
             lambda s: _resolved_subject(s, lookup_qid(mc, s["language_code"]), lookup_label(mc, s["language_code"])),
         )
         return with_map.select(*LINE_KEY, "id", *extra, subjects.alias("subjects"))
-    base = records.select(*LINE_KEY, "id", *extra, subject_list(F.col("instanceOf.subject")).alias("_subjects"))
+    base = records.select(*LINE_KEY, "id", *extra, subject_list(F.col("instanceOf.subject"), compat).alias("_subjects"))
     flat = base.select(*LINE_KEY, F.posexplode("_subjects").alias("_pos", "_s"))
     flat = flat.select(*LINE_KEY, "_pos", "_s", F.col("_s.language_code").alias("_code"))
     flat = resolve_codes(flat, "_code", dim, "_qid", "_label")
@@ -185,17 +194,21 @@ def subjects_from_articles(articles: DataFrame) -> DataFrame:
     )
 
 
-def subjects_table(records: DataFrame, dim: DataFrame) -> DataFrame:
+def subjects_table(records: DataFrame, dim: DataFrame, compat: bool = False) -> DataFrame:
     """One row per article and subject after keyword splitting, with language resolution."""
-    arts = with_resolved_subjects(records, dim)
+    arts = with_resolved_subjects(records, dim, compat=compat)
     # Explode reads the list through a fence: the filter Spark infers from the
     # explode must not be pushed below and rebuild the list a second time.
     return subjects_from_articles(computed_once(arts, LINE_KEY + ["id"], subjects=F.col("subjects")))
 
 
 # Subject predicates. "Not Swedish" compares the code exactly: a subject
-# without a language passes, and so does 'SWE'.
-def not_swedish() -> Column:
+# without a language passes, and so does 'SWE'. With ``compat`` the language
+# test always passes, as in the original program, whose comparison of a
+# language object with a string was never true.
+def not_swedish(compat: bool = False) -> Column:
+    if compat:
+        return F.lit(True)
     return ~F.col("language_code").eqNullSafe(F.lit("swe"))
 
 
@@ -205,21 +218,21 @@ def check_level(level) -> int:
     return int(level)
 
 
-def subjects_non_swedish(subjects: DataFrame) -> DataFrame:
-    return subjects.where(not_swedish())
+def subjects_non_swedish(subjects: DataFrame, compat: bool = False) -> DataFrame:
+    return subjects.where(not_swedish(compat))
 
 
-def keywords_non_swedish(subjects: DataFrame) -> DataFrame:
-    return subjects.where(not_swedish() & F.col("uka_code").isNull())
+def keywords_non_swedish(subjects: DataFrame, compat: bool = False) -> DataFrame:
+    return subjects.where(not_swedish(compat) & F.col("uka_code").isNull())
 
 
-def coded_non_swedish(subjects: DataFrame) -> DataFrame:
-    return subjects.where(not_swedish() & F.col("uka_code").isNotNull())
+def coded_non_swedish(subjects: DataFrame, compat: bool = False) -> DataFrame:
+    return subjects.where(not_swedish(compat) & F.col("uka_code").isNotNull())
 
 
-def coded_non_swedish_at_level(subjects: DataFrame, level: int) -> DataFrame:
+def coded_non_swedish_at_level(subjects: DataFrame, level: int, compat: bool = False) -> DataFrame:
     lv = check_level(level)
-    return coded_non_swedish(subjects).where(F.col("uka_code_level") == lv).withColumn("level", F.lit(lv))
+    return coded_non_swedish(subjects, compat).where(F.col("uka_code_level") == lv).withColumn("level", F.lit(lv))
 
 
 def coded_subjects(subjects: DataFrame) -> DataFrame:

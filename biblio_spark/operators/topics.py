@@ -110,9 +110,16 @@ def best_topic(labels: DataFrame, entities: DataFrame) -> DataFrame:
     return out.select("label", "best_qid", "entity_label", "description")
 
 
-def decision_verdicts(decisions: DataFrame) -> DataFrame:
-    """Accepted when any stored row for the exact (label, qid) pair says true."""
-    return decisions.groupBy("label", "qid").agg(F.bool_or("result").alias("accepted"))
+def decision_verdicts(decisions: DataFrame, compat: bool = False) -> DataFrame:
+    """Accepted when any stored row for the exact (label, qid) pair says true.
+
+    With ``compat`` a stored pair is accepted when any row for its qid, under
+    any label, says true, as the original decision cache answered.
+    """
+    if not compat:
+        return decisions.groupBy("label", "qid").agg(F.bool_or("result").alias("accepted"))
+    per_qid = decisions.groupBy("qid").agg(F.bool_or("result").alias("accepted"))
+    return decisions.select("label", "qid").distinct().join(per_qid, "qid").select("label", "qid", "accepted")
 
 
 def apply_decisions(best: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -64,6 +64,10 @@ class ExtractOptions:
     parse_abstracts: bool = True
     parse_subjects: bool = True
     strict: bool = False
+    # Reproduce the original extractor's outputs where they differ from the
+    # evident purpose: NULL rows for unparsable lines, lost single keywords,
+    # "None" in missing name parts.
+    compat: bool = False
 
     @property
     def full(self) -> bool:
@@ -83,9 +87,10 @@ def build_articles(records: DataFrame, dim: DataFrame, options: ExtractOptions =
         arts = resolve_code_arrays(arts, LINE_KEY, "language_codes", dim)
         return conform(arts, MINIMAL_ARTICLE_SCHEMA)
     base = article_columns(records)
-    with_subjects = with_resolved_subjects(base, dim, extra=[c for c in base.columns if c not in LINE_KEY + ["id"]])
+    extra = [c for c in base.columns if c not in LINE_KEY + ["id"]]
+    with_subjects = with_resolved_subjects(base, dim, extra=extra, compat=options.compat)
     arts = with_subjects.withColumn(
-        "contributors", stored_contributor_list(F.col("instanceOf.contribution"))
+        "contributors", stored_contributor_list(F.col("instanceOf.contribution"), options.compat)
     )
     if not options.parse_subjects:
         arts = arts.withColumn("subjects", F.lit(None).cast(ARTICLE_SCHEMA["subjects"].dataType))
@@ -93,6 +98,19 @@ def build_articles(records: DataFrame, dim: DataFrame, options: ExtractOptions =
     return conform(arts, ARTICLE_SCHEMA)
 
 
+def empty_articles(lines: DataFrame, schema) -> DataFrame:
+    """Article rows with every field NULL and every count 0, keyed like ``lines``."""
+    cols = []
+    for f in schema.fields:
+        if f.name in LINE_KEY:
+            cols.append(F.col(f.name))
+        elif f.name.startswith("n_"):
+            cols.append(F.lit(0).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return lines.select(*cols)
+
+
 def extract_to(
     spark: SparkSession,
     lines: DataFrame,
@@ -110,6 +128,9 @@ def extract_to(
     staged = staged_lines(parsed, record_type).persist(StorageLevel.DISK_ONLY)
     try:
         arts = build_articles(records_of_staged(staged), dim, options)
+        if options.compat:
+            schema = ARTICLE_SCHEMA if options.full else MINIMAL_ARTICLE_SCHEMA
+            arts = arts.unionByName(empty_articles(staged.where(F.col("status") == "malformed_json"), schema))
         write_table(arts, articles_path, mode)
         write_table(rejected_lines(staged), quarantine_path, mode)
     finally:

@@ -72,8 +72,8 @@ def best_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.best_topic(_labels(spark, base_dir), read_table(spark, base_dir, "entities"))
 
 
-def decision_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.decision_verdicts(read_table(spark, base_dir, "decisions"))
+def decision_verdicts(spark: SparkSession, base_dir: str, compat: bool = False) -> DataFrame:
+    return T.decision_verdicts(read_table(spark, base_dir, "decisions"), compat)
 
 
 def apply_decisions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -97,19 +97,25 @@ def subjects_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.subjects(spark, base_dir)
 
 
+def _subjects(spark: SparkSession, base_dir: str, compat: bool) -> DataFrame:
+    if not compat:
+        return inputs.subjects(spark, base_dir)
+    return S.subjects_table(inputs.records(spark, base_dir), inputs.language_dim(spark, base_dir), compat=True)
+
+
 _FILTER_COLUMNS = ["archive", "member", "line_no", "subject_pos", "label", "uka_code", "uka_code_level", "language_code"]
 
 
-def subjects_non_swedish(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.subjects_non_swedish(inputs.subjects(spark, base_dir)).select(*_FILTER_COLUMNS)
+def subjects_non_swedish(spark: SparkSession, base_dir: str, compat: bool = False) -> DataFrame:
+    return S.subjects_non_swedish(_subjects(spark, base_dir, compat), compat).select(*_FILTER_COLUMNS)
 
 
-def keywords_non_swedish(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.keywords_non_swedish(inputs.subjects(spark, base_dir)).select(*_FILTER_COLUMNS)
+def keywords_non_swedish(spark: SparkSession, base_dir: str, compat: bool = False) -> DataFrame:
+    return S.keywords_non_swedish(_subjects(spark, base_dir, compat), compat).select(*_FILTER_COLUMNS)
 
 
-def coded_non_swedish(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.coded_non_swedish(inputs.subjects(spark, base_dir)).select(*_FILTER_COLUMNS)
+def coded_non_swedish(spark: SparkSession, base_dir: str, compat: bool = False) -> DataFrame:
+    return S.coded_non_swedish(_subjects(spark, base_dir, compat), compat).select(*_FILTER_COLUMNS)
 
 
 def coded_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,12 +132,14 @@ def _each_level(subjects: DataFrame, pick, cols: list[str]) -> DataFrame:
     return out
 
 
-def coded_non_swedish_at_level(spark: SparkSession, base_dir: str, level: int | None = None) -> DataFrame:
+def coded_non_swedish_at_level(
+    spark: SparkSession, base_dir: str, level: int | None = None, compat: bool = False
+) -> DataFrame:
     cols = ["archive", "member", "line_no", "subject_pos", "uka_code", "language_code"]
-    subjects = inputs.subjects(spark, base_dir)
+    subjects = _subjects(spark, base_dir, compat)
     if level is not None:
-        return S.coded_non_swedish_at_level(subjects, level).select("level", *cols)
-    return _each_level(subjects, S.coded_non_swedish_at_level, cols)
+        return S.coded_non_swedish_at_level(subjects, level, compat).select("level", *cols)
+    return _each_level(subjects, lambda df, lv: S.coded_non_swedish_at_level(df, lv, compat), cols)
 
 
 def coded_subjects_at_level(spark: SparkSession, base_dir: str, level: int | None = None) -> DataFrame:
@@ -146,8 +154,8 @@ def extract_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.extract_contributors(inputs.records(spark, base_dir))
 
 
-def contributor_full_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.contributor_full_names(inputs.records(spark, base_dir))
+def contributor_full_names(spark: SparkSession, base_dir: str, compat: bool = False) -> DataFrame:
+    return C.contributor_full_names(inputs.records(spark, base_dir), compat)
 
 
 def organisation_agents(spark: SparkSession, base_dir: str) -> DataFrame:

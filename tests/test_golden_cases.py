@@ -174,3 +174,27 @@ def test_g5_bindings_and_decisions(spark):
     ).withColumn("answered_at", F.current_timestamp())
     new = sorted((r[0], r[2]) for r in rows(T.record_decisions(decisions, answers)))
     assert new == [("a", True), ("b", True), ("c", False), ("g", True)]
+
+
+def test_compat_outputs(spark):
+    from biblio_spark.plans.extraction import ExtractOptions, build_articles, empty_articles
+    from biblio_spark.sources.articles_store import ARTICLE_SCHEMA
+
+    items = spark.createDataFrame([("eng", "Q1860", 1)], "code string, qid string, rank int")
+    ents = spark.createDataFrame([("Q1860", "English", None, None)], "qid string, label string, description string, aliases array<string>")
+    dim = L.language_dimension(items, ents)
+    sub = S.subjects_table(one(spark, G3), dim, compat=True)
+    labels = [r.label for r in sub.orderBy("subject_pos").collect()]
+    assert "ice;snow" not in labels and labels.count(None) == 4
+    assert S.subjects_non_swedish(sub, compat=True).count() == 6
+    names = [r.full_name for r in C.contributor_full_names(one(spark, G2), compat=True).orderBy("contributor_pos").collect()]
+    assert names == ["Kim Berg", "None None", "None None"]
+    decisions = spark.createDataFrame([("ice", "Q1", True), ("frost", "Q1", False)], "label string, qid string, result boolean")
+    assert dict((r[0], r[2]) for r in rows(T.decision_verdicts(decisions, compat=True))) == {"ice": True, "frost": True}
+    assert dict((r[0], r[2]) for r in rows(T.decision_verdicts(decisions))) == {"ice": True, "frost": False}
+    arts = build_articles(one(spark, G3), dim, ExtractOptions(compat=True)).first()
+    assert len(arts.subjects) == 6
+    # Made-up broken lines for the test.
+    bad = lines_df(spark, ["{bad", ""]).select("archive", "member", "line_no")
+    nulls = empty_articles(bad, ARTICLE_SCHEMA).collect()
+    assert [(r.id, r.n_titles, r.n_contributors) for r in nulls] == [(None, 0, 0), (None, 0, 0)]

@@ -124,3 +124,11 @@ def test_describe_returns_profile(spark, sf01):
     from biblio_spark.plans import reports
 
     same(rows(reports.describe_and_sample_subjects(spark, sf01)), rows(reports.profile_subjects(spark, sf01)))
+
+
+def test_compat_extraction_keeps_unparsable_lines_as_empty_rows(spark, sf01):
+    statuses = Counter(s for *_, s in rows(tables.quarantine_records(spark, sf01)))
+    arts = extraction.extract_articles(spark, sf01, options=extraction.ExtractOptions(compat=True))
+    assert arts.count() == statuses["ok"] + statuses["malformed_json"]
+    assert arts.where("id is null").count() == statuses["malformed_json"]
+    assert rows(tables.subjects_non_swedish(spark, sf01, compat=True)) != []
