@@ -151,6 +151,34 @@ def extract_articles(spark: SparkSession, base_dir: str, output_dir: str | None
     return read_checked(spark, f"{out}/articles", schema)
 
 
+def extract_archives(
+    spark: SparkSession,
+    archives: str | list[str],
+    language_items: DataFrame,
+    entities: DataFrame,
+    output_dir: str,
+    options: ExtractOptions = ExtractOptions(),
+    start: int = 1,
+    stop: int | None = None,
+) -> DataFrame:
+    """Extraction straight from ZIP archives of JSON lines.
+
+    Members are read one per task (a deflated member cannot be split), lines
+    start..stop are kept while reading, and the lines are spread over all
+    cores before parsing, so one large member does not parse in one task.
+    """
+    from biblio_spark.operators.languages import language_dimension
+    from biblio_spark.session import prepare
+    from biblio_spark.sources.tables import spread_members
+    from biblio_spark.sources.zip_lines import scan_zip_lines
+
+    prepare(spark)
+    lines = spread_members(scan_zip_lines(spark, archives, start, stop))
+    dim = language_dimension(language_items, entities)
+    extract_to(spark, lines, dim, f"{output_dir}/articles", f"{output_dir}/quarantine", options)
+    return read_checked(spark, f"{output_dir}/articles", ARTICLE_SCHEMA if options.full else MINIMAL_ARTICLE_SCHEMA)
+
+
 ARTICLE_RESULT_COLUMNS = [
     "archive",
     "member",

@@ -30,3 +30,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)
     return lines
+
+
+def spread_members(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread the lines of archive members evenly over ``partitions`` tasks.
+
+    Archive members arrive one per task and one member may hold a large share
+    of the dump, so lines are redistributed round-robin before parsing.
+    """
+    spark = lines.sparkSession
+    return lines.repartition(partitions or spark.sparkContext.defaultParallelism)

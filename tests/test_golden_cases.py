@@ -198,3 +198,24 @@ def test_compat_outputs(spark):
     bad = lines_df(spark, ["{bad", ""]).select("archive", "member", "line_no")
     nulls = empty_articles(bad, ARTICLE_SCHEMA).collect()
     assert [(r.id, r.n_titles, r.n_contributors) for r in nulls] == [(None, 0, 0), (None, 0, 0)]
+
+
+def test_extract_from_archives(spark):
+    from biblio_spark.plans.extraction import extract_archives
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "d.zip")
+    # Made-up records and one broken line for the test.
+    body = "\n".join([json.dumps(G1), json.dumps(G3), "{bad", json.dumps(G2)]) + "\n"
+    with zipfile.ZipFile(path, "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("s.jsonl", body)
+    items = spark.createDataFrame([("eng", "Q1860", 1)], "code string, qid string, rank int")
+    ents = spark.createDataFrame([("Q1860", "English", None, None)], "qid string, label string, description string, aliases array<string>")
+    out = os.path.join(folder, "out")
+    arts = extract_archives(spark, folder, items, ents, out)
+    assert sorted(r.id for r in arts.collect()) == ["g1", "g2", "g3"]
+    g1 = arts.where("id = 'g1'").first()
+    assert g1.language_labels == ["English", "English"] and g1.doi == "10.1/new"
+    assert [r.status for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["malformed_json"]
+    only_two = extract_archives(spark, path, items, ents, os.path.join(folder, "out2"), start=1, stop=2)
+    assert sorted(r.id for r in only_two.collect()) == ["g1", "g3"]
