@@ -4,9 +4,12 @@ shared record id, DOI, PMID or ISI number.
 Lines and identifier values form a bipartite graph. Each line starts with
 its own record id as label; every round, each identifier value takes the
 smallest label of its lines and each line the smallest label of its values,
-until no label changes. Both steps are aggregations with map-side partial
-minima, so an identifier shared by a huge number of lines is reduced before
-the shuffle. Labels are checkpointed every round to cut the lineage.
+until no label changes. Labels are always record ids of the same component,
+so a value can also jump to the label of its label's own ``id:`` node
+(pointer jumping); that shortens long chains to about log-many rounds. Both
+steps are aggregations with map-side partial minima, so an identifier shared
+by a huge number of lines is reduced before the shuffle. Labels are
+checkpointed every round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from biblio_spark.sources.tables import LINE_KEY
 
 LINK_TYPES = {"DOI": True, "PMID": False, "ISI": False}
 MAX_ROUNDS = 10_000
+JUMPS_PER_ROUND = 2
 
 
 def link_nodes(records: DataFrame) -> DataFrame:
@@ -34,12 +38,21 @@ def link_nodes(records: DataFrame) -> DataFrame:
     return records.select(*LINE_KEY, "id", nodes.alias("nodes"))
 
 
+def _jump(node_min: DataFrame) -> DataFrame:
+    """Each value takes the smaller of its label and the label of its label's id node."""
+    via = node_min.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
+    joined = node_min.join(via, F.concat(F.lit("id:"), F.col("label")) == F.col("_via"), "left")
+    return joined.select("node", F.least("label", F.coalesce("_via_label", "label")).alias("label"))
+
+
 def identifier_clusters(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     lines = link_nodes(records).checkpoint()
     edges = lines.select(*LINE_KEY, F.explode("nodes").alias("node"))
     labels = lines.select(*LINE_KEY, F.col("id").alias("label"))
     for _ in range(max_rounds):
         node_min = edges.join(labels, LINE_KEY).groupBy("node").agg(F.min("label").alias("label"))
+        for _ in range(JUMPS_PER_ROUND):
+            node_min = _jump(node_min)
         reached = edges.join(node_min, "node").groupBy(*LINE_KEY).agg(F.min("label").alias("new_label"))
         merged = labels.join(reached, LINE_KEY, "left").select(
             *LINE_KEY, "label", F.least("label", F.coalesce("new_label", "label")).alias("new_label")

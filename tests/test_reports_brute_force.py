@@ -331,3 +331,20 @@ def test_detection_accuracy(spark, case):
     expected = [(d, a, c, round(c / a, 9)) for d, (a, c) in per.items()]
     got = [(d, a, c, round(x, 9)) for d, a, c, x in rows(analysis.language_detection_accuracy(spark, case["base"]))]
     same(got, expected)
+
+
+def test_identifier_clusters_long_chain(spark):
+    from biblio_spark.operators import clusters as K
+
+    # Made-up records for the test: line i shares a DOI with line i + 1 and a PMID with line i + 2,
+    # with ids in decreasing order so the smallest id sits at the far end of the chain.
+    n = 120
+    recs = []
+    for i in range(n):
+        ids = [{"@type": "DOI", "value": f" 10.1/C{i} "}, {"@type": "PMID", "value": f"p{i}"}]
+        if i + 1 < n:
+            ids.append({"@type": "DOI", "value": f"10.1/c{i + 1}"})
+        recs.append(("z.zip", "m.jsonl", i + 1, f"r{n - i:04d}", ids))
+    df = spark.createDataFrame(recs, "archive string, member string, line_no bigint, id string, identifiedBy array<struct<`@type`: string, value: string>>")
+    got = rows(K.identifier_clusters(df))
+    assert {r[3] for r in got} == {"r0001"} and {r[4] for r in got} == {n} and {r[5] for r in got} == {n}
