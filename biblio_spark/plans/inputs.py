@@ -42,12 +42,21 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SUBJECT_ROW_COLUMNS = ["label", "uka_code", "uka_code_level", "uka_label", "uka_scheme", "language_code"]
+
+
+def subject_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subject rows (key, id, subject_pos and the subject's own fields) without the
+    language lookup, for the reports that only need codes and labels."""
+    recs = records(spark, base_dir)
+    rows = recs.select(*LINE_KEY, "id", F.posexplode(subject_list(F.col("instanceOf.subject"))).alias("subject_pos", "s"))
+    return rows.select(*LINE_KEY, "id", F.col("subject_pos").cast("bigint"), *[F.col(f"s.{c}").alias(c) for c in SUBJECT_ROW_COLUMNS])
+
+
 def keyword_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key, subject_pos and label of keyword subjects (no language lookup needed)."""
-    recs = records(spark, base_dir)
-    rows = recs.select(*LINE_KEY, F.posexplode(subject_list(F.col("instanceOf.subject"))).alias("subject_pos", "s"))
-    rows = rows.where(~F.col("s.uka_scheme") & F.col("s.label").isNotNull())
-    return rows.select(*LINE_KEY, F.col("subject_pos").cast("bigint"), F.col("s.label").alias("label"))
+    rows = subject_rows(spark, base_dir).where(~F.col("uka_scheme") & F.col("label").isNotNull())
+    return rows.select(*LINE_KEY, "subject_pos", "label")
 
 
 def keyword_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def profile_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_subjects(spark: SparkSession, base_dir: str, n: int = 3, seed: int = 42) -> DataFrame:
-    return P.sample_rows(inputs.subjects(spark, base_dir), SUBJECT_KEY, n, seed).select(*SAMPLE_COLUMNS)
+    return P.sample_rows(inputs.subject_rows(spark, base_dir), SUBJECT_KEY, n, seed).select(*SAMPLE_COLUMNS)
 
 
 def describe_and_sample_subjects(spark: SparkSession, base_dir: str, sample_path: str | None = None, seed: int = 42) -> DataFrame:
@@ -84,7 +84,7 @@ def duplicate_dois(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_keywords_per_language(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.top_keywords_per_language(inputs.subjects(spark, base_dir))
+    return P.top_keywords_per_language(inputs.subject_rows(spark, base_dir))
 
 
 def articles_per_organisation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def articles_per_orcid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.approx_distinct_keywords(inputs.subjects(spark, base_dir))
+    return P.approx_distinct_keywords(inputs.subject_rows(spark, base_dir))
 
 
 def approx_contributor_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def approx_contributor_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.keyword_cooccurrence(inputs.subjects(spark, base_dir))
+    return P.keyword_cooccurrence(inputs.subject_rows(spark, base_dir))
 
 
 def organisation_collaborations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def uka_field_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyword_label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.keyword_label_variants(inputs.subjects(spark, base_dir))
+    return P.keyword_label_variants(inputs.subject_rows(spark, base_dir))
 
 
 def shared_titles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -98,8 +98,9 @@ def subjects_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _subjects(spark: SparkSession, base_dir: str, compat: bool) -> DataFrame:
+    """Subject rows for the filters, which need no language lookup."""
     if not compat:
-        return inputs.subjects(spark, base_dir)
+        return inputs.subject_rows(spark, base_dir)
     return S.subjects_table(inputs.records(spark, base_dir), inputs.language_dim(spark, base_dir), compat=True)
 
 
@@ -120,7 +121,7 @@ def coded_non_swedish(spark: SparkSession, base_dir: str, compat: bool = False)
 
 def coded_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["archive", "member", "line_no", "subject_pos", "uka_code", "uka_code_level", "uka_label", "language_code"]
-    return S.coded_subjects(inputs.subjects(spark, base_dir)).select(*cols)
+    return S.coded_subjects(inputs.subject_rows(spark, base_dir)).select(*cols)
 
 
 def _each_level(subjects: DataFrame, pick, cols: list[str]) -> DataFrame:
@@ -144,7 +145,7 @@ def coded_non_swedish_at_level(
 
 def coded_subjects_at_level(spark: SparkSession, base_dir: str, level: int | None = None) -> DataFrame:
     cols = ["archive", "member", "line_no", "subject_pos", "uka_code", "uka_label", "language_code"]
-    subjects = inputs.subjects(spark, base_dir)
+    subjects = inputs.subject_rows(spark, base_dir)
     if level is not None:
         return S.coded_subjects_at_level(subjects, level).select("level", *cols)
     return _each_level(subjects, S.coded_subjects_at_level, cols)
@@ -180,5 +181,5 @@ def affiliations_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uka_code_article_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct article ids per three-digit code and label, over non-Swedish coded subjects."""
-    level3 = S.coded_non_swedish_at_level(inputs.subjects(spark, base_dir), 3)
+    level3 = S.coded_non_swedish_at_level(inputs.subject_rows(spark, base_dir), 3)
     return level3.groupBy("uka_code", "uka_label").agg(F.count_distinct("id").alias("articles"))
