@@ -17,9 +17,13 @@ RESULT_COLUMNS = [
 ]
 
 
+# Files per micro-batch: enough to amortise the fixed cost of each batch's jobs.
+FILES_PER_TRIGGER = 64
+
+
 def _stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     if os.path.isdir(path):
         return reader.parquet(path)
@@ -29,7 +33,8 @@ def _stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataF
 def stream_extract_articles(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     out = output_dir or work_path(spark, "stream-extract")
     lines = _stream(spark, base_dir, "dump_lines", jobs.LINES_SCHEMA)
-    q = jobs.extract_stream(spark, lines, inputs.language_dim(spark, base_dir), out, f"{out}/_checkpoint")
+    dim = inputs.stored(spark, inputs.language_dim(spark, base_dir), "language-dimension")
+    q = jobs.extract_stream(spark, lines, dim, out, f"{out}/_checkpoint")
     jobs.run_to_end(q)
     return read_checked(spark, f"{out}/articles").select(*RESULT_COLUMNS)
 
