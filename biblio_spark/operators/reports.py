@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from biblio_spark.functions.text import WHITE_SPACE_CLASS, strip_ws
 from biblio_spark.functions.unicode import nfc
+from biblio_spark.operators.contributors import contributor_list
+from biblio_spark.operators.language_uses import language_use_codes
+from biblio_spark.operators.languages import lookup_label, resolve_codes
+from biblio_spark.operators.subjects import classified_list, subject_list
+from biblio_spark.operators.topics import labels_with_candidates
 from biblio_spark.schemas import IDENTIFIER_COLUMNS
 from biblio_spark.sources.tables import LINE_KEY
 
@@ -165,8 +170,6 @@ def article_digests(articles: DataFrame, full: bool = True) -> DataFrame:
 def articles_per_language(articles: DataFrame, dim: DataFrame) -> DataFrame:
     """Distinct ids per work language code, labelled through the language dimension;
     a NULL row for articles without codes."""
-    from biblio_spark.operators.languages import resolve_codes
-
     codes = articles.select("id", F.explode_outer(F.when(F.size("language_codes") > 0, F.col("language_codes"))).alias("code"))
     counted = codes.groupBy("code").agg(F.count_distinct("id").alias("articles"))
     return resolve_codes(counted, "code", dim, "_qid", "label").select("code", "label", "articles")
@@ -364,8 +367,6 @@ ISSUE_KINDS = ["identifier_type", "agent_type", "affiliation_type", "subject_sch
 
 def _issue_array(inst: Column, identified_by: Column) -> Column:
     """(kind, value) for the unexpected shapes found inside one record."""
-    from biblio_spark.operators.subjects import classified_list
-
     def issue(kind: str, value: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"))
 
@@ -396,9 +397,6 @@ def _issue_array(inst: Column, identified_by: Column) -> Column:
 def occurrence_counts(records: DataFrame) -> DataFrame:
     """One pass over the records: counts by (kind, value) of the shapes to report,
     language uses (kind 'language_use') and keyword labels (kind 'keyword')."""
-    from biblio_spark.operators.languages import language_use_codes
-    from biblio_spark.operators.subjects import subject_list
-
     inst = F.col("instanceOf")
     uses = F.transform(language_use_codes(inst), lambda c: F.struct(F.lit("language_use").alias("kind"), c.alias("value")))
     keywords = F.transform(
@@ -413,8 +411,6 @@ def occurrence_counts(records: DataFrame) -> DataFrame:
 def audit_anomalies(counts: DataFrame, language_ids: DataFrame, entities: DataFrame) -> DataFrame:
     """Counts by (kind, value) of unknown types, other schemes, odd codes,
     unresolved languages and keywords without a candidate, from ``occurrence_counts``."""
-    from biblio_spark.operators.topics import labels_with_candidates
-
     inside = counts.where(F.col("kind").isin(*ISSUE_KINDS))
     uses = counts.where(F.col("kind") == "language_use").select(F.col("value").alias("code"), "n")
     unresolved = uses.join(language_ids, "code", "left").where(F.col("qid").isNull()).select(
@@ -431,10 +427,6 @@ def audit_anomalies(counts: DataFrame, language_ids: DataFrame, entities: DataFr
 
 def display_labels_in_row(records: DataFrame, dim_map: Column) -> DataFrame:
     """Display strings of subjects and affiliations in one pass, languages looked up in a shipped map."""
-    from biblio_spark.operators.contributors import contributor_list
-    from biblio_spark.operators.languages import lookup_label
-    from biblio_spark.operators.subjects import subject_list
-
     staged = records.select(*LINE_KEY, "instanceOf", dim_map.alias("_language_map"))
     m = F.col("_language_map")
     inst = F.col("instanceOf")
@@ -468,8 +460,6 @@ def display_labels_in_row(records: DataFrame, dim_map: Column) -> DataFrame:
 
 def display_labels(subjects: DataFrame, affiliations: DataFrame, dim: DataFrame) -> DataFrame:
     """Report strings of subjects and affiliations."""
-    from biblio_spark.operators.languages import resolve_codes
-
     s = subjects.select(
         F.lit("subject").alias("kind"),
         *LINE_KEY,

@@ -27,7 +27,7 @@ from biblio_spark.operators.contributors import (
     contributors_from_articles,
     stored_contributor_list,
 )
-from biblio_spark.operators.languages import resolve_code_arrays
+from biblio_spark.operators.languages import language_dimension, resolve_code_arrays
 from biblio_spark.operators.records import (
     fail_on_reject,
     line_range,
@@ -40,7 +40,7 @@ from biblio_spark.operators.records import (
 from biblio_spark.operators.subjects import subjects_from_articles, with_resolved_subjects
 from biblio_spark.plans import inputs
 from biblio_spark.schemas import MINIMAL_RECORD_TYPE, RECORD_TYPE
-from biblio_spark.session import work_path
+from biblio_spark.session import prepare, work_path
 from biblio_spark.sources.articles_store import (
     ARTICLE_SCHEMA,
     MINIMAL_ARTICLE_SCHEMA,
@@ -48,7 +48,8 @@ from biblio_spark.sources.articles_store import (
     read_checked,
     write_table,
 )
-from biblio_spark.sources.tables import LINE_KEY
+from biblio_spark.sources.tables import LINE_KEY, spread_members
+from biblio_spark.sources.zip_lines import scan_zip_lines
 
 RANGE_SIZE = 1000
 
@@ -167,11 +168,6 @@ def extract_archives(
     start..stop are kept while reading, and the lines are spread over all
     cores before parsing, so one large member does not parse in one task.
     """
-    from biblio_spark.operators.languages import language_dimension
-    from biblio_spark.session import prepare
-    from biblio_spark.sources.tables import spread_members
-    from biblio_spark.sources.zip_lines import scan_zip_lines
-
     prepare(spark)
     lines = spread_members(scan_zip_lines(spark, archives, start, stop))
     dim = language_dimension(language_items, entities)

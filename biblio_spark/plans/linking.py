@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from biblio_spark.operators import language_uses as U
 from biblio_spark.operators import languages as L
 from biblio_spark.operators import topics as T
+from biblio_spark.operators.subjects import subject_list
 from biblio_spark.plans import inputs
 from biblio_spark.session import work_path
 from biblio_spark.sources.articles_store import write_table
@@ -22,7 +24,7 @@ from biblio_spark.sources.tables import read_table
 
 
 def resolve_language_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.resolve_language_ids(inputs.records(spark, base_dir), read_table(spark, base_dir, "language_items"))
+    return U.resolve_language_ids(inputs.records(spark, base_dir), read_table(spark, base_dir, "language_items"))
 
 
 def label_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,14 +50,12 @@ def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def stale_lookup_keys(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01", max_age_days: int = 50) -> DataFrame:
     """Needed lookup keys without a fresh stored response. Codes and keyword
     labels come from one pass over the records and are stored (they are few)."""
-    from biblio_spark.operators.subjects import subject_list
-
     recs = inputs.records(spark, base_dir)
     labels = F.transform(
         F.filter(F.coalesce(subject_list(F.col("instanceOf.subject")), F.array()), lambda s: ~s["uka_scheme"] & s["label"].isNotNull()),
         lambda s: F.struct(F.lit("search").alias("kind"), s["label"].alias("key")),
     )
-    codes = L.language_uses(recs).select(F.struct(F.lit("language_item").alias("kind"), F.col("code").alias("key")).alias("k"))
+    codes = U.language_uses(recs).select(F.struct(F.lit("language_item").alias("kind"), F.col("code").alias("key")).alias("k"))
     keyed = recs.select(F.explode(labels).alias("k")).unionByName(codes).select("k.kind", "k.key").distinct()
     keys = inputs.stored(spark, keyed, "lookup-keys")
     codes_needed = keys.where(F.col("kind") == "language_item")
