@@ -83,7 +83,7 @@ def kind_ok(v: Column, path: str, spec) -> Column:
         elements = F.try_variant_get(v, path, "array<variant>")
         element_ok = F.forall(elements, lambda e: is_object_at(e) & _object_fields_ok(e, "$", spec.element))
         return (
-            F.when(is_array_at(v, path), element_ok)
+            F.when(elements.isNotNull(), element_ok)
             .when(is_object_at(v, path), F.lit(False))
             .otherwise(~_is_scalar_at(v, path))
         )
