@@ -33,6 +33,13 @@ def language_detection_accuracy(spark: SparkSession, base_dir: str) -> DataFrame
     return G.detection_accuracy(records, G.detect_languages(records, profile))
 
 
+def language_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose abstract reads as another language than the one they declare."""
+    profile = _stored_profile(spark, base_dir)
+    records = inputs.records(spark, base_dir)
+    return G.language_mismatches(records, G.detect_languages(records, profile))
+
+
 def identifier_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return K.identifier_clusters(inputs.records(spark, base_dir))

@@ -348,3 +348,14 @@ def test_identifier_clusters_long_chain(spark):
     df = spark.createDataFrame(recs, "archive string, member string, line_no bigint, id string, identifiedBy array<struct<`@type`: string, value: string>>")
     got = rows(K.identifier_clusters(df))
     assert {r[3] for r in got} == {"r0001"} and {r[4] for r in got} == {n} and {r[5] for r in got} == {n}
+
+
+def test_language_mismatches(spark, case):
+    det = {r[:3]: (r[3], r[4]) for r in rows(analysis.detect_abstract_language(spark, case["base"]))}
+    expected = []
+    for key, _, m in case["ok"]:
+        codes = set(B.languages(m) or [])
+        lang, score = det.get(key, (None, None))
+        if len(codes) == 1 and lang is not None and lang != next(iter(codes)):
+            expected.append((*key, B.txt(m["@id"]), next(iter(codes)), lang, score))
+    same(rows(analysis.language_mismatches(spark, case["base"])), expected)
