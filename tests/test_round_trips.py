@@ -132,3 +132,31 @@ def test_compat_extraction_keeps_unparsable_lines_as_empty_rows(spark, sf01):
     assert arts.count() == statuses["ok"] + statuses["malformed_json"]
     assert arts.where("id is null").count() == statuses["malformed_json"]
     assert rows(tables.subjects_non_swedish(spark, sf01, compat=True)) != []
+
+
+def test_streams_resume_from_checkpoint(spark, sf01):
+    from biblio_spark.plans import linking
+
+    lines = spark.read.parquet(f"{sf01}/dump_lines.parquet")
+    answers = spark.read.parquet(f"{sf01}/review_answers.parquet")
+    src = work_path(spark, "test-stream-src")
+    out = work_path(spark, "test-stream-out")
+    # Input arrives in two parts: later lines first, so batches are out of line order.
+    lines.where("line_no > 30").write.parquet(f"{src}/dump_lines.parquet")
+    answers.where("seq % 2 = 1").write.parquet(f"{src}/review_answers.parquet")
+    spark.read.parquet(f"{sf01}/language_items.parquet").write.parquet(f"{src}/language_items.parquet")
+    spark.read.parquet(f"{sf01}/entities.parquet").write.parquet(f"{src}/entities.parquet")
+    spark.read.parquet(f"{sf01}/decisions.parquet").write.parquet(f"{src}/decisions.parquet")
+    first = streams.stream_extract_articles(spark, src, output_dir=f"{out}/extract").count()
+    streams.stream_count_lines(spark, src, output_dir=f"{out}/count")
+    streams.stream_review_decisions(spark, src, output_dir=f"{out}/decisions")
+    lines.where("line_no <= 30").write.mode("append").parquet(f"{src}/dump_lines.parquet")
+    answers.where("seq % 2 = 0").write.mode("append").parquet(f"{src}/review_answers.parquet")
+    extracted = rows(streams.stream_extract_articles(spark, src, output_dir=f"{out}/extract"))
+    counted = rows(streams.stream_count_lines(spark, src, output_dir=f"{out}/count"))
+    decided = rows(streams.stream_review_decisions(spark, src, output_dir=f"{out}/decisions"))
+    assert 0 < first < len(extracted)
+    same(extracted, rows(extraction.extract_articles(spark, sf01), COLS))
+    same(counted, rows(tables.count_lines(spark, sf01)))
+    expected = rows(linking.decision_verdicts(spark, sf01)) + rows(linking.record_decisions(spark, sf01), ["label", "qid", "result"])
+    same(decided, expected)
