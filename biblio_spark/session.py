@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,16 +37,16 @@ def build_session(master: str = "local[*]", app_name: str = "biblio_spark", **co
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, object store). When
-    the setting is absent (local runs and tests), a fresh folder under /tmp is
-    created and recorded in the session so later calls agree.
+    On a cluster this must be a shared file system (HDFS, object store) and an
+    unset value is an error. Only a local session without the setting gets a
+    fresh folder under /tmp, recorded in the session so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        import tempfile
-
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
