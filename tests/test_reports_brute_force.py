@@ -359,3 +359,23 @@ def test_language_mismatches(spark, case):
         if len(codes) == 1 and lang is not None and lang != next(iter(codes)):
             expected.append((*key, B.txt(m["@id"]), next(iter(codes)), lang, score))
     same(rows(analysis.language_mismatches(spark, case["base"])), expected)
+
+
+def test_hot_identifier_and_member_stay_whole(spark):
+    from biblio_spark.operators import clusters as K
+    from biblio_spark.operators.records import count_lines
+
+    # Made-up rows for the test: a third of the lines share one DOI and sit in one member.
+    n = 300
+    recs = []
+    for i in range(n):
+        hot = i % 3 == 0
+        ids = [{"@type": "DOI", "value": "10.9/HOT" if hot else f"10.9/{i}"}]
+        recs.append(("h.zip", "hot.jsonl" if hot else f"m{i % 7}.jsonl", i + 1, f"id{i:04d}", ids))
+    df = spark.createDataFrame(recs, "archive string, member string, line_no bigint, id string, identifiedBy array<struct<`@type`: string, value: string>>")
+    got = rows(K.identifier_clusters(df))
+    hot = [r for r in got if r[1] == "hot.jsonl"]
+    assert len(got) == n and {r[3] for r in hot} == {"id0000"} and {r[4] for r in hot} == {n // 3}
+    assert all(r[4] == 1 for r in got if r[1] != "hot.jsonl")
+    counts = dict((r[1], r[2]) for r in rows(count_lines(df.withColumn("value", df["id"]))))
+    assert counts["hot.jsonl"] == n // 3 and sum(counts.values()) == n
