@@ -78,7 +78,7 @@ def flattened_affiliations(c: Column) -> Column:
 def full_name(given: Column, family: Column, compat: bool = False) -> Column:
     """Given name, a space, family name; a null part is skipped; NULL when nothing is left.
 
-    With ``compat`` a missing part prints as ``None``, as the original program did.
+    With ``compat`` (legacy output) a missing part prints as ``None``.
     """
     if compat:
         return F.concat(F.coalesce(given, F.lit("None")), F.lit(" "), F.coalesce(family, F.lit("None")))

@@ -71,8 +71,8 @@ def _subject(label, uka_code, level, uka_label, scheme, lang) -> Column:
 def subject_list(subject: Column, compat: bool = False) -> Column:
     """The article's subjects in order, each keyword entry replaced in place by its tokens.
 
-    With ``compat`` a keyword label without the separator yields no subject at
-    all, as the original extractor did (it lost single keywords).
+    With ``compat`` (legacy output) a keyword label without the separator
+    yields no subject at all, so single keywords are lost.
     """
     null = F.lit(None)
 
@@ -203,9 +203,9 @@ def subjects_table(records: DataFrame, dim: DataFrame, compat: bool = False) ->
 
 
 # Subject predicates. "Not Swedish" compares the code exactly: a subject
-# without a language passes, and so does 'SWE'. With ``compat`` the language
-# test always passes, as in the original program, whose comparison of a
-# language object with a string was never true.
+# without a language passes, and so does 'SWE'. With ``compat`` (legacy
+# output) the language test always passes, so no subject is filtered out by
+# language.
 def not_swedish(compat: bool = False) -> Column:
     if compat:
         return F.lit(True)

@@ -112,8 +112,8 @@ def best_topic(labels: DataFrame, entities: DataFrame) -> DataFrame:
 def decision_verdicts(decisions: DataFrame, compat: bool = False) -> DataFrame:
     """Accepted when any stored row for the exact (label, qid) pair says true.
 
-    With ``compat`` a stored pair is accepted when any row for its qid, under
-    any label, says true, as the original decision cache answered.
+    With ``compat`` (legacy output) a stored pair is accepted when any row for
+    its qid, under any label, says true.
     """
     if not compat:
         return decisions.groupBy("label", "qid").agg(F.bool_or("result").alias("accepted"))

@@ -65,9 +65,8 @@ class ExtractOptions:
     parse_abstracts: bool = True
     parse_subjects: bool = True
     strict: bool = False
-    # Reproduce the original extractor's outputs where they differ from the
-    # evident purpose: NULL rows for unparsable lines, lost single keywords,
-    # "None" in missing name parts.
+    # Legacy outputs where they differ from the evident purpose: NULL rows for
+    # unparsable lines, lost single keywords, "None" in missing name parts.
     compat: bool = False
 
     @property
