@@ -211,3 +211,109 @@ SELECT key, response,
   CASE WHEN json_valid(response) THEN regexp_replace(json_extract_string(response, '$.results.bindings[0].item.value'), '^.*/', '') END AS qid
 FROM (SELECT DISTINCT key, response FROM stored_lookups WHERE kind = 'language_item')
 """
+
+
+def _items(path: str) -> str:
+    """Elements of an array at ``path``; NULL when the key is absent or null."""
+    return f"CASE WHEN json_type(j, '{path}') = 'ARRAY' THEN json_extract(j, '{path}[*]') END"
+
+
+_CODES = f"list_filter(list_transform({_items('$.master.instanceOf.language')}, lambda e: json_extract_string(e, '$.code')), lambda c: c IS NOT NULL)"
+
+LANGUAGE_LISTS_SQL = LINE_STATUS_CTE + f"""
+SELECT archive, member, line_no, {_CODES} AS language_codes, coalesce(len({_CODES}), 0)::BIGINT AS n_language_codes FROM usable
+"""
+
+_ABSTRACTS = (
+    "CASE WHEN coalesce(json_array_length(j, '$.master.instanceOf.summary'), 0) > 0 THEN list_filter(list_transform("
+    + _items("$.master.instanceOf.summary")
+    + ", lambda e: json_extract_string(e, '$.label')), lambda x: x IS NOT NULL) END"
+)
+
+ABSTRACT_LISTS_SQL = LINE_STATUS_CTE + f"""
+SELECT archive, member, line_no, {_ABSTRACTS} AS abstracts, ({_ABSTRACTS})[1] AS first_abstract,
+  coalesce(len({_ABSTRACTS}), 0)::BIGINT AS n_abstracts FROM usable
+"""
+
+_BLANK = "'^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*$'"
+_TITLES = (
+    "list_filter(list_transform(" + _items("$.master.instanceOf.hasTitle")
+    + ", lambda e: json_extract_string(e, '$.mainTitle')), lambda t: t IS NOT NULL AND NOT regexp_matches(t, " + _BLANK + "))"
+)
+
+TITLE_LISTS_SQL = LINE_STATUS_CTE + f"""
+SELECT archive, member, line_no, {_TITLES} AS titles, ({_TITLES})[1] AS first_title,
+  coalesce(len({_TITLES}), 0)::BIGINT AS n_titles FROM usable
+"""
+
+_ALL_SUBJECTS = """
+, raw_subjects AS (
+  SELECT u.archive, u.member, u.line_no, u.id, (s.i - 1)::BIGINT AS raw_pos, s.e
+  FROM usable u, LATERAL (
+    SELECT unnest(json_extract(u.j, '$.master.instanceOf.subject[*]')) AS e,
+           unnest(range(1, coalesce(json_array_length(u.j, '$.master.instanceOf.subject'), 0)::BIGINT + 1)) AS i
+  ) s
+), classified AS (
+  SELECT *, coalesce(json_extract_string(e, '$.inScheme.code') = 'uka.se', false) AS uka_scheme,
+    json_extract_string(e, '$.code') AS code_text, json_extract_string(e, '$.prefLabel') AS pref_label,
+    json_extract_string(e, '$.language.code') AS language_code
+  FROM raw_subjects
+)
+"""
+
+CLASSIFIED_SUBJECTS_SQL = LINE_STATUS_CTE + _ALL_SUBJECTS + """
+SELECT archive, member, line_no, raw_pos, uka_scheme,
+  CASE WHEN uka_scheme AND regexp_matches(code_text, '^[0-9]+$') THEN TRY_CAST(code_text AS INTEGER) END AS uka_code,
+  CASE WHEN uka_scheme AND regexp_matches(code_text, '^[0-9]+$') AND TRY_CAST(code_text AS INTEGER) IS NOT NULL
+       AND length(code_text) IN (1, 3, 5) THEN length(code_text)::INTEGER END AS uka_code_level,
+  CASE WHEN uka_scheme THEN pref_label END AS uka_label,
+  CASE WHEN NOT uka_scheme THEN pref_label END AS keyword_label,
+  language_code
+FROM classified
+"""
+
+# Keyword tokens: split on the exact separator, one row per distinct token of an entry.
+TOP_KEYWORDS_SQL = LINE_STATUS_CTE + _ALL_SUBJECTS + """
+, tokens AS (
+  SELECT id, coalesce(language_code, 'und') AS language_code, unnest(string_split(pref_label, '; ')) AS label
+  FROM classified WHERE NOT uka_scheme AND pref_label IS NOT NULL
+), per_label AS (
+  SELECT language_code, label, count(DISTINCT id)::BIGINT AS articles FROM tokens WHERE label <> '' GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY language_code ORDER BY articles DESC, label) AS rank FROM per_label
+)
+SELECT language_code, rank::INTEGER AS rank, label, articles FROM ranked WHERE rank <= 10
+"""
+
+_CONTRIBUTIONS = """
+, contributions AS (
+  SELECT u.archive, u.member, u.line_no, u.id, (c.i - 1)::BIGINT AS contributor_pos, c.e,
+    json_extract_string(c.e, '$.agent."@type"') = 'Person' AS is_person
+  FROM usable u, LATERAL (
+    SELECT unnest(json_extract(u.j, '$.master.instanceOf.contribution[*]')) AS e,
+           unnest(range(1, coalesce(json_array_length(u.j, '$.master.instanceOf.contribution'), 0)::BIGINT + 1)) AS i
+  ) c
+), people AS (
+  SELECT *, coalesce(is_person, false) AS person,
+    CASE WHEN is_person THEN json_extract_string(e, '$.agent.givenName') END AS given_name,
+    CASE WHEN is_person THEN json_extract_string(e, '$.agent.familyName') END AS family_name
+  FROM contributions
+)
+"""
+
+
+def _last_agent_id(type_name: str) -> str:
+    found = f"list_filter(json_extract(e, '$.agent.identifiedBy[*]'), lambda x: json_extract_string(x, '$.\"@type\"') = '{type_name}')"
+    return f"json_extract_string(({found})[-1], '$.value')"
+
+
+CONTRIBUTORS_SQL = LINE_STATUS_CTE + _CONTRIBUTIONS + f"""
+SELECT archive, member, line_no, contributor_pos, person AS is_person, given_name, family_name,
+  CASE WHEN person THEN {_last_agent_id('ORCID')} END AS orcid,
+  CASE WHEN person THEN {_last_agent_id('Local')} END AS local_identifier
+FROM people
+"""
+
+FULL_NAMES_SQL = LINE_STATUS_CTE + _CONTRIBUTIONS + """
+SELECT archive, member, line_no, contributor_pos, nullif(concat_ws(' ', given_name, family_name), '') AS full_name FROM people
+"""

@@ -29,10 +29,21 @@ PAIRS = [
     (linking.decision_verdicts, D.DECISION_VERDICTS_SQL),
     (linking.record_decisions, D.RECORD_DECISIONS_SQL),
     (linking.first_bindings, D.FIRST_BINDINGS_SQL),
+    (tables.extract_languages, D.LANGUAGE_LISTS_SQL),
+    (tables.extract_abstracts, D.ABSTRACT_LISTS_SQL),
+    (tables.extract_titles, D.TITLE_LISTS_SQL),
+    (tables.classify_subjects, D.CLASSIFIED_SUBJECTS_SQL),
+    (reports.top_keywords_per_language, D.TOP_KEYWORDS_SQL),
+    (tables.extract_contributors, D.CONTRIBUTORS_SQL),
+    (tables.contributor_full_names, D.FULL_NAMES_SQL),
 ]
 
 
 def normal(v):
+    if isinstance(v, list):
+        return tuple(normal(x) for x in v)
+    if isinstance(v, tuple):
+        return tuple(normal(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, datetime.datetime):
