@@ -317,3 +317,74 @@ FROM people
 FULL_NAMES_SQL = LINE_STATUS_CTE + _CONTRIBUTIONS + """
 SELECT archive, member, line_no, contributor_pos, nullif(concat_ws(' ', given_name, family_name), '') AS full_name FROM people
 """
+
+
+_TOKENS = "list_filter(string_split({0}, '; '), lambda x, i: list_position(string_split({0}, '; '), x) = i)"
+_LABEL = "json_extract_string(e, '$.prefLabel')"
+_CODE = "json_extract_string(e, '$.code')"
+_SCHEME = "coalesce(json_extract_string(e, '$.inScheme.code') = 'uka.se', false)"
+_LANGUAGE = "json_extract_string(e, '$.language.code')"
+_UKA_CODE = f"CASE WHEN {_SCHEME} AND regexp_matches({_CODE}, '^[0-9]+$') THEN TRY_CAST({_CODE} AS INTEGER) END"
+_UKA_LEVEL = f"CASE WHEN ({_UKA_CODE}) IS NOT NULL AND length({_CODE}) IN (1, 3, 5) THEN length({_CODE})::INTEGER END"
+
+SPLIT_KEYWORDS_SQL = LINE_STATUS_CTE + _ALL_SUBJECTS + """
+, entries AS (
+  SELECT archive, member, line_no, raw_pos, coalesce(language_code, 'und') AS language_code,
+    list_filter(string_split(pref_label, '; '), lambda x, i: list_position(string_split(pref_label, '; '), x) = i) AS tokens
+  FROM classified WHERE NOT uka_scheme AND pref_label IS NOT NULL
+)
+SELECT e.archive, e.member, e.line_no, e.raw_pos, (t.i - 1)::BIGINT AS token_pos, t.label, e.language_code
+FROM entries e, LATERAL (SELECT unnest(e.tokens) AS label, unnest(range(1, len(e.tokens)::BIGINT + 1)) AS i) t
+"""
+
+# Subjects after keyword splitting, numbered across the whole list of each article.
+SUBJECT_ROWS_CTE = LINE_STATUS_CTE + f"""
+, subject_lists AS (
+  SELECT archive, member, line_no, id, flatten(list_transform(json_extract(j, '$.master.instanceOf.subject[*]'), lambda e:
+    CASE WHEN NOT {_SCHEME} AND {_LABEL} IS NOT NULL
+      THEN list_transform({_TOKENS.format(_LABEL)}, lambda t: {{'label': t, 'uka_code': NULL::INTEGER,
+        'uka_code_level': NULL::INTEGER, 'uka_label': NULL::VARCHAR, 'uka_scheme': false,
+        'language_code': coalesce({_LANGUAGE}, 'und')}})
+      ELSE [{{'label': NULL::VARCHAR, 'uka_code': {_UKA_CODE}, 'uka_code_level': {_UKA_LEVEL},
+        'uka_label': CASE WHEN {_SCHEME} THEN {_LABEL} END, 'uka_scheme': {_SCHEME}, 'language_code': {_LANGUAGE}}}]
+    END)) AS subjects
+  FROM usable WHERE json_type(j, '$.master.instanceOf.subject') = 'ARRAY'
+), subject_rows AS (
+  SELECT l.archive, l.member, l.line_no, l.id, (p.i - 1)::BIGINT AS subject_pos, p.s.label AS label, p.s.uka_code AS uka_code,
+    p.s.uka_code_level AS uka_code_level, p.s.uka_label AS uka_label, p.s.uka_scheme AS uka_scheme, p.s.language_code AS language_code
+  FROM subject_lists l, LATERAL (SELECT unnest(l.subjects) AS s, unnest(range(1, len(l.subjects)::BIGINT + 1)) AS i) p
+)
+"""
+
+_FILTER_COLUMNS = "archive, member, line_no, subject_pos, label, uka_code, uka_code_level, language_code"
+_NOT_SWEDISH = "language_code IS DISTINCT FROM 'swe'"
+
+SUBJECTS_NON_SWEDISH_SQL = SUBJECT_ROWS_CTE + f"SELECT {_FILTER_COLUMNS} FROM subject_rows WHERE {_NOT_SWEDISH}"
+KEYWORDS_NON_SWEDISH_SQL = SUBJECT_ROWS_CTE + f"SELECT {_FILTER_COLUMNS} FROM subject_rows WHERE {_NOT_SWEDISH} AND uka_code IS NULL"
+CODED_NON_SWEDISH_SQL = SUBJECT_ROWS_CTE + f"SELECT {_FILTER_COLUMNS} FROM subject_rows WHERE {_NOT_SWEDISH} AND uka_code IS NOT NULL"
+CODED_NON_SWEDISH_AT_LEVEL_SQL = SUBJECT_ROWS_CTE + f"""
+SELECT uka_code_level AS level, archive, member, line_no, subject_pos, uka_code, language_code
+FROM subject_rows WHERE {_NOT_SWEDISH} AND uka_code IS NOT NULL AND uka_code_level IN (1, 3, 5)
+"""
+CODED_SUBJECTS_SQL = SUBJECT_ROWS_CTE + """
+SELECT archive, member, line_no, subject_pos, uka_code, uka_code_level, uka_label, language_code FROM subject_rows WHERE uka_code IS NOT NULL
+"""
+CODED_SUBJECTS_AT_LEVEL_SQL = SUBJECT_ROWS_CTE + """
+SELECT uka_code_level AS level, archive, member, line_no, subject_pos, uka_code, uka_label, language_code
+FROM subject_rows WHERE uka_code IS NOT NULL AND uka_code_level IN (1, 3, 5)
+"""
+
+SUBJECTS_TABLE_SQL = SUBJECT_ROWS_CTE + """
+, item_ids AS (
+  SELECT code, arg_min(qid, {'rank': rank, 'qid': qid}) AS qid FROM language_items WHERE qid IS NOT NULL GROUP BY code
+), item_labels AS (
+  SELECT qid, label AS item_label FROM entities WHERE label IS NOT NULL
+)
+SELECT s.archive, s.member, s.line_no, s.id, s.subject_pos, s.label, s.uka_code, s.uka_code_level, s.uka_label, s.uka_scheme,
+  s.language_code,
+  CASE WHEN s.language_code IS NOT NULL THEN i.qid END AS language_qid,
+  CASE WHEN s.language_code IS NOT NULL THEN coalesce(l.item_label, CASE WHEN s.language_code = 'ger' THEN 'German' ELSE 'Undetermined' END) END
+    AS language_label,
+  NULL::VARCHAR AS matched_wikidata_qid, false AS manually_matched
+FROM subject_rows s LEFT JOIN item_ids i ON i.code = s.language_code LEFT JOIN item_labels l ON l.qid = i.qid
+"""

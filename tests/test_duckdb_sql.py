@@ -36,6 +36,14 @@ PAIRS = [
     (reports.top_keywords_per_language, D.TOP_KEYWORDS_SQL),
     (tables.extract_contributors, D.CONTRIBUTORS_SQL),
     (tables.contributor_full_names, D.FULL_NAMES_SQL),
+    (tables.split_keywords, D.SPLIT_KEYWORDS_SQL),
+    (tables.subjects_table, D.SUBJECTS_TABLE_SQL),
+    (tables.subjects_non_swedish, D.SUBJECTS_NON_SWEDISH_SQL),
+    (tables.keywords_non_swedish, D.KEYWORDS_NON_SWEDISH_SQL),
+    (tables.coded_non_swedish, D.CODED_NON_SWEDISH_SQL),
+    (tables.coded_non_swedish_at_level, D.CODED_NON_SWEDISH_AT_LEVEL_SQL),
+    (tables.coded_subjects, D.CODED_SUBJECTS_SQL),
+    (tables.coded_subjects_at_level, D.CODED_SUBJECTS_AT_LEVEL_SQL),
 ]
 
 
