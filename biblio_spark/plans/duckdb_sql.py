@@ -388,3 +388,93 @@ SELECT s.archive, s.member, s.line_no, s.id, s.subject_pos, s.label, s.uka_code,
   NULL::VARCHAR AS matched_wikidata_qid, false AS manually_matched
 FROM subject_rows s LEFT JOIN item_ids i ON i.code = s.language_code LEFT JOIN item_labels l ON l.qid = i.qid
 """
+
+
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+
+def _last_of(v: str, type_name: str) -> str:
+    found = f"list_filter(json_extract({v}, '$.identifiedBy[*]'), lambda q: json_extract_string(q, '$.\"@type\"') = '{type_name}')"
+    return f"json_extract_string(({found})[-1], '$.value')"
+
+
+def _present(v: str, path: str) -> str:
+    return f"coalesce(json_type({v}, '{path}'), 'NULL') <> 'NULL'"
+
+
+def _normalised(v: str, is_org: str, linked: str, n_children: str) -> str:
+    return (
+        f"{{'is_organisation': {is_org}, "
+        f"'name': CASE WHEN {is_org} THEN nullif(json_extract_string({v}, '$.name'), '') END, "
+        f"'language_code': CASE WHEN {is_org} THEN coalesce(json_extract_string({v}, '$.language.code'), 'und') END, "
+        f"'local_identifier': CASE WHEN {is_org} THEN {_last_of(v, 'Local')} END, "
+        f"'url': CASE WHEN {is_org} THEN {_last_of(v, 'URI')} END, "
+        f"'has_nested_affiliations': {_present(v, '$.hasAffiliation')}, "
+        f"'linked_to_person': {linked}, 'n_children': ({n_children})::BIGINT}}"
+    )
+
+
+def _stripped_org(v: str) -> str:
+    return f"coalesce(regexp_replace(json_extract_string({v}, '$.\"@type\"'), '^{_WS}+|{_WS}+$', '', 'g') = 'Organization', false)"
+
+
+_AGENT_ORG = "coalesce(json_extract_string(e, '$.agent.\"@type\"') = 'Organization', false)"
+_AGENT_ENTRY = _normalised("json_extract(e, '$.agent')", "true", "true", "0")
+_CHILD = _normalised("k", _stripped_org("k"), "false", "0")
+_DIRECT = _normalised("a", _stripped_org("a"), "false", "coalesce(json_array_length(a, '$.hasAffiliation'), 0)")
+_FLAT = (
+    f"list_concat(CASE WHEN {_AGENT_ORG} THEN [{_AGENT_ENTRY}] ELSE [] END, "
+    f"flatten(list_transform(json_extract(e, '$.hasAffiliation[*]'), lambda a: "
+    f"list_concat(list_transform(json_extract(a, '$.hasAffiliation[*]'), lambda k: {_CHILD}), [{_DIRECT}]))))"
+)
+
+AFFILIATION_CTE = LINE_STATUS_CTE + _CONTRIBUTIONS + f"""
+, flat AS (
+  SELECT *, {_FLAT} AS affiliations FROM people
+)
+"""
+
+FLATTEN_AFFILIATIONS_SQL = AFFILIATION_CTE + """
+SELECT archive, member, line_no, contributor_pos, list_transform(affiliations, lambda x: x.name) AS affiliation_names,
+  list_transform(affiliations, lambda x: x.linked_to_person) AS linked_flags, len(affiliations)::BIGINT AS n_affiliations
+FROM flat
+"""
+
+AFFILIATIONS_TABLE_SQL = AFFILIATION_CTE + """
+SELECT f.archive, f.member, f.line_no, f.contributor_pos, (p.i - 1)::BIGINT AS affiliation_pos, f.id, p.x.name AS name,
+  coalesce(p.x.language_code, 'und') AS language_code, p.x.local_identifier AS local_identifier, p.x.url AS url,
+  p.x.has_nested_affiliations AS has_nested_affiliations, p.x.linked_to_person AS linked_to_person
+FROM flat f, LATERAL (SELECT unnest(f.affiliations) AS x, unnest(range(1, len(f.affiliations)::BIGINT + 1)) AS i) p
+"""
+
+CONTRIBUTORS_TABLE_SQL = AFFILIATION_CTE + f"""
+SELECT archive, member, line_no, contributor_pos, id, given_name, family_name,
+  nullif(concat_ws(' ', given_name, family_name), '') AS full_name,
+  CASE WHEN person THEN {_last_agent_id('ORCID')} END AS orcid,
+  CASE WHEN person THEN {_last_agent_id('Local')} END AS local_identifier,
+  CASE WHEN len(affiliations) > 0 THEN list_transform(affiliations, lambda x: x.name) END AS affiliation_names
+FROM flat
+"""
+
+ORGANISATION_AGENTS_SQL = AFFILIATION_CTE + f"""
+SELECT archive, member, line_no, contributor_pos, affiliations[1].name AS name, affiliations[1].language_code AS language_code,
+  affiliations[1].local_identifier AS local_identifier, affiliations[1].url AS url,
+  affiliations[1].has_nested_affiliations AS has_nested_affiliations, true AS linked_to_person
+FROM flat WHERE {_AGENT_ORG}
+"""
+
+NORMALISED_AFFILIATIONS_SQL = LINE_STATUS_CTE + _CONTRIBUTIONS + f"""
+, entries AS (
+  SELECT c.archive, c.member, c.line_no, c.contributor_pos, (p.i - 1)::BIGINT AS entry_pos, p.a
+  FROM contributions c, LATERAL (
+    SELECT unnest(json_extract(c.e, '$.hasAffiliation[*]')) AS a,
+           unnest(range(1, coalesce(json_array_length(c.e, '$.hasAffiliation'), 0)::BIGINT + 1)) AS i
+  ) p
+), normalised AS (
+  SELECT archive, member, line_no, contributor_pos, entry_pos, {_DIRECT} AS x FROM entries
+)
+SELECT archive, member, line_no, contributor_pos, entry_pos, x.is_organisation AS is_organisation, x.name AS name,
+  x.language_code AS language_code, x.local_identifier AS local_identifier, x.url AS url,
+  x.has_nested_affiliations AS has_nested_affiliations, x.n_children AS n_children
+FROM normalised
+"""

@@ -44,6 +44,11 @@ PAIRS = [
     (tables.coded_non_swedish_at_level, D.CODED_NON_SWEDISH_AT_LEVEL_SQL),
     (tables.coded_subjects, D.CODED_SUBJECTS_SQL),
     (tables.coded_subjects_at_level, D.CODED_SUBJECTS_AT_LEVEL_SQL),
+    (tables.flatten_affiliations, D.FLATTEN_AFFILIATIONS_SQL),
+    (tables.affiliations_table, D.AFFILIATIONS_TABLE_SQL),
+    (tables.contributors_table, D.CONTRIBUTORS_TABLE_SQL),
+    (tables.organisation_agents, D.ORGANISATION_AGENTS_SQL),
+    (tables.normalise_affiliations, D.NORMALISED_AFFILIATIONS_SQL),
 ]
 
 
