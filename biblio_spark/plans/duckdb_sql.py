@@ -478,3 +478,83 @@ SELECT archive, member, line_no, contributor_pos, entry_pos, x.is_organisation A
   x.has_nested_affiliations AS has_nested_affiliations, x.n_children AS n_children
 FROM normalised
 """
+
+
+MINIMAL_ARTICLES_SQL = LINE_STATUS_CTE + "SELECT archive, member, line_no, id, " + ", ".join(
+    f"{_last_id(_PIVOT[c])} AS {c}" for c in ["doi", "isbn", "isi", "issn", "patent_number", "pmid", "scopusid", "url"]
+) + f", {_CODES} AS language_codes, coalesce(len({_CODES}), 0)::BIGINT AS n_language_codes FROM usable"
+
+
+def _size(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') = 'ARRAY' THEN json_array_length(j, '{path}') END"
+
+
+PARSE_FACTS_SQL = LINE_STATUS_CTE + f"""
+, facts AS (
+  SELECT archive, member, line_no, j IS NOT NULL AS is_json, coalesce(json_type(j) = 'OBJECT', false) AS is_object, j FROM parsed
+)
+SELECT archive, member, line_no, is_json,
+  CASE WHEN is_object AND json_type(j, '$.master."@id"') = 'VARCHAR' THEN json_extract_string(j, '$.master."@id"') END AS id,
+  is_object AND coalesce(json_type(j, '$.master.instanceOf') = 'OBJECT', false) AS has_instance_of,
+  CASE WHEN is_object THEN {_size('$.master.identifiedBy')} END::BIGINT AS n_identified_by,
+  CASE WHEN is_object THEN {_size('$.master.instanceOf.hasTitle')} END::BIGINT AS n_titles_raw,
+  CASE WHEN is_object THEN {_size('$.master.instanceOf.contribution')} END::BIGINT AS n_contributions
+FROM facts
+"""
+
+_USES_CTE = SUBJECT_ROWS_CTE + _CONTRIBUTIONS + f"""
+, flat AS (
+  SELECT *, {_FLAT} AS affiliations FROM people
+), uses AS (
+  SELECT unnest({_CODES}) AS code FROM usable
+  UNION ALL SELECT language_code FROM subject_rows WHERE language_code IS NOT NULL
+  UNION ALL SELECT coalesce(x.language_code, 'und') FROM (SELECT unnest(affiliations) AS x FROM flat)
+), item_ids AS (
+  SELECT code, arg_min(qid, {{'rank': rank, 'qid': qid}}) AS qid FROM language_items WHERE qid IS NOT NULL GROUP BY code
+)
+"""
+
+LANGUAGE_IDS_SQL = _USES_CTE + """
+SELECT u.code, i.qid, count(*)::BIGINT AS uses FROM uses u LEFT JOIN item_ids i ON i.code = u.code GROUP BY u.code, i.qid
+"""
+
+LANGUAGE_LABELS_SQL = _USES_CTE + """
+, codes AS (SELECT DISTINCT code FROM uses)
+SELECT c.code, i.qid, coalesce(e.label, CASE WHEN c.code = 'ger' THEN 'German' ELSE 'Undetermined' END) AS label
+FROM codes c LEFT JOIN item_ids i ON i.code = c.code LEFT JOIN (SELECT qid, label FROM entities WHERE label IS NOT NULL) e ON e.qid = i.qid
+"""
+
+_AFFILIATION_ROWS = AFFILIATION_CTE + """
+, affiliation_rows AS (
+  SELECT f.archive, f.member, f.line_no, f.contributor_pos, f.id, p.x
+  FROM flat f, LATERAL (SELECT unnest(f.affiliations) AS x) p
+)
+"""
+
+ARTICLES_PER_ORGANISATION_SQL = _AFFILIATION_ROWS + """
+SELECT x.local_identifier AS local_identifier, x.name AS name, count(DISTINCT id)::BIGINT AS articles,
+  count(DISTINCT (archive, member, line_no, contributor_pos))::BIGINT AS contributors, count(*)::BIGINT AS mentions
+FROM affiliation_rows WHERE NOT x.linked_to_person AND x.name IS NOT NULL GROUP BY ALL
+"""
+
+ORGANISATION_PAIRS_SQL = _AFFILIATION_ROWS + """
+, orgs AS (SELECT DISTINCT id, x.local_identifier AS org FROM affiliation_rows WHERE x.local_identifier IS NOT NULL)
+SELECT a.org AS org_a, b.org AS org_b, count(*)::BIGINT AS articles FROM orgs a JOIN orgs b ON a.id = b.id AND a.org < b.org GROUP BY ALL
+"""
+
+ARTICLES_PER_ORCID_SQL = AFFILIATION_CTE + f"""
+, people_ids AS (
+  SELECT id, {_last_agent_id('ORCID')} AS orcid, nullif(concat_ws(' ', given_name, family_name), '') AS full_name FROM flat WHERE person
+), names AS (
+  SELECT orcid, full_name, count(*) AS n FROM people_ids WHERE orcid IS NOT NULL AND full_name IS NOT NULL GROUP BY ALL
+)
+SELECT p.orcid, count(DISTINCT p.id)::BIGINT AS articles, count(DISTINCT p.full_name)::BIGINT AS name_forms,
+  (SELECT arg_min(full_name, {{'n': -n, 'name': full_name}}) FROM names WHERE names.orcid = p.orcid) AS most_common_name
+FROM people_ids p WHERE p.orcid IS NOT NULL GROUP BY p.orcid
+"""
+
+KEYWORD_PAIRS_SQL = SUBJECT_ROWS_CTE + """
+, labels AS (SELECT DISTINCT id, label FROM subject_rows WHERE NOT uka_scheme AND label IS NOT NULL AND label <> '')
+SELECT a.label AS label_a, b.label AS label_b, count(*)::BIGINT AS articles
+FROM labels a JOIN labels b ON a.id = b.id AND a.label < b.label GROUP BY ALL HAVING count(*) >= 2
+"""

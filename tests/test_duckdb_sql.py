@@ -49,6 +49,14 @@ PAIRS = [
     (tables.contributors_table, D.CONTRIBUTORS_TABLE_SQL),
     (tables.organisation_agents, D.ORGANISATION_AGENTS_SQL),
     (tables.normalise_affiliations, D.NORMALISED_AFFILIATIONS_SQL),
+    (tables.articles_minimal, D.MINIMAL_ARTICLES_SQL),
+    (tables.parse_records, D.PARSE_FACTS_SQL),
+    (linking.resolve_language_ids, D.LANGUAGE_IDS_SQL),
+    (linking.label_languages, D.LANGUAGE_LABELS_SQL),
+    (reports.articles_per_organisation, D.ARTICLES_PER_ORGANISATION_SQL),
+    (reports.organisation_collaborations, D.ORGANISATION_PAIRS_SQL),
+    (reports.articles_per_orcid, D.ARTICLES_PER_ORCID_SQL),
+    (reports.keyword_cooccurrence, D.KEYWORD_PAIRS_SQL),
 ]
 
 
