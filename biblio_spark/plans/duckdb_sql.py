@@ -558,3 +558,62 @@ KEYWORD_PAIRS_SQL = SUBJECT_ROWS_CTE + """
 SELECT a.label AS label_a, b.label AS label_b, count(*)::BIGINT AS articles
 FROM labels a JOIN labels b ON a.id = b.id AND a.label < b.label GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+_N_CONTRIBUTORS = "coalesce(json_array_length(j, '$.master.instanceOf.contribution'), 0)::BIGINT"
+_ARTICLE_CORE_CTE = LINE_STATUS_CTE + f"""
+, article_core AS (
+  SELECT archive, member, line_no, id, {_last_id('DOI')} AS doi, ({_TITLES})[1] AS first_title,
+    coalesce(len({_TITLES}), 0)::BIGINT AS n_titles, ({_N_ABSTRACTS})::BIGINT AS n_abstracts,
+    coalesce(len({_CODES}), 0)::BIGINT AS n_language_codes, {_N_CONTRIBUTORS} AS n_contributors
+  FROM usable
+)
+"""
+
+# Stored, restarted and streamed extractions all equal one batch extraction of these columns.
+ARTICLE_CORE_SQL = _ARTICLE_CORE_CTE + """
+SELECT archive, member, line_no, id, doi, first_title, n_titles, n_abstracts, n_language_codes, n_contributors FROM article_core
+"""
+
+STORED_ARTICLES_SQL = _ARTICLE_CORE_CTE + "SELECT archive, member, line_no, id, doi, first_title, n_contributors FROM article_core"
+
+ARTICLE_BATCHES_SQL = _ARTICLE_CORE_CTE + "SELECT archive, member, line_no, id, doi, first_title, n_titles, n_contributors FROM article_core"
+
+RELOADED_ARTICLES_SQL = SUBJECT_ROWS_CTE + f"""
+, counts AS (SELECT archive, member, line_no, count(*)::BIGINT AS n FROM subject_rows GROUP BY ALL)
+SELECT u.archive, u.member, u.line_no, u.id, {_N_CONTRIBUTORS} AS n_contributors, coalesce(c.n, 0)::BIGINT AS n_subjects
+FROM usable u LEFT JOIN counts c USING (archive, member, line_no)
+"""
+
+FULL_ARTICLES_SQL = SUBJECT_ROWS_CTE + f"""
+, counts AS (SELECT archive, member, line_no, count(*)::BIGINT AS n FROM subject_rows GROUP BY ALL)
+SELECT u.archive, u.member, u.line_no, u.id, """ + ", ".join(
+    f"{_last_id(_PIVOT[c]).replace('json_extract(j,', 'json_extract(u.j,')} AS {c}"
+    for c in ["doi", "isbn", "isi", "issn", "patent_number", "pmid", "scopusid", "url", "hdl", "libris_id", "unknown_local_identifier"]
+) + f""",
+  {_TITLES.replace("(j,", "(u.j,")} AS titles, {_ABSTRACTS.replace("(j,", "(u.j,")} AS abstracts,
+  {_CODES.replace("(j,", "(u.j,")} AS language_codes,
+  ({_TITLES.replace("(j,", "(u.j,")})[1] AS first_title, ({_ABSTRACTS.replace("(j,", "(u.j,")})[1] AS first_abstract,
+  coalesce(len({_TITLES.replace("(j,", "(u.j,")}), 0)::BIGINT AS n_titles,
+  ({_N_ABSTRACTS.replace("(j,", "(u.j,")})::BIGINT AS n_abstracts,
+  coalesce(len({_CODES.replace("(j,", "(u.j,")}), 0)::BIGINT AS n_language_codes,
+  {_N_CONTRIBUTORS.replace("(j,", "(u.j,")} AS n_contributors, coalesce(c.n, 0)::BIGINT AS n_subjects
+FROM usable u LEFT JOIN counts c USING (archive, member, line_no)
+"""
+
+STREAMED_DECISIONS_SQL = """
+WITH verdicts AS (
+  SELECT label, qid, answered_at, seq,
+    CASE WHEN answer = '' THEN true
+         WHEN left(answer, 1) IN ('y', 'Y') THEN true
+         WHEN left(answer, 1) IN ('n', 'N') THEN false END AS result
+  FROM review_answers
+), firsts AS (
+  SELECT label, qid, arg_min(result, seq) AS result FROM verdicts WHERE result IS NOT NULL GROUP BY label, qid
+), stored AS (
+  SELECT label, qid, bool_or(result) AS result FROM decisions GROUP BY label, qid
+)
+SELECT label, qid, result FROM stored
+UNION ALL
+SELECT f.label, f.qid, f.result FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.label = f.label AND s.qid = f.qid)
+"""

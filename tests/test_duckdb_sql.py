@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from biblio_spark.plans import duckdb_sql as D
-from biblio_spark.plans import linking, reports, tables
+from biblio_spark.plans import extraction, linking, reports, streams, tables
 from tests.conftest import rows
 
 TABLES = ["dump_lines", "language_items", "entities", "stored_lookups", "decisions", "review_answers"]
@@ -57,6 +57,14 @@ PAIRS = [
     (reports.organisation_collaborations, D.ORGANISATION_PAIRS_SQL),
     (reports.articles_per_orcid, D.ARTICLES_PER_ORCID_SQL),
     (reports.keyword_cooccurrence, D.KEYWORD_PAIRS_SQL),
+    (extraction.write_articles, D.STORED_ARTICLES_SQL),
+    (extraction.read_articles_job, D.RELOADED_ARTICLES_SQL),
+    (extraction.resume_extract_range, D.ARTICLE_CORE_SQL),
+    (extraction.union_batches, D.ARTICLE_BATCHES_SQL),
+    (tables.articles_full, D.FULL_ARTICLES_SQL),
+    (streams.stream_extract_articles, D.ARTICLE_CORE_SQL),
+    (streams.stream_count_lines, D.LINE_COUNTS_SQL),
+    (streams.stream_review_decisions, D.STREAMED_DECISIONS_SQL),
 ]
 
 
