@@ -617,3 +617,76 @@ SELECT label, qid, result FROM stored
 UNION ALL
 SELECT f.label, f.qid, f.result FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.label = f.label AND s.qid = f.qid)
 """
+
+
+def _norm(x: str) -> str:
+    return f"regexp_replace(lower({x}), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+TOPIC_CTE = SUBJECT_ROWS_CTE + f"""
+, keyword_labels AS (
+  SELECT DISTINCT label FROM subject_rows WHERE NOT uka_scheme AND label IS NOT NULL
+), terms AS (
+  SELECT qid, 'label' AS source, {_norm('label')} AS norm FROM entities WHERE label IS NOT NULL
+  UNION ALL
+  SELECT qid, 'alias' AS source, {_norm('alias')} AS norm FROM (SELECT qid, unnest(aliases) AS alias FROM entities) WHERE alias IS NOT NULL
+), prefixes AS (
+  SELECT qid, source, k, len(words) AS n_words, array_to_string(words[1:k], ' ') AS prefix
+  FROM (SELECT qid, source, string_split(norm, ' ') AS words FROM terms WHERE norm <> ''),
+       LATERAL (SELECT unnest(range(1, len(words)::BIGINT + 1)) AS k)
+), matches AS (
+  SELECT l.label, p.qid, min(CASE WHEN p.k = p.n_words THEN 0 ELSE 1 END * 2 + CASE WHEN p.source = 'label' THEN 0 ELSE 1 END) AS m
+  FROM keyword_labels l JOIN prefixes p ON p.prefix = {_norm('l.label')} WHERE {_norm('l.label')} <> ''
+  GROUP BY ALL
+), ranked AS (
+  SELECT label, qid, m, row_number() OVER (
+    PARTITION BY label ORDER BY m, TRY_CAST(regexp_extract(qid, '[0-9]+') AS DECIMAL(38, 0)), qid) AS rank
+  FROM matches
+), best AS (
+  SELECT k.label, r.qid AS best_qid, e.label AS entity_label, e.description
+  FROM keyword_labels k LEFT JOIN ranked r ON r.label = k.label AND r.rank = 1 LEFT JOIN entities e ON e.qid = r.qid
+), verdicts AS (
+  SELECT label, qid, bool_or(result) AS accepted FROM decisions GROUP BY label, qid
+), applied AS (
+  SELECT b.label, b.best_qid, CASE WHEN coalesce(v.accepted, false) THEN b.best_qid END AS matched_wikidata_qid
+  FROM best b LEFT JOIN verdicts v ON v.label = b.label AND v.qid = b.best_qid
+)
+"""
+
+TOPIC_CANDIDATES_SQL = TOPIC_CTE + """
+SELECT r.label, r.rank::INTEGER AS rank, r.qid, CASE WHEN r.m < 2 THEN 'exact' ELSE 'prefix' END AS match_kind,
+  CASE WHEN r.m % 2 = 0 THEN 'label' ELSE 'alias' END AS match_source, e.label AS entity_label, e.description
+FROM ranked r LEFT JOIN entities e ON e.qid = r.qid
+"""
+
+BEST_TOPIC_SQL = TOPIC_CTE + "SELECT label, best_qid, entity_label, description FROM best"
+
+APPLIED_DECISIONS_SQL = TOPIC_CTE + """
+SELECT label, best_qid, matched_wikidata_qid, matched_wikidata_qid IS NOT NULL AS manually_matched FROM applied
+"""
+
+REVIEW_QUEUE_SQL = TOPIC_CTE + """
+, uses AS (SELECT label, count(*)::BIGINT AS subjects FROM subject_rows WHERE label IS NOT NULL GROUP BY label)
+SELECT b.label, b.best_qid AS qid, b.entity_label, b.description, coalesce(u.subjects, 0)::BIGINT AS subjects
+FROM best b LEFT JOIN uses u ON u.label = b.label
+WHERE b.best_qid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM decisions d WHERE d.label = b.label AND d.qid = b.best_qid)
+"""
+
+LINKED_SUBJECTS_SQL = TOPIC_CTE + """
+SELECT s.archive, s.member, s.line_no, s.subject_pos, s.label, a.best_qid, a.matched_wikidata_qid,
+  a.matched_wikidata_qid IS NOT NULL AS manually_matched
+FROM subject_rows s JOIN applied a ON a.label = s.label WHERE NOT s.uka_scheme AND s.label IS NOT NULL
+"""
+
+ARTICLES_PER_LANGUAGE_SQL = LINE_STATUS_CTE + f"""
+, codes AS (
+  SELECT id, CASE WHEN len({_CODES}) > 0 THEN {_CODES} ELSE [NULL::VARCHAR] END AS codes FROM usable
+), per_code AS (
+  SELECT code, count(DISTINCT id)::BIGINT AS articles FROM (SELECT id, unnest(codes) AS code FROM codes) GROUP BY code
+), item_ids AS (
+  SELECT code, arg_min(qid, {{'rank': rank, 'qid': qid}}) AS qid FROM language_items WHERE qid IS NOT NULL GROUP BY code
+)
+SELECT p.code, CASE WHEN p.code IS NOT NULL THEN coalesce(e.label, CASE WHEN p.code = 'ger' THEN 'German' ELSE 'Undetermined' END) END AS label,
+  p.articles
+FROM per_code p LEFT JOIN item_ids i ON i.code = p.code LEFT JOIN (SELECT qid, label FROM entities WHERE label IS NOT NULL) e ON e.qid = i.qid
+"""

@@ -65,6 +65,12 @@ PAIRS = [
     (streams.stream_extract_articles, D.ARTICLE_CORE_SQL),
     (streams.stream_count_lines, D.LINE_COUNTS_SQL),
     (streams.stream_review_decisions, D.STREAMED_DECISIONS_SQL),
+    (linking.topic_candidates, D.TOPIC_CANDIDATES_SQL),
+    (linking.best_topic, D.BEST_TOPIC_SQL),
+    (linking.apply_decisions, D.APPLIED_DECISIONS_SQL),
+    (linking.review_queue, D.REVIEW_QUEUE_SQL),
+    (linking.link_subject_topics, D.LINKED_SUBJECTS_SQL),
+    (reports.articles_per_language, D.ARTICLES_PER_LANGUAGE_SQL),
 ]
 
 
