@@ -690,3 +690,64 @@ SELECT p.code, CASE WHEN p.code IS NOT NULL THEN coalesce(e.label, CASE WHEN p.c
   p.articles
 FROM per_code p LEFT JOIN item_ids i ON i.code = p.code LEFT JOIN (SELECT qid, label FROM entities WHERE label IS NOT NULL) e ON e.qid = i.qid
 """
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+DUPLICATE_DOIS_SQL = LINE_STATUS_CTE + f"""
+, dois AS (
+  SELECT archive, member, line_no, id, lower({_strip("json_extract_string(e, '$.value')")}) AS doi
+  FROM (SELECT archive, member, line_no, id, unnest(json_extract(j, '$.master.identifiedBy[*]')) AS e FROM usable)
+  WHERE json_extract_string(e, '$."@type"') = 'DOI' AND json_extract_string(e, '$.value') IS NOT NULL
+)
+SELECT doi, count(DISTINCT id)::BIGINT AS ids, count(DISTINCT (archive, member, line_no))::BIGINT AS lines
+FROM dois GROUP BY doi HAVING count(DISTINCT id) >= 2
+"""
+
+KEYWORD_VARIANTS_SQL = SUBJECT_ROWS_CTE + f"""
+, per_label AS (SELECT label, count(*) AS n FROM subject_rows WHERE NOT uka_scheme AND label IS NOT NULL GROUP BY label)
+SELECT nfc_normalize(lower({_strip('label')})) AS normal_form, count(*)::BIGINT AS variants, sum(n)::BIGINT AS uses,
+  arg_min(label, {{'n': -n, 'label': label}}) AS most_used
+FROM per_label GROUP BY 1 HAVING count(*) >= 2
+"""
+
+SHARED_TITLES_SQL = LINE_STATUS_CTE + f"""
+, firsts AS (SELECT id, ({_TITLES})[1] AS title FROM usable)
+SELECT {_strip(f"regexp_replace(lower(nfc_normalize(title)), '{_WS}+', ' ', 'g')")} AS normal_title,
+  count(DISTINCT id)::BIGINT AS ids, count(*)::BIGINT AS lines
+FROM firsts WHERE title IS NOT NULL GROUP BY 1 HAVING count(DISTINCT id) >= 2
+"""
+
+STALE_LOOKUP_KEYS_SQL = _USES_CTE + """
+, needed AS (
+  SELECT DISTINCT 'language_item' AS kind, code AS key FROM uses
+  UNION SELECT DISTINCT 'entity_label', i.qid FROM (SELECT DISTINCT code FROM uses) c JOIN item_ids i ON i.code = c.code
+  UNION SELECT DISTINCT 'search', label FROM subject_rows WHERE NOT uka_scheme AND label IS NOT NULL
+), fresh AS (
+  SELECT DISTINCT kind, key FROM stored_lookups WHERE fetched_on BETWEEN DATE '2026-07-01' - INTERVAL 50 DAY AND DATE '2026-07-01'
+)
+SELECT n.kind, n.key FROM needed n WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.kind = n.kind AND f.key = n.key)
+"""
+
+SEARCH_HITS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT key, fetched_on, response FROM stored_lookups WHERE kind = 'search'
+), checked AS (
+  SELECT *, coalesce(json_valid(response)
+    AND json_type(response, '$.success') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND json_extract(response, '$.success')::DOUBLE = 1, false) AS ok FROM rows
+), hits AS (
+  SELECT c.key, c.fetched_on, h.e, h.i FROM checked c, LATERAL (
+    SELECT unnest(json_extract(c.response, '$.search[*]')) AS e,
+           unnest(range(1, coalesce(json_array_length(c.response, '$.search'), 0)::BIGINT + 1)) AS i
+  ) h WHERE c.ok AND json_type(c.response, '$.search') = 'ARRAY'
+)
+SELECT key, fetched_on, 'ok' AS status, i::INTEGER AS rank, json_extract_string(e, '$.id') AS qid,
+  json_extract_string(e, '$.label') AS entity_label, json_extract_string(e, '$.description') AS description,
+  CASE WHEN json_type(e, '$.aliases') = 'ARRAY' THEN list_transform(json_extract(e, '$.aliases[*]'), lambda a: json_extract_string(a, '$')) END AS aliases
+FROM hits
+UNION ALL
+SELECT key, fetched_on, 'rejected', NULL, NULL, NULL, NULL, NULL FROM checked WHERE NOT ok
+"""

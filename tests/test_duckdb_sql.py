@@ -71,6 +71,11 @@ PAIRS = [
     (linking.review_queue, D.REVIEW_QUEUE_SQL),
     (linking.link_subject_topics, D.LINKED_SUBJECTS_SQL),
     (reports.articles_per_language, D.ARTICLES_PER_LANGUAGE_SQL),
+    (reports.duplicate_dois, D.DUPLICATE_DOIS_SQL),
+    (reports.keyword_label_variants, D.KEYWORD_VARIANTS_SQL),
+    (reports.shared_titles, D.SHARED_TITLES_SQL),
+    (linking.stale_lookup_keys, D.STALE_LOOKUP_KEYS_SQL),
+    (linking.search_hits, D.SEARCH_HITS_SQL),
 ]
 
 
