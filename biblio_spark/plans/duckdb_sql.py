@@ -751,3 +751,98 @@ FROM hits
 UNION ALL
 SELECT key, fetched_on, 'rejected', NULL, NULL, NULL, NULL, NULL FROM checked WHERE NOT ok
 """
+
+
+# The language dimension as one map row, joined to every usable line for per-element lookups.
+_LANGUAGE_MAP_CTE = LINE_STATUS_CTE + """
+, item_ids AS (
+  SELECT code, arg_min(qid, {'rank': rank, 'qid': qid}) AS qid FROM language_items WHERE qid IS NOT NULL GROUP BY code
+), language_map AS (
+  SELECT map_from_entries(list({'k': i.code, 'v': {'qid': i.qid, 'label': e.label}})) AS m
+  FROM item_ids i LEFT JOIN (SELECT qid, label FROM entities WHERE label IS NOT NULL) e ON e.qid = i.qid
+), mapped AS (
+  SELECT u.*, language_map.m FROM usable u, language_map
+)
+"""
+
+_FALLBACK = "CASE WHEN c = 'ger' THEN 'German' ELSE 'Undetermined' END"
+_QIDS = f"list_transform({_CODES}, lambda c: m[c].qid)"
+_LABELS = f"list_transform({_CODES}, lambda c: coalesce(m[c].label, {_FALLBACK}))"
+
+EXTRACTED_ARTICLES_SQL = _LANGUAGE_MAP_CTE + "SELECT archive, member, line_no, id, " + ", ".join(
+    f"{_last_id(_PIVOT[c])} AS {c}"
+    for c in ["doi", "isbn", "isi", "issn", "patent_number", "pmid", "scopusid", "url", "hdl", "libris_id", "unknown_local_identifier"]
+) + f""",
+  {_TITLES} AS titles, {_ABSTRACTS} AS abstracts, {_CODES} AS language_codes, {_QIDS} AS language_qids, {_LABELS} AS language_labels,
+  ({_TITLES})[1] AS first_title, ({_ABSTRACTS})[1] AS first_abstract, coalesce(len({_TITLES}), 0)::BIGINT AS n_titles,
+  ({_N_ABSTRACTS})::BIGINT AS n_abstracts, coalesce(len({_CODES}), 0)::BIGINT AS n_language_codes, {_N_CONTRIBUTORS} AS n_contributors
+FROM mapped
+"""
+
+EXTRACTED_MINIMAL_SQL = _LANGUAGE_MAP_CTE + "SELECT archive, member, line_no, id, " + ", ".join(
+    f"{_last_id(_PIVOT[c])} AS {c}"
+    for c in ["doi", "isbn", "isi", "issn", "patent_number", "pmid", "scopusid", "url", "hdl", "libris_id", "unknown_local_identifier"]
+) + f", {_CODES} AS language_codes, {_LABELS} AS language_labels, coalesce(len({_CODES}), 0)::BIGINT AS n_language_codes FROM mapped"
+
+LANGUAGE_DIMENSION_SQL = """
+WITH latest AS (
+  SELECT kind, key, response, row_number() OVER (PARTITION BY kind, key ORDER BY fetched_on DESC, response) AS r
+  FROM stored_lookups WHERE kind IN ('language_item', 'entity_label')
+), codes AS (
+  SELECT key AS code,
+    CASE WHEN json_valid(response) THEN regexp_replace(json_extract_string(response, '$.results.bindings[0].item.value'), '^.*/', '') END AS qid
+  FROM latest WHERE kind = 'language_item' AND r = 1
+), labels AS (
+  SELECT key AS qid, response FROM latest WHERE kind = 'entity_label' AND r = 1
+)
+SELECT c.code, c.qid,
+  CASE WHEN json_valid(l.response) THEN json_extract_string(l.response, '$.entities."' || c.qid || '".labels.en.value') END AS label
+FROM codes c LEFT JOIN labels l ON l.qid = c.qid
+"""
+
+_TEXTS_CTE = LINE_STATUS_CTE + f"""
+, texts AS (
+  SELECT archive, member, line_no, id, list_distinct({_CODES}) AS codes,
+    lower(substring(json_extract_string(j, '$.master.instanceOf.summary[0].label'), 1, 500)) AS text
+  FROM usable
+), clean AS (
+  SELECT *, CASE WHEN text IS NOT NULL AND NOT regexp_matches(text, {_BLANK}) THEN text END AS t FROM texts
+), grams AS (
+  SELECT c.archive, c.member, c.line_no, c.codes, substring(c.t, p.i, 3) AS trigram
+  FROM clean c, LATERAL (SELECT unnest(range(1, greatest(length(c.t) - 1, 1)::BIGINT)) AS i) p
+  WHERE c.t IS NOT NULL AND regexp_matches(substring(c.t, p.i, 3), '^\\p{{L}}{{3}}$')
+), counted AS (
+  SELECT codes[1] AS language, trigram, count(*) AS occurrences FROM grams WHERE len(codes) = 1 GROUP BY ALL
+), profile AS (
+  SELECT language, trigram, occurrences,
+    row_number() OVER (PARTITION BY language ORDER BY occurrences DESC, trigram) AS rank FROM counted
+), kept AS (
+  SELECT language, trigram, rank, 301 - rank AS weight, occurrences FROM profile WHERE rank <= 300
+), scores AS (
+  SELECT g.archive, g.member, g.line_no, k.language, sum(k.weight) AS score
+  FROM grams g JOIN kept k ON k.trigram = g.trigram GROUP BY ALL
+), best AS (
+  SELECT archive, member, line_no, arg_min(language, {{'neg': -score, 'language': language}}) AS language, max(score) AS score
+  FROM scores GROUP BY ALL
+), detected AS (
+  SELECT c.archive, c.member, c.line_no, c.id, c.codes, b.language AS detected_language, b.score::BIGINT AS score
+  FROM clean c LEFT JOIN best b USING (archive, member, line_no)
+)
+"""
+
+LANGUAGE_PROFILES_SQL = _TEXTS_CTE + """
+SELECT language, trigram, rank::INTEGER AS rank, weight::INTEGER AS weight, occurrences::BIGINT AS occurrences FROM kept
+"""
+
+DETECTED_LANGUAGES_SQL = _TEXTS_CTE + "SELECT archive, member, line_no, detected_language, score FROM detected"
+
+DETECTION_ACCURACY_SQL = _TEXTS_CTE + """
+SELECT codes[1] AS declared, count(*)::BIGINT AS articles, count(*) FILTER (WHERE detected_language = codes[1])::BIGINT AS correct,
+  count(*) FILTER (WHERE detected_language = codes[1]) / count(*) AS accuracy
+FROM detected WHERE len(codes) = 1 AND detected_language IS NOT NULL GROUP BY 1
+"""
+
+LANGUAGE_MISMATCHES_SQL = _TEXTS_CTE + """
+SELECT archive, member, line_no, id, codes[1] AS declared, detected_language, score
+FROM detected WHERE len(codes) = 1 AND detected_language IS NOT NULL AND detected_language <> codes[1]
+"""

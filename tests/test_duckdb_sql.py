@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from biblio_spark.plans import duckdb_sql as D
-from biblio_spark.plans import extraction, linking, reports, streams, tables
+from biblio_spark.plans import analysis, extraction, linking, reports, streams, tables
 from tests.conftest import rows
 
 TABLES = ["dump_lines", "language_items", "entities", "stored_lookups", "decisions", "review_answers"]
@@ -76,6 +76,13 @@ PAIRS = [
     (reports.shared_titles, D.SHARED_TITLES_SQL),
     (linking.stale_lookup_keys, D.STALE_LOOKUP_KEYS_SQL),
     (linking.search_hits, D.SEARCH_HITS_SQL),
+    (extraction.extract_articles_flat, D.EXTRACTED_ARTICLES_SQL),
+    (extraction.extract_articles_minimal, D.EXTRACTED_MINIMAL_SQL),
+    (linking.build_language_dimension, D.LANGUAGE_DIMENSION_SQL),
+    (analysis.train_language_profiles, D.LANGUAGE_PROFILES_SQL),
+    (analysis.detect_abstract_language, D.DETECTED_LANGUAGES_SQL),
+    (analysis.language_detection_accuracy, D.DETECTION_ACCURACY_SQL),
+    (analysis.language_mismatches, D.LANGUAGE_MISMATCHES_SQL),
 ]
 
 
