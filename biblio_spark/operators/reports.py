@@ -67,8 +67,10 @@ def profile_subjects(subjects: DataFrame) -> DataFrame:
         F.count("v").cast("bigint").alias("distinct_count"),
         F.min_by("v", F.when(has, F.struct((-c).alias("nc"), x.alias("x"), F.col("v").alias("v")))).alias("top"),
         F.max(F.when(has, c)).cast("bigint").alias("freq"),
-        (sx / n).cast("double").alias("mean"),
-        ((n * sxx - sx * sx) / (n * (n - 1))).cast("double").alias("var"),
+        # Sums are exact decimals; they are divided as doubles because decimal
+        # division would round the mean and variance to six places.
+        (sx.cast("double") / n.cast("double")).alias("mean"),
+        ((n * sxx - sx * sx).cast("double") / (n * (n - 1)).cast("double")).alias("var"),
         F.min(F.when(has, x)).alias("min"),
         quart.alias("q"),
         F.max(F.when(has, x)).alias("max"),

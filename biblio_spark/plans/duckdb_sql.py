@@ -846,3 +846,51 @@ LANGUAGE_MISMATCHES_SQL = _TEXTS_CTE + """
 SELECT archive, member, line_no, id, codes[1] AS declared, detected_language, score
 FROM detected WHERE len(codes) = 1 AND detected_language IS NOT NULL AND detected_language <> codes[1]
 """
+
+
+_CHILD_CTE = _USES_CTE + """
+, affiliation_rows AS (SELECT archive, member, line_no, id FROM (SELECT archive, member, line_no, id, unnest(affiliations) AS x FROM flat))
+"""
+
+CHILD_TABLE_IDS_SQL = _CHILD_CTE + """
+SELECT 'subjects' AS "table", count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS ids FROM subject_rows
+UNION ALL SELECT 'contributors', count(*)::BIGINT, count(DISTINCT id)::BIGINT FROM flat
+UNION ALL SELECT 'affiliations', count(*)::BIGINT, count(DISTINCT id)::BIGINT FROM affiliation_rows
+"""
+
+CHILD_TABLE_ARTICLES_SQL = _CHILD_CTE + """
+SELECT 'subjects' AS "table", count(*)::BIGINT AS rows, count(DISTINCT (archive, member, line_no))::BIGINT AS articles FROM subject_rows
+UNION ALL SELECT 'contributors', count(*)::BIGINT, count(DISTINCT (archive, member, line_no))::BIGINT FROM flat
+UNION ALL SELECT 'affiliations', count(*)::BIGINT, count(DISTINCT (archive, member, line_no))::BIGINT FROM affiliation_rows
+"""
+
+
+def _profile_cell(name: str, kind: str) -> str:
+    num = {"int": f"{name}::DOUBLE", "bool": f"{name}::INTEGER::DOUBLE"}.get(kind, "NULL::DOUBLE")
+    return f"SELECT '{name}' AS column_name, {name}::VARCHAR AS v, {num} AS x FROM subjects"
+
+
+PROFILE_SUBJECTS_SQL = SUBJECTS_TABLE_SQL.replace(
+    "SELECT s.archive, s.member", ", subjects AS (SELECT s.archive, s.member", 1
+) + ") , cells AS (" + " UNION ALL ".join(
+    _profile_cell(n, k)
+    for n, k in [
+        ("label", "str"), ("uka_code", "int"), ("uka_code_level", "int"), ("uka_label", "str"), ("uka_scheme", "bool"),
+        ("language_code", "str"), ("language_qid", "str"), ("language_label", "str"), ("matched_wikidata_qid", "str"),
+        ("manually_matched", "bool"),
+    ]
+) + """
+), counted AS (
+  SELECT column_name, v, x, count(*) AS c FROM cells WHERE v IS NOT NULL GROUP BY ALL
+), tops AS (
+  SELECT column_name, arg_min(v, {'c': -c, 'x': x, 'v': v}) AS top, max(c)::BIGINT AS freq, count(*)::BIGINT AS distinct_count,
+    sum(c)::BIGINT AS count FROM counted GROUP BY column_name
+), stats AS (
+  SELECT column_name, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25,
+    quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+  FROM cells WHERE v IS NOT NULL AND column_name IN ('uka_code', 'uka_code_level') GROUP BY column_name
+), names AS (SELECT DISTINCT column_name FROM cells)
+SELECT n.column_name, coalesce(t.count, 0)::BIGINT AS count, coalesce(t.distinct_count, 0)::BIGINT AS distinct_count, t.top, t.freq,
+  s.mean, s.std, s.min, s.p25, s.p50, s.p75, s.max
+FROM names n LEFT JOIN tops t USING (column_name) LEFT JOIN stats s USING (column_name)
+"""

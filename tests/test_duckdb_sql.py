@@ -83,6 +83,10 @@ PAIRS = [
     (analysis.detect_abstract_language, D.DETECTED_LANGUAGES_SQL),
     (analysis.language_detection_accuracy, D.DETECTION_ACCURACY_SQL),
     (analysis.language_mismatches, D.LANGUAGE_MISMATCHES_SQL),
+    (extraction.write_child_tables, D.CHILD_TABLE_IDS_SQL),
+    (extraction.export_child_tables, D.CHILD_TABLE_ARTICLES_SQL),
+    (reports.profile_subjects, D.PROFILE_SUBJECTS_SQL),
+    (reports.describe_and_sample_subjects, D.PROFILE_SUBJECTS_SQL),
 ]
 
 
@@ -92,7 +96,7 @@ def normal(v):
     if isinstance(v, tuple):
         return tuple(normal(x) for x in v)
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v

@@ -212,7 +212,7 @@ def test_profile_subjects(spark, case):
         expected.append((c, len(vals), len(counts), top_text, counts[top] if counts else None, *stats))
 
     def rnd(r):
-        return tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+        return tuple(float(f"{x:.9g}") if isinstance(x, float) else x for x in r)
 
     same([rnd(r) for r in rows(reports.profile_subjects(spark, case["base"]))], [rnd(r) for r in expected])
 
