@@ -894,3 +894,31 @@ SELECT n.column_name, coalesce(t.count, 0)::BIGINT AS count, coalesce(t.distinct
   s.mean, s.std, s.min, s.p25, s.p50, s.p75, s.max
 FROM names n LEFT JOIN tops t USING (column_name) LEFT JOIN stats s USING (column_name)
 """
+
+
+_SUBJECTS_CTE = SUBJECTS_TABLE_SQL.replace("SELECT s.archive, s.member", ", subjects AS (SELECT s.archive, s.member", 1) + ")"
+_NL = "chr(10)"
+
+DISPLAY_LABELS_SQL = _SUBJECTS_CTE + _CONTRIBUTIONS + f"""
+, flat AS (
+  SELECT *, {_FLAT} AS affiliations FROM people
+), affiliation_rows AS (
+  SELECT f.archive, f.member, f.line_no, f.contributor_pos, (p.i - 1)::BIGINT AS affiliation_pos, p.x.name AS name,
+    coalesce(p.x.language_code, 'und') AS code
+  FROM flat f, LATERAL (SELECT unnest(f.affiliations) AS x, unnest(range(1, len(f.affiliations)::BIGINT + 1)) AS i) p
+), labelled AS (
+  SELECT a.*, coalesce(l.item_label, CASE WHEN a.code = 'ger' THEN 'German' ELSE 'Undetermined' END) AS lang
+  FROM affiliation_rows a LEFT JOIN item_ids i ON i.code = a.code LEFT JOIN item_labels l ON l.qid = i.qid
+)
+SELECT 'subject' AS kind, archive, member, line_no, subject_pos AS pos, -1::BIGINT AS sub_pos,
+  CASE WHEN uka_scheme THEN
+    CASE WHEN uka_code_level IS NOT NULL THEN 'UKÄ: ' || uka_label || ' (' || CASE WHEN language_code IS NULL THEN 'no language code found'
+      ELSE language_label END || ')' || {_NL} || 'UKÄ level ' || uka_code_level || ': ' || uka_code || {_NL} END
+  ELSE
+    CASE WHEN label IS NOT NULL THEN 'Non-UKÄ: ' || label || ' (' || CASE WHEN language_code IS NULL THEN 'no language code found'
+      ELSE language_label END || ')' END
+  END AS display
+FROM subjects
+UNION ALL
+SELECT 'affiliation', archive, member, line_no, contributor_pos, affiliation_pos, name || ' (' || lang || ')' FROM labelled
+"""

@@ -87,6 +87,7 @@ PAIRS = [
     (extraction.export_child_tables, D.CHILD_TABLE_ARTICLES_SQL),
     (reports.profile_subjects, D.PROFILE_SUBJECTS_SQL),
     (reports.describe_and_sample_subjects, D.PROFILE_SUBJECTS_SQL),
+    (reports.display_labels, D.DISPLAY_LABELS_SQL),
 ]
 
 
