@@ -922,3 +922,45 @@ FROM subjects
 UNION ALL
 SELECT 'affiliation', archive, member, line_no, contributor_pos, affiliation_pos, name || ' (' || lang || ')' FROM labelled
 """
+
+
+_KNOWN_TYPES = ", ".join(f"'{t}'" for t in _PIVOT.values())
+
+AUDIT_ANOMALIES_SQL = TOPIC_CTE + _CONTRIBUTIONS + f"""
+, flat AS (
+  SELECT *, {_FLAT} AS affiliations FROM people
+), uses AS (
+  SELECT unnest({_CODES}) AS code FROM usable
+  UNION ALL SELECT language_code FROM subject_rows WHERE language_code IS NOT NULL
+  UNION ALL SELECT coalesce(x.language_code, 'und') FROM (SELECT unnest(affiliations) AS x FROM flat)
+), item_ids AS (
+  SELECT code, arg_min(qid, {{'rank': rank, 'qid': qid}}) AS qid FROM language_items WHERE qid IS NOT NULL GROUP BY code
+), subject_entries AS (
+  SELECT unnest(json_extract(j, '$.master.instanceOf.subject[*]')) AS e FROM usable
+), issues AS (
+  SELECT 'identifier_type' AS kind, json_extract_string(e, '$."@type"') AS value
+  FROM (SELECT unnest(json_extract(j, '$.master.identifiedBy[*]')) AS e FROM usable)
+  WHERE json_extract_string(e, '$."@type"') IS NULL OR json_extract_string(e, '$."@type"') NOT IN ({_KNOWN_TYPES})
+  UNION ALL
+  SELECT 'agent_type', json_extract_string(e, '$.agent."@type"') FROM contributions
+  WHERE json_type(e, '$.agent') = 'OBJECT'
+    AND coalesce(json_extract_string(e, '$.agent."@type"') NOT IN ('Person', 'Organization'), true)
+  UNION ALL
+  SELECT 'affiliation_type', json_extract_string(a, '$."@type"')
+  FROM (SELECT unnest(json_extract(e, '$.hasAffiliation[*]')) AS a FROM contributions) WHERE NOT {_stripped_org('a')}
+  UNION ALL
+  SELECT 'subject_scheme', json_extract_string(e, '$.inScheme.code') FROM subject_entries
+  WHERE json_extract_string(e, '$.inScheme.code') IS NOT NULL AND json_extract_string(e, '$.inScheme.code') <> 'uka.se'
+  UNION ALL
+  SELECT 'uka_code', json_extract_string(e, '$.code') FROM subject_entries
+  WHERE json_extract_string(e, '$.inScheme.code') = 'uka.se' AND json_extract_string(e, '$.code') IS NOT NULL AND NOT coalesce(
+    regexp_matches(json_extract_string(e, '$.code'), '^[0-9]+$') AND TRY_CAST(json_extract_string(e, '$.code') AS INTEGER) IS NOT NULL
+    AND length(json_extract_string(e, '$.code')) IN (1, 3, 5), false)
+)
+SELECT kind, value, count(*)::BIGINT AS n FROM issues GROUP BY ALL
+UNION ALL
+SELECT 'language_unresolved', u.code, count(*)::BIGINT FROM uses u LEFT JOIN item_ids i ON i.code = u.code WHERE i.qid IS NULL GROUP BY u.code
+UNION ALL
+SELECT 'keyword_without_candidate', s.label, count(*)::BIGINT FROM subject_rows s
+WHERE NOT s.uka_scheme AND s.label IS NOT NULL AND NOT EXISTS (SELECT 1 FROM matches m WHERE m.label = s.label) GROUP BY s.label
+"""

@@ -88,6 +88,7 @@ PAIRS = [
     (reports.profile_subjects, D.PROFILE_SUBJECTS_SQL),
     (reports.describe_and_sample_subjects, D.PROFILE_SUBJECTS_SQL),
     (reports.display_labels, D.DISPLAY_LABELS_SQL),
+    (reports.audit_anomalies, D.AUDIT_ANOMALIES_SQL),
 ]
 
 
