@@ -964,3 +964,41 @@ UNION ALL
 SELECT 'keyword_without_candidate', s.label, count(*)::BIGINT FROM subject_rows s
 WHERE NOT s.uka_scheme AND s.label IS NOT NULL AND NOT EXISTS (SELECT 1 FROM matches m WHERE m.label = s.label) GROUP BY s.label
 """
+
+
+_SUBJECT_TEXT = f"""CASE WHEN uka_scheme THEN
+    CASE WHEN uka_code_level IS NOT NULL THEN 'UKÄ: ' || uka_label || ' (' || CASE WHEN language_code IS NULL THEN 'no language code found'
+      ELSE language_label END || ')' || {_NL} || 'UKÄ level ' || uka_code_level || ': ' || uka_code || {_NL} END
+  ELSE
+    CASE WHEN label IS NOT NULL THEN 'Non-UKÄ: ' || label || ' (' || CASE WHEN language_code IS NULL THEN 'no language code found'
+      ELSE language_label END || ')' END
+  END"""
+
+
+def _level_list(level: int) -> str:
+    return (
+        f"string_agg(display, '; ' ORDER BY subject_pos) FILTER (WHERE language_code IS DISTINCT FROM 'swe' "
+        f"AND uka_code IS NOT NULL AND uka_code_level = {level})"
+    )
+
+
+ARTICLE_DIGESTS_SQL = _SUBJECTS_CTE + f"""
+, shown AS (SELECT *, {_SUBJECT_TEXT} AS display FROM subjects
+), per_article AS (
+  SELECT archive, member, line_no, {_level_list(5)} AS s5, {_level_list(3)} AS s3, {_level_list(1)} AS s1,
+    string_agg(display, '; ' ORDER BY subject_pos) FILTER (WHERE language_code IS DISTINCT FROM 'swe' AND uka_code IS NULL) AS k
+  FROM shown GROUP BY ALL
+), heads AS (
+  SELECT archive, member, line_no, id, {_last_id('URI')} AS url, {_last_id('DOI')} AS doi, {_last_id('PMID')} AS pmid,
+    {_last_id('ScopusID')} AS scopusid, array_to_string({_TITLES}, '; ') AS titles
+  FROM usable
+)
+SELECT h.archive, h.member, h.line_no,
+  'id:' || coalesce(h.id, '') || {_NL} || 'titles:' || coalesce(h.titles, '') || {_NL} || 'url:' || coalesce(h.url, '') || {_NL}
+  || 'doi:' || coalesce(h.doi, '') || {_NL} || 'pmid:' || coalesce(h.pmid, '') || {_NL} || 'scopusid:' || coalesce(h.scopusid, '') || {_NL}
+  || 'non-swedish UKÄ level five subjects: ' || coalesce(p.s5, '') || {_NL}
+  || 'non-swedish UKÄ level three subjects: ' || coalesce(p.s3, '') || {_NL}
+  || 'non-swedish UKÄ level one subjects: ' || coalesce(p.s1, '') || {_NL}
+  || 'non-swedish non-UKÄ subjects: ' || coalesce(p.k, '') AS digest
+FROM heads h LEFT JOIN per_article p USING (archive, member, line_no)
+"""

@@ -89,6 +89,7 @@ PAIRS = [
     (reports.describe_and_sample_subjects, D.PROFILE_SUBJECTS_SQL),
     (reports.display_labels, D.DISPLAY_LABELS_SQL),
     (reports.audit_anomalies, D.AUDIT_ANOMALIES_SQL),
+    (reports.article_digests, D.ARTICLE_DIGESTS_SQL),
 ]
 
 
