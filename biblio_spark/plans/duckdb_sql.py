@@ -1002,3 +1002,29 @@ SELECT h.archive, h.member, h.line_no,
   || 'non-swedish non-UKÄ subjects: ' || coalesce(p.k, '') AS digest
 FROM heads h LEFT JOIN per_article p USING (archive, member, line_no)
 """
+
+
+# Connected components by transitive closure: fine for checking, quadratic in component size.
+IDENTIFIER_CLUSTERS_SQL = LINE_STATUS_CTE.replace("WITH src AS", "WITH RECURSIVE src AS", 1) + f"""
+, keyed AS (
+  SELECT {{'a': archive, 'm': member, 'n': line_no}} AS line, id, j FROM usable
+), nodes AS (
+  SELECT line, 'id:' || id AS node FROM keyed
+  UNION
+  SELECT line, t || ':' || CASE WHEN t = 'DOI' THEN lower(v) ELSE v END
+  FROM (
+    SELECT line, json_extract_string(e, '$."@type"') AS t, {_strip("json_extract_string(e, '$.value')")} AS v
+    FROM (SELECT line, unnest(json_extract(j, '$.master.identifiedBy[*]')) AS e FROM keyed)
+  ) WHERE t IN ('DOI', 'PMID', 'ISI') AND v IS NOT NULL
+), pairs AS (
+  SELECT DISTINCT a.line AS src, b.line AS dst FROM nodes a JOIN nodes b ON a.node = b.node
+), reach(src, dst) AS (
+  SELECT line, line FROM keyed
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON p.src = r.dst
+), clusters AS (
+  SELECT r.src, min(k.id) AS cluster_id, count(DISTINCT r.dst)::BIGINT AS cluster_lines, count(DISTINCT k.id)::BIGINT AS cluster_ids
+  FROM reach r JOIN keyed k ON k.line = r.dst GROUP BY r.src
+)
+SELECT src.a AS archive, src.m AS member, src.n AS line_no, cluster_id, cluster_lines, cluster_ids FROM clusters
+"""

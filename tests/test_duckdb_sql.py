@@ -90,6 +90,7 @@ PAIRS = [
     (reports.display_labels, D.DISPLAY_LABELS_SQL),
     (reports.audit_anomalies, D.AUDIT_ANOMALIES_SQL),
     (reports.article_digests, D.ARTICLE_DIGESTS_SQL),
+    (analysis.identifier_clusters, D.IDENTIFIER_CLUSTERS_SQL),
 ]
 
 
