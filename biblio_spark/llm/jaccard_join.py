@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,16 +93,16 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_profiles(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """(id, n_shingles, low, high, signatures): set size, a 128-bit hash of the set, and its part signatures."""
-    longs = [T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "low", "high")]
+    """(id, n_shingles, set, signatures): set size, a hash of the whole set, and its part signatures."""
+    longs = [T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")]
     schema = T.StructType([*longs, T.StructField("signatures", T.ArrayType(T.LongType()))])
 
     def run(batches):
         for batch in batches:
             for words in hashed_words(batch.column(1), lower=True):
                 sets = _shingle_sets(words, length)
-                whole = [np.array([mix(s ^ np.uint64(k)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for k in (1, 2)]
-                columns = [pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, whole), _lists([_signatures(s, percent) for s in sets])]
+                whole = mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
+                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), _lists([_signatures(s, percent) for s in sets])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first_text, len(words)), *columns], names=schema.names)
 
     return documents.mapInArrow(run, schema)
@@ -127,7 +127,7 @@ def _meet_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     both = pairs.join(sets, "id").join(of_pivot, "pivot")
     size, pivot_size = F.size("shingles"), F.size("pivot_shingles")
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    apart = F.when(F.col("around"), F.concat(F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")))
+    apart = F.when(F.col("around"), F.concat(*[F.sort_array(F.array_except(a, b)) for a, b in (("shingles", "pivot_shingles"), ("pivot_shingles", "shingles"))]))
     return both.select(
         "id", "pivot", "around", size.alias("size"), pivot_size.alias("pivot_size"), (size + pivot_size - 2 * common).alias("n_apart"), apart.alias("apart")
     )
@@ -150,26 +150,23 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
     With D the difference of a document to the pivot, two documents differ by
     |Dx| + |Dy| less twice what Dx and Dy have in common. By the triangle
     inequality, linked documents that are not both linked with the pivot must
-    have a number of elements in common, so they share one of their rarest
-    elements. Each element makes a region of the documents that have it among
-    those; a document at the border of several belongs to each. The one with the
-    smaller difference needs fewer elements, which keeps frequent ones out.
+    have a number of elements in common. With the elements in one order for all,
+    they then share one of their first. Each element makes a region of the
+    documents that have it among those; a document at the border of several
+    belongs to each. Shingles that the pivot lacks are rare and come first, and
+    the document with the smaller difference needs fewer elements, so regions
+    stay small.
     """
     size, length = F.col("size"), F.size("apart")
     most = F.floor(size * (100 - percent) / percent)  # elements that can tell a linked pair apart
     unlinked = F.floor((100 - percent) / (100 + percent) * (size * percent / 100 + F.col("pivot_size")) - 1e-9) + 1
     shared_if_smaller = F.greatest(F.lit(1), F.ceil((length + F.greatest(length, unlinked) - most) / 2))
     shared_if_larger = F.greatest(F.lit(1), length - most)
-    roles = [(length - shared_if_smaller + 1).alias("few"), (length - shared_if_larger + 1).alias("many")]
-    elements = met.select("pivot", "id", *roles, length.alias("length"), F.explode("apart").alias("element"))
-    holders = elements.groupBy("pivot", "element").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    of_document = Window.partitionBy("pivot", "id")
-    alone = F.col("length") - F.count(F.lit(1)).over(of_document)  # elements nobody else has are the rarest
-    place = alone + F.row_number().over(of_document.orderBy("holders", "element"))
-    ranked = elements.join(holders, ["pivot", "element"]).withColumn("place", place).where(F.col("place") <= F.greatest("few", "many"))
-    members = ranked.join(met.select("pivot", "id", "component", "size", "apart"), ["pivot", "id"])
-    smaller = members.where("place <= few").select("pivot", "element", "id", "component", "size", "apart")
-    larger = members.where("place <= many").select("pivot", "element", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "apart")])
+    roles = met.select("*", (length - shared_if_smaller + 1).alias("few"), (length - shared_if_larger + 1).alias("many"))
+    first = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.greatest("few", "many")).cast("int"))
+    members = roles.select("pivot", "id", "component", "size", "apart", "few", "many", F.posexplode(first).alias("place", "element"))
+    smaller = members.where("place < few").select("pivot", "element", "id", "component", "size", "apart")
+    larger = members.where("place < many").select("pivot", "element", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "apart")])
     pairs = smaller.join(larger, ["pivot", "element"]).where("component != other_component and size(apart) <= size(other_apart)")
     apart = F.size("apart") + F.size("other_apart") - 2 * F.size(F.array_intersect("apart", "other_apart"))
     return pairs.where(_linked(F.col("size") + F.col("other_size"), apart, percent)).select("id", F.col("other_id").alias("pivot")).distinct()
@@ -212,12 +209,14 @@ def near_duplicate_components(
     """
     texts = documents.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).alias("text"))
     profiles = shingle_profiles(texts, shingle_words, percent).checkpoint()
-    equal = profiles.where("n_shingles > 0").groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first"))
-    firsts = profiles.join(equal.select(F.col("first").alias("id")).distinct(), "id")
-    members = firsts.select(F.explode("signatures").alias("region"), "id", F.col("id").alias("component"))
-    members = _unsettled(members).checkpoint()
-    needed = texts.join(members.select("id").distinct(), "id")
-    links = _links(members, shingle_sets(needed, shingle_words).checkpoint(), percent)
-    sizes = profiles.select("id", "n_shingles", "low", "high").join(equal, ["low", "high", "n_shingles"], "left")
-    components = connected_components(links).withColumnRenamed("node", "first")
-    return sizes.join(components, "first", "left").select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
+    # From here on a set goes by its hash, so documents with equal sets are one.
+    members = _unsettled(profiles.select(F.explode("signatures").alias("region"), F.col("set").alias("id"), F.col("set").alias("component")))
+    members = members.distinct().checkpoint()
+    sets = profiles.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("first"))
+    needed = sets.join(members.select(F.col("id").alias("set")).distinct(), "set").select("set", F.col("first").alias("id"))
+    shingles = shingle_sets(texts.join(needed, "id").select("set", "text"), shingle_words).dropDuplicates(["id"]).checkpoint()
+    components = connected_components(_links(members, shingles, percent)).withColumnRenamed("node", "set")
+    joined = sets.join(components, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
+    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = joined.join(smallest, "component").select("set", "component_id")
+    return profiles.select("id", "n_shingles", "set").join(named, "set", "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
