@@ -146,9 +146,9 @@ def document_regions(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def _open_regions(documents: DataFrame, open_marks: DataFrame, min_words: int) -> DataFrame:
-    """(id, anchor, region, words): the words of first occurrences that share an anchor with other regions."""
+    """(id, anchor, region, size, words): the words of first occurrences that share an anchor with other regions."""
     schema = T.StructType(
-        [*[T.StructField(c, T.LongType()) for c in ("id", "anchor", "region")], T.StructField("words", T.ArrayType(T.LongType()))]
+        [*[T.StructField(c, T.LongType()) for c in ("id", "anchor", "region", "size")], T.StructField("words", T.ArrayType(T.LongType()))]
     )
 
     def run(batches):
@@ -156,14 +156,15 @@ def _open_regions(documents: DataFrame, open_marks: DataFrame, min_words: int) -
             ids, wanted = batch.column(0).to_pylist(), batch.column(2)
             for words in hashed_words(batch.column(1)):
                 owner, anchor, region, begin, end = _regions(words, min_words)
-                marks = {words.first_text + t: set(wanted[words.first_text + t].as_py()) for t in range(len(words))}
-                out = [i for i in _distinct(owner, region).tolist() if int(region[i]) in marks[words.first_text + int(owner[i])]]
+                marks = [{m["region"]: m["size"] for m in of_text} for of_text in wanted.slice(words.first_text, len(words)).to_pylist()]
+                out = [i for i in _distinct(owner, region).tolist() if int(region[i]) in marks[owner[i]]]
                 hashes = words.hashes.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([ids[words.first_text + int(owner[i])] for i in out], pa.int64()),
                         pa.array(anchor[out]) if out else pa.array([], pa.int64()),
                         pa.array(region[out]) if out else pa.array([], pa.int64()),
+                        pa.array([marks[owner[i]][int(region[i])] for i in out], pa.int64()),
                         pa.array([hashes[begin[i] : end[i]] for i in out], pa.list_(pa.int64())),
                     ],
                     names=schema.names,
@@ -228,8 +229,8 @@ def repeated_regions(documents: DataFrame, min_words: int = MIN_WORDS, shard_reg
     marks = first.join(shards, "anchor", "left").where("first < last or size is not null").drop("anchor").checkpoint()
     copies = regions.join(marks.where("first < last").select("region", "first"), "region").where("first < id")
     shared = marks.where("size is not null")
-    wanted = shared.groupBy(F.col("first").alias("id")).agg(F.collect_set("region").alias("regions"))
-    open_regions = _open_regions(documents, wanted, min_words).join(shared.select("region", "size"), "region").checkpoint()
+    wanted = shared.groupBy(F.col("first").alias("id")).agg(F.collect_list(F.struct("region", "size")).alias("regions"))
+    open_regions = _open_regions(documents, wanted, min_words).checkpoint()
     spans = (
         copies.select("id", "region", F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("end"))
         .union(_automaton_spans(open_regions.where(F.col("size") <= shard_regions), min_words))
