@@ -72,13 +72,12 @@ def document_statistics(text: Column) -> Column:
     """Counts and histograms of one text as a struct; a null text has no words."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE, "")) > 0)
-    counted = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w.isin(COMMON_WORDS))
     white, symbols, capitals = _count(text, WHITE), _count(text, SYMBOLS), _count(text, string.ascii_uppercase)
     digits = _count(text, string.digits)
     signs = _count(text, "".join(sorted(set(string.punctuation) - set(SYMBOLS))))
 
     def with_words(words: Column) -> Column:
-        common = let(counted, lambda found: F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda c: F.size(F.filter(found, lambda w: w == c))))
+        common = let(F.filter(words, lambda w: w.isin(COMMON_WORDS)), lambda found: F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda c: F.size(F.filter(found, lambda w: w == c))))
         used = lambda counts: F.aggregate(counts, F.lit(0), lambda a, b: a + b)
         other = let(common, lambda c: F.concat(c, F.array(F.greatest(F.lit(0), F.size(words) - used(c)))))
         return F.struct(F.size(words).cast("bigint").alias("n_words"), _repeated_words(words).cast("bigint").alias("n_repeat_words"), other.alias("common"))
