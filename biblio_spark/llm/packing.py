@@ -37,7 +37,7 @@ END_OF_DOCUMENT = 1
 SENTENCE_PENALTY = 4.0
 INSIDE_PENALTY = 48.0
 SHORT_PENALTY = 24.0
-LONGEST_UNCUT = 256
+LONGEST_UNCUT = 64
 BLOCK_TOKENS = 1_000_000
 
 PIECES = T.StructType(
