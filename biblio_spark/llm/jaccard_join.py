@@ -92,6 +92,10 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*values, np.empty(0, np.uint64)]).view(np.int64)))
 
 
+def _set_hashes(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64))
+
+
 def shingle_profiles(documents: DataFrame, length: int, percent: int) -> DataFrame:
     """(id, n_shingles, set, signatures): set size, a hash of the whole set, and its part signatures."""
     longs = [T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")]
@@ -101,24 +105,23 @@ def shingle_profiles(documents: DataFrame, length: int, percent: int) -> DataFra
         for batch in batches:
             for words in hashed_words(batch.column(1), lower=True):
                 sets = _shingle_sets(words, length)
-                whole = mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
-                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(whole), _lists([_signatures(s, percent) for s in sets])]
+                columns = [pa.array([len(s) for s in sets], pa.int64()), _set_hashes(sets), _lists([_signatures(s, percent) for s in sets])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first_text, len(words)), *columns], names=schema.names)
 
     return documents.mapInArrow(run, schema)
 
 
-def shingle_sets(documents: DataFrame, length: int) -> DataFrame:
-    """(id, shingles): the sorted shingle hashes of every document."""
+def shingle_sets(texts: DataFrame, length: int) -> DataFrame:
+    """(id, shingles): the sorted shingle hashes of every text, under the hash of the whole set."""
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
 
     def run(batches):
         for batch in batches:
-            for words in hashed_words(batch.column(1), lower=True):
-                ids = batch.column(0).slice(words.first_text, len(words))
-                yield pa.RecordBatch.from_arrays([ids, _lists(_shingle_sets(words, length))], names=schema.names)
+            for words in hashed_words(batch.column(0), lower=True):
+                sets = _shingle_sets(words, length)
+                yield pa.RecordBatch.from_arrays([_set_hashes(sets), _lists(sets)], names=schema.names)
 
-    return documents.mapInArrow(run, schema)
+    return texts.select("text").mapInArrow(run, schema)
 
 
 def _meet_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -213,8 +216,8 @@ def near_duplicate_components(
     members = _unsettled(profiles.select(F.explode("signatures").alias("region"), F.col("set").alias("id"), F.col("set").alias("component")))
     members = members.distinct().checkpoint()
     sets = profiles.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("first"))
-    needed = sets.join(members.select(F.col("id").alias("set")).distinct(), "set").select("set", F.col("first").alias("id"))
-    shingles = shingle_sets(texts.join(needed, "id").select("set", "text"), shingle_words).dropDuplicates(["id"]).checkpoint()
+    needed = sets.join(members.select(F.col("id").alias("set")).distinct(), "set").select(F.col("first").alias("id")).distinct()
+    shingles = shingle_sets(texts.join(needed, "id"), shingle_words).checkpoint()
     components = connected_components(_links(members, shingles, percent)).withColumnRenamed("node", "set")
     joined = sets.join(components, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -5,8 +5,9 @@ access key ids and long hexadecimal strings. Strings without such a context are
 judged by two character Markov models, one of random strings and one of ordinary
 identifiers and words: a string that random text explains far better is taken
 for a secret. Both models are trained on a bounded sample of the documents, with
-the matches of the fixed rules as labelled random strings and all other words
-of eight characters or more as ordinary ones.
+the matches of the fixed rules as labelled random strings and other words of
+eight characters or more as ordinary ones. Words that mix letters and digits are
+left out of these: secrets not labelled yet would be among them.
 
 Spans are (kind, start, end) in characters, end exclusive.
 """
@@ -32,12 +33,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE_DOCUMENTS = 5_000
-RANDOM_PRIOR = 20  # uniform counts in the model of random strings, whose labelled examples know few alphabets
-MIN_RATIO = 1.0  # log-likelihood ratio per character, in nats
+# Uniform counts that each model starts with. Labelled random strings know few alphabets, so theirs weigh more.
+RANDOM_PRIOR, ORDINARY_PRIOR = 20.0, 0.1
+MIN_RATIO = 0.5  # log-likelihood ratio per character, in nats
 
 Span = tuple[int, int, str]
 
@@ -93,7 +96,7 @@ def train_models(documents: DataFrame, id_column: str = "doc_id", text_column: s
             for text in batch.column(0).to_pylist():
                 rules = rule_spans(text or "")
                 strings[True] += [s for start, end, _ in rules for s in re.findall(r"[A-Za-z0-9+/_=-]{12,}", text[start:end])]
-                strings[False] += [match[0] for match in other_strings(text or "", rules, WORD)]
+                strings[False] += [match[0] for match in other_strings(text or "", rules, WORD) if not MIXED.search(match[0])]
             for random, found in strings.items():
                 counts = _pair_counts(found).ravel()
                 pairs = np.flatnonzero(counts)
@@ -101,8 +104,7 @@ def train_models(documents: DataFrame, id_column: str = "doc_id", text_column: s
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     counted = docs.join(F.broadcast(chosen), "id").select("text").mapInArrow(run, schema).groupBy("random", "pair").agg(F.sum("n").alias("n"))
-    models = np.ones((2, len(ALPHABET) ** 2))
-    models[1] = RANDOM_PRIOR
+    models = np.repeat([[ORDINARY_PRIOR], [RANDOM_PRIOR]], len(ALPHABET) ** 2, axis=1)
     for row in counted.collect():  # at most two counts for each pair of characters
         models[int(row["random"]), row["pair"]] += row["n"]
     models = models.reshape(2, len(ALPHABET), -1)

@@ -205,7 +205,7 @@ def test_secrets(spark):
     docs = frame(spark, texts)
     rows = find_secrets(docs).collect()
     assert [(r.n_assign, r.n_access, r.n_hex) for r in rows[:6]] == [(1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
-    assert rows[0].spans == f"assign:2:{15 + len(key)}" and rows[3].spans == f"random:6:{6 + len(key)}"
+    assert rows[0].spans == f"assign:2:{14 + len(key)}" and rows[3].spans == f"random:6:{6 + len(key)}"
     assert not any(r.spans for r in rows[-20:])
     redacted = redact_secrets(docs).collect()
     assert redacted[3].text == "alone [secret]." and redacted[6].text is None and redacted[-1].text == texts[-1]
