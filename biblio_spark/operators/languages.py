@@ -41,13 +41,13 @@ def language_dimension(language_items: DataFrame, entities: DataFrame) -> DataFr
 
 def resolve_codes(df: DataFrame, code_col: str, dim: DataFrame, qid_col: str, label_col: str) -> DataFrame:
     """Add qid and label columns for a flat code column; both null when the code is null."""
-    d = dim.select(F.col("code").alias("_code"), F.col("qid").alias("_qid"), F.col("item_label").alias("_label"))
-    joined = df.join(d, df[code_col].eqNullSafe(d["_code"]) & df[code_col].isNotNull(), "left")
+    d = dim.select(F.col("code").alias("_dim_code"), F.col("qid").alias("_dim_qid"), F.col("item_label").alias("_dim_label"))
+    joined = df.join(d, df[code_col].eqNullSafe(d["_dim_code"]) & df[code_col].isNotNull(), "left")
     code = F.col(code_col)
     return joined.select(
         *df.columns,
-        F.when(code.isNotNull(), F.col("_qid")).alias(qid_col),
-        F.when(code.isNotNull(), F.coalesce(F.col("_label"), fallback_label(code))).alias(label_col),
+        F.when(code.isNotNull(), F.col("_dim_qid")).alias(qid_col),
+        F.when(code.isNotNull(), F.coalesce(F.col("_dim_label"), fallback_label(code))).alias(label_col),
     )
 
 

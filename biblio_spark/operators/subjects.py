@@ -24,7 +24,7 @@ SUBJECT_KEY = LINE_KEY + ["subject_pos"]
 
 def code_value(code_text: Column) -> Column:
     """Integer value of a code made only of ASCII digits, else NULL."""
-    return F.when(code_text.rlike("^[0-9]+$"), code_text.try_cast("int"))
+    return F.when(code_text.rlike(r"\A[0-9]+\z"), code_text.try_cast("int"))
 
 
 def code_level(code_text: Column) -> Column:

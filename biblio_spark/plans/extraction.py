@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,10 +318,14 @@ def resume_extract_range(
     dim = inputs.language_dim(spark, base_dir)
     staged = f"{out}/lines_by_range"
     done = _done_ranges(spark, f"{out}/ranges_done")
-    if not _exists(spark, f"{out}/lines_staged"):
+    earlier = _stored(spark, f"{out}/lines_staged")
+    if earlier is not None:
+        stored_size = earlier.first()["range_size"]
+        if stored_size != size:
+            raise ValueError(f"{out} holds ranges of {stored_size} lines; restart with that size or choose another folder")
+    else:
         stage_by_range(lines, size, staged)
         write_table(spark.createDataFrame([(size,)], "range_size bigint"), f"{out}/lines_staged")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     ranged = spark.read.parquet(staged)
     for start, stop in line_ranges(ranged, size):
         if (start, stop) in done:
@@ -335,20 +340,19 @@ def resume_extract_range(
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet. Any other failure is raised."""
     try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def _done_ranges(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    try:
-        rows = spark.read.parquet(path).collect()
-    except Exception:
-        return set()
-    return {(r.start, r.stop) for r in rows}
+    done = _stored(spark, path)
+    return set() if done is None else {(r.start, r.stop) for r in done.collect()}
 
 
 def _extract_range(spark: SparkSession, part: DataFrame, dim: DataFrame, out: str, start: int) -> None:
@@ -356,9 +360,9 @@ def _extract_range(spark: SparkSession, part: DataFrame, dim: DataFrame, out: st
     staged = staged_lines(parsed).persist(StorageLevel.DISK_ONLY)
     try:
         arts = build_articles(records_of_staged(staged), dim).withColumn("range_start", F.lit(start))
-        write_table(arts, f"{out}/articles", "overwrite", ["range_start"])
+        write_table(arts, f"{out}/articles", "overwrite", ["range_start"], replace="partitions")
         rej = rejected_lines(staged).withColumn("range_start", F.lit(start))
-        write_table(rej, f"{out}/quarantine", "overwrite", ["range_start"])
+        write_table(rej, f"{out}/quarantine", "overwrite", ["range_start"], replace="partitions")
     finally:
         staged.unpersist()
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from biblio_spark.plans import inputs
@@ -25,7 +23,9 @@ def _stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataF
     prepare(spark)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 

@@ -116,9 +116,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write Parquet; ``overwrite`` replaces an earlier table at the path."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, replace: str = "table") -> None:
+    """Write Parquet; ``overwrite`` replaces an earlier table at the path, or with ``replace="partitions"`` only those written."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

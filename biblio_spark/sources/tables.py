@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biblio_spark.session import prepare
+
 LINE_COLUMNS = ["archive", "member", "line_no", "value"]
 LINE_KEY = ["archive", "member", "line_no"]
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; projections later prune its columns."""
+    """Read ``<base_dir>/<name>.parquet`` with the settings the jobs need; projections later prune its columns."""
+    prepare(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
