@@ -37,6 +37,10 @@ from biblio_spark.llm.word_hashes import WordSlice, hashed_words, mix, prefix_su
 
 SPARE_PARTS = 2
 PAIRED_DOCUMENTS = 32
+SIGNATURES_AT_ONCE = 1 << 20
+KEY_BYTES = 5
+KEY_BITS = np.uint64(8 * KEY_BYTES)
+PACKED = T.StructType([T.StructField("partition", T.IntegerType()), *[T.StructField(c, T.BinaryType()) for c in ("keys", "marks", "sets")]])
 _UPPER = [1]
 while _UPPER[-1] < 1 << 40:
     _UPPER.append(max(_UPPER[-1] + 1, _UPPER[-1] * 3 // 2))
@@ -96,21 +100,102 @@ def _set_hashes(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64))
 
 
-def shingle_profiles(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """(id, n_shingles, set, signatures): set size, a hash of the whole set, and its part signatures."""
-    longs = [T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")]
-    schema = T.StructType([*longs, T.StructField("signatures", T.ArrayType(T.LongType()))])
+def shingle_profiles(documents: DataFrame, length: int) -> DataFrame:
+    """(id, n_shingles, set): the size of every text's shingle set, and a hash of the whole set."""
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")])
 
     def run(batches):
         for batch in batches:
             for words in hashed_words(batch.column(1), lower=True):
                 sets = _shingle_sets(words, length)
-                columns = [pa.array([len(s) for s in sets], pa.int64()), _set_hashes(sets), _lists([_signatures(s, percent) for s in sets])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first_text, len(words)), *columns], names=schema.names)
+                columns = [batch.column(0).slice(words.first_text, len(words)), pa.array([len(s) for s in sets], pa.int64()), _set_hashes(sets)]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return documents.mapInArrow(run, schema)
 
 
+def _packed(signatures: np.ndarray, sets: np.ndarray, partitions: int) -> pa.RecordBatch:
+    """One row for each partition: its signatures without the bits that name it, and the sets they come from.
+
+    A signature takes five bytes and a mark that says if its set is the next one,
+    so a shuffle moves a third of what rows of two numbers would take.
+    """
+    partition = (signatures >> KEY_BITS).astype(np.int64) % partitions
+    order = np.lexsort((sets, partition))
+    partition, sets = partition[order], sets[order]
+    keys = signatures[order].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    first = np.flatnonzero(np.diff(partition, prepend=-1))
+    new_set = np.diff(sets, prepend=~sets[:1]) != 0
+    new_set[first] = True
+    columns = [[], [], []]
+    for low, high in zip(first.tolist(), [*first[1:].tolist(), len(order)], strict=True):
+        marks = new_set[low:high]
+        for column, values in zip(columns, (keys[low:high], marks, sets[low:high][marks]), strict=True):
+            column.append(values.tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(partition[first], pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=PACKED.names)
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and sets of packed rows."""
+    keys, marks, sets = (np.frombuffer(b"".join(batch.column(k).to_pylist()), kind) for k, kind in ((1, np.uint8), (2, np.uint8), (3, np.uint64)))
+    whole = np.zeros((len(marks), 8), np.uint8)
+    whole[:, :KEY_BYTES] = keys.reshape(-1, KEY_BYTES)
+    return whole.reshape(-1).view(np.uint64), sets[np.cumsum(marks, dtype=np.int64) - 1]
+
+
+def _different(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of key and set in order, each once."""
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
+    return keys[new], sets[new]
+
+
+def shared_regions(texts: DataFrame, length: int, percent: int, partitions: int) -> DataFrame:
+    """(region, id): the part signatures that different shingle sets have in common, with the hashes of these sets.
+
+    Signatures meet in ``partitions`` tasks by their leading bits. A task keeps
+    each pair of signature and set once, however many copies a text has.
+    """
+
+    def pack(batches):
+        signatures, sets, waiting = [], [], 0
+        for batch in batches:
+            for words in hashed_words(batch.column(0), lower=True):
+                found = _shingle_sets(words, length)
+                of_set = [_signatures(s, percent) for s in found]
+                signatures += of_set
+                sets.append(np.repeat(_set_hashes(found).to_numpy().view(np.uint64), [len(s) for s in of_set]))
+                waiting += len(sets[-1])
+                if waiting >= SIGNATURES_AT_ONCE:
+                    yield _packed(np.concatenate(signatures), np.concatenate(sets), partitions)
+                    signatures, sets, waiting = [], [], 0
+        if waiting:
+            yield _packed(np.concatenate(signatures), np.concatenate(sets), partitions)
+
+    def meet(batches):
+        keys, sets, settled, partition = np.empty(0, np.uint64), np.empty(0, np.uint64), 0, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            partition = batch.column(0)[0].as_py()
+            more_keys, more_sets = _unpacked(batch)
+            keys, sets = np.concatenate([keys, more_keys]), np.concatenate([sets, more_sets])
+            if len(keys) > 2 * settled + SIGNATURES_AT_ONCE:
+                keys, sets = _different(keys, sets)
+                settled = len(keys)
+        keys, sets = _different(keys, sets)
+        same = keys[1:] == keys[:-1]
+        shared = np.append(same, False) | np.insert(same, 0, False) if len(keys) else np.empty(0, bool)
+        regions, sets = mix(keys[shared] + (np.uint64(partition) << KEY_BITS)).view(np.int64), sets[shared].view(np.int64)
+        for at in range(0, len(regions), SIGNATURES_AT_ONCE):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + SIGNATURES_AT_ONCE]) for c in (regions, sets)], names=["region", "id"])
+
+    packed = texts.select("text").mapInArrow(pack, PACKED)
+    return packed.repartitionById(partitions, F.col("partition")).mapInArrow(meet, "region long, id long")
+
+
 def shingle_sets(texts: DataFrame, length: int) -> DataFrame:
     """(id, shingles): the sorted shingle hashes of every text, under the hash of the whole set."""
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
@@ -211,10 +296,11 @@ def near_duplicate_components(
     results.
     """
     texts = documents.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).alias("text"))
-    profiles = shingle_profiles(texts, shingle_words, percent).checkpoint()
+    profiles = shingle_profiles(texts, shingle_words).checkpoint()
     # From here on a set goes by its hash, so documents with equal sets are one.
-    members = _unsettled(profiles.select(F.explode("signatures").alias("region"), F.col("set").alias("id"), F.col("set").alias("component")))
-    members = members.distinct().checkpoint()
+    shingles_in_all = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+    partitions = max(documents.sparkSession.sparkContext.defaultParallelism, shingles_in_all // (2 * SIGNATURES_AT_ONCE) + 1)
+    members = shared_regions(texts, shingle_words, percent, partitions).withColumn("component", F.col("id")).checkpoint()
     sets = profiles.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("first"))
     needed = sets.join(members.select(F.col("id").alias("set")).distinct(), "set").select(F.col("first").alias("id")).distinct()
     shingles = shingle_sets(texts.join(needed, "id"), shingle_words).checkpoint()
