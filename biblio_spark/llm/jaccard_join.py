@@ -10,7 +10,8 @@ linked pair is separated and unrelated documents do not meet:
    have differences (sizes in one class give the number). Some part must then
    hold the same shingles in both sets; documents with an equal part share a
    region. Documents with equal sets are joined beforehand and go on as one.
-2. In a region of a few documents each is compared with each. In a larger one,
+2. In a region of a few documents each is compared with each, first by a short
+   sketch that gives a lower bound of their distance. In a larger one,
    the document that shares most regions becomes the pivot and is compared with
    all others. That gives the links with the pivot.
 3. By the triangle inequality, two documents that are not both linked with their
@@ -23,9 +24,11 @@ Connected components of the links are computed at the end.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,19 +65,29 @@ def _shingle_sets(words: WordSlice, length: int) -> list[np.ndarray]:
 
 
 @lru_cache(maxsize=256)
-def _parts(size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower ends of the parts of the hash space for a size class, and a salt for each part."""
+def _parts(size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Lower ends of the parts of the hash space for a size class, a salt for each part, and how many parts are spare.
+
+    There are at least as many spare parts as nearly every set of the class has
+    empty ones. More parts leave more of them empty, hence the few repetitions.
+    """
     differences = (100 - percent) * int(LARGEST_OF_CLASS[size_class]) // percent
-    count = differences + 1 + SPARE_PARTS
+    smallest, spare = int(LARGEST_OF_CLASS[max(size_class - 1, 0)]), SPARE_PARTS
+    for _ in range(8):
+        count = differences + 1 + spare
+        empty = count * math.exp(-smallest / count)
+        spare = max(spare, math.ceil(empty + 3 * math.sqrt(empty))) if differences else spare
+    count = differences + 1 + spare
     ends = np.array([(k << 64) // count for k in range(count)], np.uint64)
-    return ends, mix(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40) + np.uint64(1))
+    return ends, mix(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40) + np.uint64(1)), spare
 
 
 def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One hash per part of the set, for its size class and for the one below if partners can be there.
 
-    At least ``SPARE_PARTS`` + 1 parts of two linked sets are equal. Empty parts
-    say little, so they only count for sets that have more than the spare ones.
+    One part more than the spare ones is equal in two linked sets. Unrelated sets
+    can meet in an empty part, so these only count for sets that have more empty
+    parts than there are spare ones.
     """
     if not len(shingles):
         return shingles
@@ -84,10 +97,10 @@ def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     np.cumsum(mix(shingles), out=sums[1:])
     found = []
     for size_class in (own, own - 1)[: 1 + below]:
-        ends, salts = _parts(size_class, percent)
+        ends, salts, spare = _parts(size_class, percent)
         cuts = np.append(np.searchsorted(shingles, ends), len(shingles))
         parts, empty = mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) ^ salts), cuts[1:] == cuts[:-1]
-        found.append(parts if empty.sum() > SPARE_PARTS else parts[~empty])
+        found.append(parts if empty.sum() > spare else parts[~empty])
     return np.concatenate(found)
 
 
@@ -196,23 +209,56 @@ def shared_regions(texts: DataFrame, length: int, percent: int, partitions: int)
     return packed.repartitionById(partitions, F.col("partition")).mapInArrow(meet, "region long, id long")
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """Whether the number of shingles with the same last hash bits is odd, as a bit for each value of these.
+
+    An element that only one of two sets has changes one bit, so two sets differ
+    in at least as many elements as their parities do in bits.
+    """
+    n_bits = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    counts = np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
+    return np.packbits(counts & 1, bitorder="little").tobytes()
+
+
+@F.pandas_udf(T.LongType())
+def _least_apart(parities: pd.Series, others: pd.Series) -> pd.Series:
+    """A lower bound of the number of elements that only one of two sets has."""
+    found = []
+    for pair in zip(parities, others, strict=True):
+        short, long = sorted((np.frombuffer(p, np.uint8) for p in pair), key=len)
+        while len(long) > len(short):
+            long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+        found.append(int(np.bitwise_count(short ^ long).sum()))
+    return pd.Series(found, dtype="int64")
+
+
 def shingle_sets(texts: DataFrame, length: int) -> DataFrame:
-    """(id, shingles): the sorted shingle hashes of every text, under the hash of the whole set."""
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
+    """(id, shingles, parities): the sorted shingle hashes of every text, under the hash of the whole set."""
+    longs = T.ArrayType(T.LongType())
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("shingles", longs), T.StructField("parities", T.BinaryType())])
 
     def run(batches):
         for batch in batches:
             for words in hashed_words(batch.column(0), lower=True):
                 sets = _shingle_sets(words, length)
-                yield pa.RecordBatch.from_arrays([_set_hashes(sets), _lists(sets)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([_set_hashes(sets), _lists(sets), pa.array(map(_parities, sets), pa.binary())], names=schema.names)
 
     return texts.select("text").mapInArrow(run, schema)
 
 
+def _worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``around`` a pivot, and those of the others that may be linked by their sizes and parities."""
+    sketches = sets.select("id", F.size("shingles").alias("size"), "parities")
+    both = pairs.join(sketches, "id").join(sketches.toDF("pivot", "pivot_size", "pivot_parities"), "pivot")
+    sizes, smaller, larger = F.col("size") + F.col("pivot_size"), F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
+    near = both.where(F.col("around") | (smaller * 100 >= larger * percent))
+    return near.where(F.col("around") | _linked(sizes, _least_apart("parities", "pivot_parities"), percent)).select("id", "pivot", "around")
+
+
 def _meet_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs with both set sizes, the number of shingles that only one has, and (``around`` a pivot) those shingles."""
     of_pivot = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    both = pairs.join(sets, "id").join(of_pivot, "pivot")
+    both = pairs.join(sets.select("id", "shingles"), "id").join(of_pivot, "pivot")
     size, pivot_size = F.size("shingles"), F.size("pivot_shingles")
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
     apart = F.when(F.col("around"), F.concat(*[F.sort_array(F.array_except(a, b)) for a, b in (("shingles", "pivot_shingles"), ("pivot_shingles", "shingles"))]))
@@ -273,7 +319,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     to_pivot = members.where(F.col("documents") > PAIRED_DOCUMENTS).where("id != pivot").select("id", "pivot", F.lit(True).alias("around"))
     small = members.where(F.col("documents") <= PAIRED_DOCUMENTS).select("region", "id")
     inside = small.join(small.select("region", F.col("id").alias("pivot")), "region").where("id > pivot").select("id", "pivot", F.lit(False).alias("around"))
-    met = _meet_pivots(to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around")), sets).checkpoint()
+    pairs = to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around"))
+    met = _meet_pivots(_worth_comparing(pairs, sets, percent).checkpoint(), sets).checkpoint()
     links = met.where(_linked(F.col("size") + F.col("pivot_size"), F.col("n_apart"), percent)).select("id", "pivot")
     around = met.where("around")
     if around.isEmpty():

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from biblio_spark.llm.byte_bpe import Utf8Stream, decode_ids, encode_texts, read
 from biblio_spark.llm.chat_format import conversation_digests, reply_examples
 from biblio_spark.llm.components import connected_components
 from biblio_spark.llm.fingerprints import fingerprint, likeness
-from biblio_spark.llm.jaccard_join import near_duplicate_components
+from biblio_spark.llm.jaccard_join import _least_apart, _parities, near_duplicate_components
 from biblio_spark.llm.packing import choose_cuts, pack_documents
 from biblio_spark.llm.quality_rules import judge_quality
 from biblio_spark.llm.secret_scan import all_spans, find_secrets, redact_secrets, train_models
@@ -81,6 +82,14 @@ def test_near_duplicate_groups(spark, near_copies, length, percent):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == duplicate_groups(list(enumerate(near_copies)), length, percent)
 
 
+def test_parities_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size, more in ((0, 3), (5, 0), (60, 80), (900, 40), (1000, 1100)):
+        common, extra = rng.integers(0, 1 << 63, size, np.uint64), rng.integers(0, 1 << 63, more, np.uint64)
+        a, b = (pd.Series([_parities(s)]) for s in (common, np.concatenate([common, extra])))
+        assert _least_apart.func(a, b)[0] <= more
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}
