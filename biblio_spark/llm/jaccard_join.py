@@ -113,16 +113,39 @@ def _set_hashes(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64))
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """Whether the number of shingles with the same last hash bits is odd, as a bit for each value of these.
+
+    An element that only one of two sets has changes one bit, so two sets differ
+    in at least as many elements as their parities do in bits.
+    """
+    n_bits = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    counts = np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
+    return np.packbits(counts & 1, bitorder="little").tobytes()
+
+
+@F.pandas_udf(T.LongType())
+def _least_apart(parities: pd.Series, others: pd.Series) -> pd.Series:
+    """A lower bound of the number of elements that only one of two sets has."""
+    found = []
+    for pair in zip(parities, others, strict=True):
+        short, long = sorted((np.frombuffer(p, np.uint8) for p in pair), key=len)
+        while len(long) > len(short):
+            long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+        found.append(int(np.bitwise_count(short ^ long).sum()))
+    return pd.Series(found, dtype="int64")
+
+
 def shingle_profiles(documents: DataFrame, length: int) -> DataFrame:
-    """(id, n_shingles, set): the size of every text's shingle set, and a hash of the whole set."""
-    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")])
+    """(id, n_shingles, set, parities): the size of every text's shingle set, a hash of the whole set, and a sketch of it."""
+    schema = T.StructType([*[T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")], T.StructField("parities", T.BinaryType())])
 
     def run(batches):
         for batch in batches:
             for words in hashed_words(batch.column(1), lower=True):
                 sets = _shingle_sets(words, length)
                 columns = [batch.column(0).slice(words.first_text, len(words)), pa.array([len(s) for s in sets], pa.int64()), _set_hashes(sets)]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(map(_parities, sets), pa.binary())], names=schema.names)
 
     return documents.mapInArrow(run, schema)
 
@@ -209,46 +232,22 @@ def shared_regions(texts: DataFrame, length: int, percent: int, partitions: int)
     return packed.repartitionById(partitions, F.col("partition")).mapInArrow(meet, "region long, id long")
 
 
-def _parities(shingles: np.ndarray) -> bytes:
-    """Whether the number of shingles with the same last hash bits is odd, as a bit for each value of these.
-
-    An element that only one of two sets has changes one bit, so two sets differ
-    in at least as many elements as their parities do in bits.
-    """
-    n_bits = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
-    counts = np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
-    return np.packbits(counts & 1, bitorder="little").tobytes()
-
-
-@F.pandas_udf(T.LongType())
-def _least_apart(parities: pd.Series, others: pd.Series) -> pd.Series:
-    """A lower bound of the number of elements that only one of two sets has."""
-    found = []
-    for pair in zip(parities, others, strict=True):
-        short, long = sorted((np.frombuffer(p, np.uint8) for p in pair), key=len)
-        while len(long) > len(short):
-            long = long[: len(long) // 2] ^ long[len(long) // 2 :]
-        found.append(int(np.bitwise_count(short ^ long).sum()))
-    return pd.Series(found, dtype="int64")
-
-
 def shingle_sets(texts: DataFrame, length: int) -> DataFrame:
-    """(id, shingles, parities): the sorted shingle hashes of every text, under the hash of the whole set."""
-    longs = T.ArrayType(T.LongType())
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("shingles", longs), T.StructField("parities", T.BinaryType())])
+    """(id, shingles): the sorted shingle hashes of every text, under the hash of the whole set."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))])
 
     def run(batches):
         for batch in batches:
             for words in hashed_words(batch.column(0), lower=True):
                 sets = _shingle_sets(words, length)
-                yield pa.RecordBatch.from_arrays([_set_hashes(sets), _lists(sets), pa.array(map(_parities, sets), pa.binary())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([_set_hashes(sets), _lists(sets)], names=schema.names)
 
     return texts.select("text").mapInArrow(run, schema)
 
 
 def _worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``around`` a pivot, and those of the others that may be linked by their sizes and parities."""
-    sketches = sets.select("id", F.size("shingles").alias("size"), "parities")
+    sketches = sets.select(F.col("set").alias("id"), F.col("n_shingles").alias("size"), "parities")
     both = pairs.join(sketches, "id").join(sketches.toDF("pivot", "pivot_size", "pivot_parities"), "pivot")
     sizes, smaller, larger = F.col("size") + F.col("pivot_size"), F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
     near = both.where(F.col("around") | (smaller * 100 >= larger * percent))
@@ -258,7 +257,7 @@ def _worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
 def _meet_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs with both set sizes, the number of shingles that only one has, and (``around`` a pivot) those shingles."""
     of_pivot = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    both = pairs.join(sets.select("id", "shingles"), "id").join(of_pivot, "pivot")
+    both = pairs.join(sets, "id").join(of_pivot, "pivot")
     size, pivot_size = F.size("shingles"), F.size("pivot_shingles")
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
     apart = F.when(F.col("around"), F.concat(*[F.sort_array(F.array_except(a, b)) for a, b in (("shingles", "pivot_shingles"), ("pivot_shingles", "shingles"))]))
@@ -306,11 +305,8 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_linked(F.col("size") + F.col("other_size"), apart, percent)).select("id", F.col("other_id").alias("pivot")).distinct()
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, pivot): links between different sets that connect all that the regions can connect.
-
-    ``members`` has the columns region, id and component (at first the id).
-    """
+def _candidates(members: DataFrame) -> DataFrame:
+    """(id, pivot, around): the pairs to compare in all regions; ``around`` where the region is split around its pivot."""
     # A document close to many others shares more regions with them and makes the better pivot.
     shared = members.groupBy("id").agg(F.count(F.lit(1)).alias("regions"))
     central = F.max_by("id", F.struct("regions", -F.col("id")))
@@ -319,8 +315,12 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     to_pivot = members.where(F.col("documents") > PAIRED_DOCUMENTS).where("id != pivot").select("id", "pivot", F.lit(True).alias("around"))
     small = members.where(F.col("documents") <= PAIRED_DOCUMENTS).select("region", "id")
     inside = small.join(small.select("region", F.col("id").alias("pivot")), "region").where("id > pivot").select("id", "pivot", F.lit(False).alias("around"))
-    pairs = to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around"))
-    met = _meet_pivots(_worth_comparing(pairs, sets, percent).checkpoint(), sets).checkpoint()
+    return to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, pivot): links between different sets that connect all that the regions behind ``pairs`` can connect."""
+    met = _meet_pivots(pairs, sets).checkpoint()
     links = met.where(_linked(F.col("size") + F.col("pivot_size"), F.col("n_apart"), percent)).select("id", "pivot")
     around = met.where("around")
     if around.isEmpty():
@@ -347,12 +347,15 @@ def near_duplicate_components(
     # From here on a set goes by its hash, so documents with equal sets are one.
     shingles_in_all = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     partitions = max(documents.sparkSession.sparkContext.defaultParallelism, shingles_in_all // (2 * SIGNATURES_AT_ONCE) + 1)
-    members = shared_regions(texts, shingle_words, percent, partitions).withColumn("component", F.col("id")).checkpoint()
-    sets = profiles.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("first"))
-    needed = sets.join(members.select(F.col("id").alias("set")).distinct(), "set").select(F.col("first").alias("id")).distinct()
+    members = shared_regions(texts, shingle_words, percent, partitions).checkpoint()
+    different = profiles.where("n_shingles > 0").groupBy("set")
+    sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"))], F.first("parities").alias("parities"))
+    pairs = _worth_comparing(_candidates(members), sets, percent).checkpoint()
+    compared = pairs.select(F.explode(F.array("id", "pivot")).alias("set")).distinct()
+    needed = sets.join(compared, "set").select(F.col("first").alias("id")).distinct()
     shingles = shingle_sets(texts.join(needed, "id"), shingle_words).checkpoint()
-    components = connected_components(_links(members, shingles, percent)).withColumnRenamed("node", "set")
-    joined = sets.join(components, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
+    components = connected_components(_links(pairs, shingles, percent)).withColumnRenamed("node", "set")
+    joined = sets.select("set", "first").join(components, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     named = joined.join(smallest, "component").select("set", "component_id")
     return profiles.select("id", "n_shingles", "set").join(named, "set", "left").select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
