@@ -297,12 +297,16 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
     shared_if_larger = F.greatest(F.lit(1), length - most)
     roles = met.select("*", (length - shared_if_smaller + 1).alias("few"), (length - shared_if_larger + 1).alias("many"))
     first = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.greatest("few", "many")).cast("int"))
-    members = roles.select("pivot", "id", "component", "size", "apart", "few", "many", F.posexplode(first).alias("place", "element"))
-    smaller = members.where("place < few").select("pivot", "element", "id", "component", "size", "apart")
-    larger = members.where("place < many").select("pivot", "element", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "apart")])
-    pairs = smaller.join(larger, ["pivot", "element"]).where("component != other_component and size(apart) <= size(other_apart)")
+    members = roles.select("pivot", "id", "component", length.alias("n_apart"), "few", "many", F.posexplode(first).alias("place", "element"))
+    smaller = members.where("place < few").select("pivot", "element", "id", "component", "n_apart")
+    larger = members.where("place < many").select("pivot", "element", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n_apart")])
+    pairs = smaller.join(larger, ["pivot", "element"]).where("component != other_component and n_apart <= other_n_apart")
+    # The differences themselves are long, so they only join the pairs found.
+    differences = met.select("pivot", "id", "size", "apart")
+    both = pairs.select("pivot", "id", "other_id").distinct().join(differences, ["pivot", "id"])
+    both = both.join(differences.toDF("pivot", "other_id", "other_size", "other_apart"), ["pivot", "other_id"])
     apart = F.size("apart") + F.size("other_apart") - 2 * F.size(F.array_intersect("apart", "other_apart"))
-    return pairs.where(_linked(F.col("size") + F.col("other_size"), apart, percent)).select("id", F.col("other_id").alias("pivot")).distinct()
+    return both.where(_linked(F.col("size") + F.col("other_size"), apart, percent)).select("id", F.col("other_id").alias("pivot")).distinct()
 
 
 def _candidates(members: DataFrame) -> DataFrame:
