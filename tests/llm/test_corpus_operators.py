@@ -26,7 +26,7 @@ from biblio_spark.llm.quality_rules import judge_quality
 from biblio_spark.llm.secret_scan import all_spans, find_secrets, redact_secrets, train_models
 from biblio_spark.llm.substring_dedup import remove_repeated_passages
 from biblio_spark.llm.token_counts import count_section_tokens
-from biblio_spark.llm.toxicity import score_toxicity, train_index
+from biblio_spark.llm.toxicity import count_words, score_toxicity, train_index
 from biblio_spark.llm.word_memory import SPLIT
 from tests.llm.models import duplicate_groups, quality_counts, sha, without_repeats
 
@@ -238,10 +238,41 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(scored[i].predicted == toxic for i, toxic in labels[300:])
     assert all(0 <= r.score < 0.3 for i, r in scored.items() if i >= 400) and all(labels[e][1] for e in scored[300].evidence)
     # The index finds the same neighbours as comparing with every example.
-    query = list(range(min(3, len(index.numbers))))
-    vector = index.vector(query, [1] * len(query))
-    every = np.concatenate([vector @ block[query] for block in index.weights])
-    assert np.allclose(np.sort(index.nearest(query, [1] * len(query))[1]), np.sort(every)[-25:])
+    every = dense_vectors(index, [texts[i] for i in index.ids]) @ dense_vectors(index, texts[300:]).T
+    for (_, cosines), expected in zip(index.nearest([index.known(t) for t in texts[300:]]), every.T, strict=True):
+        best = np.sort(expected[expected > 0])[::-1][:25]
+        assert np.allclose(cosines, best, atol=1e-3)
+
+
+def dense_vectors(index, texts):
+    vectors = np.zeros((len(texts), len(index.numbers)))
+    for i, text in enumerate(texts):
+        for word, n in count_words(text).items():
+            if word in index.numbers:
+                vectors[i, index.numbers[word]] = (1 + np.log(n)) * index.strength[index.numbers[word]]
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def test_toxicity_in_a_language_with_few_examples(spark):
+    """One language has many toxic examples with the same words; another has few, whose words vary in their endings."""
+    rng = random.Random(23)
+
+    def word(first=""):
+        return first + "".join(rng.choice(string.ascii_lowercase) for _ in range(5))
+
+    common, texts, labels = [word() for _ in range(300)], [], []
+    for i in range(600):
+        toxic, small = i % 5 == 0, i % 4 == 0
+        text = [("q" if small else "") + rng.choice(common) for _ in range(40)]
+        if toxic:
+            text[:4] = [word("grob") for _ in range(4)] if small else ["vile", "rotten", "hateful", "foul"]  # stand-ins for insults
+        texts.append(" ".join(text))
+        labels.append((i, int(toxic)))
+    docs = frame(spark, texts)
+    index = train_index(docs, spark.createDataFrame(labels[:400], "doc_id long, toxic int"))
+    assert set(index.labels) == {0, 1}
+    scored = {r.doc_id: r.predicted for r in score_toxicity(docs, index).collect()}
+    assert all(scored[i] == toxic for i, toxic in labels[400:])
 
 
 def test_empty_tables(spark):
