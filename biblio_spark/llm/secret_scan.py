@@ -4,7 +4,8 @@ Three fixed rules find what announces itself: values assigned to a telling name,
 access key ids and long hexadecimal strings. Strings without such a context are
 judged by two character Markov models, one of random strings and one of ordinary
 identifiers and words: a string that random text explains far better is taken
-for a secret. Both models are trained on a bounded sample of the documents, with
+for a secret. So is a stretch of a longer string, such as a key at the end of a
+path; the shorter it is, the clearer each of its characters must speak. Both models are trained on a bounded sample of the documents, with
 the matches of the fixed rules as labelled random strings and other words of
 eight characters or more as ordinary ones. Words that mix letters and digits are
 left out of these: secrets not labelled yet would be among them.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +33,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LONG = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+SEPARATOR = re.compile(r"[+/_=-]")
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]")
 KINDS = ("assign", "access", "hex", "random")
@@ -41,6 +44,9 @@ SAMPLE_DOCUMENTS = 5_000
 # Uniform counts that each model starts with. Labelled random strings know few alphabets, so theirs weigh more.
 RANDOM_PRIOR, ORDINARY_PRIOR = 20.0, 0.1
 MIN_RATIO = 0.5  # log-likelihood ratio per character, in nats
+MIN_WHOLE = 20  # characters from which that ratio alone decides on a whole string
+SHORTEST = 12
+MIN_EVIDENCE = 15.0  # nats by which a stretch must exceed MIN_RATIO in all; ordinary words stay below 10
 
 Span = tuple[int, int, str]
 
@@ -112,14 +118,39 @@ def train_models(documents: DataFrame, id_column: str = "doc_id", text_column: s
     return np.log(models[1] / models[0])
 
 
+def random_parts(string: str, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> list[tuple[int, int]]:
+    """(start, end) of what looks random in a string: all of it, or stretches widened to the separators around them."""
+    codes = _codes(string)
+    each = ratios[codes[:-1], codes[1:]]
+    if len(string) >= MIN_WHOLE and each.mean() >= min_ratio:
+        return [(0, len(string))]
+    gains = each - min_ratio
+    if gains[gains > 0].sum() < MIN_EVIDENCE:
+        return []
+    stretches, start, end, total, best = [], 0, 0, 0.0, 0.0
+    for i, gain in enumerate([*gains.tolist(), -np.inf]):
+        total += gain
+        if total > best:
+            end, best = i + 1, total
+        elif total <= 0 or total < best - MIN_EVIDENCE:
+            if best >= MIN_EVIDENCE:
+                stretches.append((start, end))
+            start, total, best = i + 1, 0.0, 0.0
+    borders = [-1, *[m.start() for m in SEPARATOR.finditer(string)], len(string)] if stretches else []
+    parts: list[tuple[int, int]] = []
+    for first, last in stretches:
+        start, end = borders[bisect_right(borders, first) - 1] + 1, borders[bisect_left(borders, last)]
+        if end - start >= SHORTEST and (not parts or start >= parts[-1][1]):
+            parts.append((start, end))
+    return parts
+
+
 def all_spans(text: str, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> tuple[list[Span], list[Span]]:
     """Spans of the fixed rules, and those with the strings that the models take for random."""
     rules = rule_spans(text)
     found = []
     for match in other_strings(text, rules):
-        codes = _codes(match[0])
-        if ratios[codes[:-1], codes[1:]].mean() >= min_ratio:
-            found.append((match.start(), match.end(), "random"))
+        found += [(match.start() + start, match.start() + end, "random") for start, end in random_parts(match[0], ratios, min_ratio)]
     return rules, sorted(rules + found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

@@ -221,6 +221,25 @@ def test_secrets(spark):
     assert all_spans("", train_models(docs)) == ([], [])
 
 
+def test_short_secrets_and_secrets_in_paths(spark):
+    """The credentials are random strings made up here."""
+    rng = random.Random(29)
+
+    def key(n):
+        return "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(n))
+
+    path = "/documentation/installation/configuration/responsibilities/characteristics/understanding/"
+    keys = [key(n) for n in (13, 16, 19, 16, 24)]
+    texts = [f"pwd: {k} end" for k in keys[:3]] + [f"see {path}{k} end" for k in keys[3:]] + [f"{path}{keys[3]}{path}{keys[4]}"]
+    prose = "journalists questions xylophones zoological kilometres wonderful vegetables background hypothesis frequently"
+    ordinary = [f"{prose} {prose.upper()} {path} 2024-01-15 1987-06-30"] * 30
+    labelled = [f"password={key(40)}" for _ in range(30)]
+    redacted = [r.text for r in redact_secrets(frame(spark, texts + ordinary + labelled)).orderBy("doc_id").collect()]
+    assert redacted[:3] == ["pwd: [secret] end"] * 3
+    assert redacted[3:6] == [f"see {path}[secret] end"] * 2 + [f"{path}[secret]{path}[secret]"]
+    assert redacted[6:36] == ordinary
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(19)
     texts, labels = [], []
