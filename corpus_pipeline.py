@@ -29,14 +29,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group linked by 80 % common five-word shingles."""
-    checkpoint_root(spark)
-    groups = near_duplicate_components(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("id = component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group linked by 80 % common five-word shingles: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so rows without a doc_id and
+    rows that share one are compared like all others. A row without a doc_id
+    goes only if its group has a row with one, or an earlier row without.
+    """
+    path = work_path(spark, "numbered-documents")  # written, so that every later read sees the same numbers
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_components(rows, id_column="row", shingle_words=5, percent=80).withColumnRenamed("id", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 50 words or more that an earlier one has."""
+    """All documents, without passages of 50 words or more that one with a smaller doc_id has.
+
+    Rows that share a doc_id keep what they have in common, and rows without one stay whole.
+    """
     checkpoint_root(spark)
     return _recounted(remove_repeated_passages(docs), docs)
 

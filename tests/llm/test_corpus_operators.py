@@ -7,7 +7,7 @@ import os
 import random
 import string
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ from biblio_spark.llm.substring_dedup import remove_repeated_passages
 from biblio_spark.llm.token_counts import count_section_tokens
 from biblio_spark.llm.toxicity import count_words, score_toxicity, train_index
 from biblio_spark.llm.word_memory import SPLIT
+from corpus_pipeline import drop_near_duplicates
 from tests.llm.models import duplicate_groups, quality_counts, sha, without_repeats
 
 VOCABULARY = [f"w{i}" for i in range(3000)]
@@ -240,6 +241,15 @@ def test_short_secrets_and_secrets_in_paths(spark):
     assert redacted[6:36] == ordinary
 
 
+def test_near_duplicates_without_an_id_or_with_a_shared_one(spark):
+    rng = random.Random(31)
+    a, b, c, d = (" ".join(words(rng, 40)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (3, a + " more"), (9, c), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, b), (7, c), (7, d), (3, a + " more"), (None, None), (None, None)])
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(19)
     texts, labels = [], []
