@@ -17,6 +17,7 @@ from biblio_spark.llm.jaccard_join import near_duplicate_components
 from biblio_spark.llm.packing import pack_documents
 from biblio_spark.llm.quality_rules import judge_quality
 from biblio_spark.llm.secret_scan import find_secrets
+from biblio_spark.llm.simhash_join import simhash_groups
 from biblio_spark.llm.substring_dedup import remove_repeated_passages
 from biblio_spark.llm.token_counts import count_section_tokens
 from biblio_spark.llm.toxicity import ExampleIndex, score_toxicity, train_index
@@ -30,10 +31,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The documents table. Operators write intermediate results to the session's checkpoint folder."""
+def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table for operators that write intermediate results to the session's checkpoint folder."""
     checkpoint_root(spark)
-    return read_table(spark, base_dir, "documents")
+    return read_table(spark, base_dir, name)
+
+
+def documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table(spark, base_dir, "documents")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -87,3 +92,9 @@ def token_counts(spark: SparkSession, base_dir: str, tokenizers: str | None = No
 def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credentials found in every document."""
     return find_secrets(documents(spark, base_dir), keep=["doc_id"])
+
+
+def simhash_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: SimHash fingerprints at most two bits apart, chained."""
+    found = simhash_groups(documents(spark, base_dir))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
