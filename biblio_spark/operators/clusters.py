@@ -1,70 +1,50 @@
-"""Identifier clusters: connected components of usable lines linked by a
-shared record id, DOI, PMID or ISI number.
+"""Identifier clusters: usable lines linked by a shared record id, DOI, PMID or ISI number.
 
-Lines and identifier values form a bipartite graph. Each line starts with
-its own record id as label; every round, each identifier value takes the
-smallest label of its lines and each line the smallest label of its values,
-until no label changes. Labels are always record ids of the same component,
-so a value can also jump to the label of its label's own ``id:`` node
-(pointer jumping); that shortens long chains to about log-many rounds. Both
-steps are aggregations with map-side partial minima, so an identifier shared
-by a huge number of lines is reduced before the shuffle. Labels are
-checkpointed every round to cut the lineage.
+Lines with one record id always belong together, so the graph has record ids as
+nodes. Each identifier value that several ids carry links them all to the
+smallest of them; most values occur under one id only and drop out beforehand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biblio_spark.functions.text import strip_ws
+from biblio_spark.operators.components import connected_components
 from biblio_spark.sources.tables import LINE_KEY
 
 LINK_TYPES = {"DOI": True, "PMID": False, "ISI": False}
-MAX_ROUNDS = 10_000
-JUMPS_PER_ROUND = 2
 
 
-def link_nodes(records: DataFrame) -> DataFrame:
-    """(line key, id, nodes): the record id and every DOI, PMID and ISI value of each line."""
-    ids = F.coalesce(F.col("identifiedBy"), F.array())
-    typed = F.filter(ids, lambda e: e["@type"].isin(*LINK_TYPES) & e["value"].isNotNull())
+def link_values(identified_by: Column) -> Column:
+    """Distinct DOI, PMID and ISI values of a record, as compared: without surrounding white space, DOIs in lower case."""
+    typed = F.filter(F.coalesce(identified_by, F.array()), lambda e: e["@type"].isin(*LINK_TYPES) & e["value"].isNotNull())
 
-    def node(e):
+    def value(e: Column) -> Column:
         v = strip_ws(e["value"])
         return F.concat(e["@type"], F.lit(":"), F.when(e["@type"] == "DOI", F.lower(v)).otherwise(v))
 
-    nodes = F.array_distinct(F.concat(F.array(F.concat(F.lit("id:"), F.col("id"))), F.transform(typed, node)))
-    return records.select(*LINE_KEY, "id", nodes.alias("nodes"))
+    return F.array_distinct(F.transform(typed, value))
 
 
-def _jump(node_min: DataFrame) -> DataFrame:
-    """Each value takes the smaller of its label and the label of its label's id node."""
-    via = node_min.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-    joined = node_min.join(via, F.concat(F.lit("id:"), F.col("label")) == F.col("_via"), "left")
-    return joined.select("node", F.least("label", F.coalesce("_via_label", "label")).alias("label"))
+def cluster_of_ids(lines: DataFrame) -> DataFrame:
+    """(id, cluster_id) of the record ids that are linked to others. ``lines`` has id and link_values, and is read twice."""
+    values = lines.select("id", F.explode("link_values").alias("value"))
+    shared = values.groupBy("value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    edges = values.join(shared, "value").select("id", "first")
+    return connected_components(edges).toDF("id", "cluster_id")
 
 
-def identifier_clusters(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    lines = link_nodes(records).checkpoint()
-    edges = lines.select(*LINE_KEY, F.explode("nodes").alias("node"))
-    labels = lines.select(*LINE_KEY, F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        node_min = edges.join(labels, LINE_KEY).groupBy("node").agg(F.min("label").alias("label"))
-        for _ in range(JUMPS_PER_ROUND):
-            node_min = _jump(node_min)
-        reached = edges.join(node_min, "node").groupBy(*LINE_KEY).agg(F.min("label").alias("new_label"))
-        merged = labels.join(reached, LINE_KEY, "left").select(
-            *LINE_KEY, "label", F.least("label", F.coalesce("new_label", "label")).alias("new_label")
-        ).checkpoint()
-        changed = merged.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = merged.select(*LINE_KEY, F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identifier clusters did not converge")
-    members = lines.select(*LINE_KEY, "id").join(labels, LINE_KEY)
-    sizes = members.groupBy("label").agg(
-        F.count(F.lit(1)).cast("bigint").alias("cluster_lines"), F.count_distinct("id").cast("bigint").alias("cluster_ids")
-    )
-    return members.join(sizes, "label").select(*LINE_KEY, F.col("label").alias("cluster_id"), "cluster_lines", "cluster_ids")
+def with_clusters(lines: DataFrame) -> DataFrame:
+    """Adds ``cluster_id``, the smallest record id that a line's id is linked to (its own if there is no other)."""
+    linked = lines.join(cluster_of_ids(lines), "id", "left")
+    return linked.select(*lines.columns, F.coalesce("cluster_id", "id").alias("cluster_id"))
+
+
+def identifier_clusters(records: DataFrame) -> DataFrame:
+    """Cluster of each usable line, with its numbers of lines and of record ids."""
+    lines = records.select(*LINE_KEY, "id", link_values(F.col("identifiedBy")).alias("link_values")).checkpoint()
+    members = with_clusters(lines)
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_lines"), F.count_distinct("id").alias("cluster_ids"))
+    return members.join(sizes, "cluster_id").select(*LINE_KEY, "cluster_id", "cluster_lines", "cluster_ids")
