@@ -38,11 +38,12 @@ def _status(w: Column, value: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Key, value, the parsed wrapper ``_w`` and the line ``status``."""
-    parsed = lines.select(*LINE_KEY, "value", F.explode(F.array(wrapped_parse(F.col("value")))).alias("_w"))
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key, the columns ``keep``, value, the parsed wrapper ``_w`` and the line ``status``."""
+    parsed = lines.select(*LINE_KEY, *keep, "value", F.explode(F.array(wrapped_parse(F.col("value")))).alias("_w"))
     return parsed.select(
         *LINE_KEY,
+        *keep,
         "value",
         "_w",
         F.explode(F.array(_status(F.col("_w"), F.col("value")))).alias("status"),
@@ -103,8 +104,8 @@ def typed_records(parsed: DataFrame, record_type: str = RECORD_TYPE) -> DataFram
     return typed.select(*LINE_KEY, *cols)
 
 
-def staged_lines(parsed: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    """Key, status, the raw value of rejected lines and the typed record ``_rec`` of usable ones.
+def staged_lines(parsed: DataFrame, record_type: str = RECORD_TYPE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key, the columns ``keep``, status, the raw value of rejected lines and the typed record ``_rec`` of usable ones.
 
     This is everything the extraction writes, so it is the form worth keeping
     on disk between the article and the quarantine writes.
@@ -112,7 +113,7 @@ def staged_lines(parsed: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame
     ok = F.col("status") == "ok"
     return computed_once(
         parsed,
-        [*LINE_KEY, "status"],
+        [*LINE_KEY, *keep, "status"],
         value=F.when(~ok, F.col("value")),
         _rec=F.when(ok, F.try_variant_get(F.col("_w"), ROOT, record_type)),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from biblio_spark.functions.fence import computed_once
 from biblio_spark.functions.json_kinds import exactly_one_json_value, wrapped_parse
 from biblio_spark.functions.text import strip_ws
 
@@ -163,7 +164,7 @@ def record_decisions(decisions: DataFrame, answers: DataFrame) -> DataFrame:
         "answered_at",
         "seq",
     )
-    decisive = checked.where(F.col("result").isNotNull())
+    decisive = checked.where(F.col("label").isNotNull() & F.col("result").isNotNull())
     first = decisive.groupBy("label", "qid").agg(
         F.min_by(F.struct("result", "answered_at", "seq"), F.col("seq")).alias("a")
     )
@@ -176,16 +177,40 @@ def record_decisions(decisions: DataFrame, answers: DataFrame) -> DataFrame:
 SEARCH_HIT = "struct<id: string, label: string, description: string, aliases: array<string>>"
 
 
-def search_hits(stored_lookups: DataFrame) -> DataFrame:
-    """Ranked hits of stored search responses; a failed or invalid response is one rejected row."""
-    rows = stored_lookups.where(F.col("kind") == "search").select("key", "fetched_on", "response").distinct()
-    w = wrapped_parse(F.col("response"))
+def _search_succeeded(w: Column, response: Column) -> Column:
+    """True for a response that is one JSON value with ``success`` equal to 1 (``true`` counts as 1, text does not)."""
     success = F.try_variant_get(w, "$[0]['success']", "variant")
-    ok = (
-        exactly_one_json_value(w, F.col("response"))
+    return (
+        exactly_one_json_value(w, response)
         & (F.schema_of_variant(success) != F.lit("STRING"))
         & F.coalesce(F.try_variant_get(w, "$[0]['success']", "double") == 1, F.lit(False))
     )
+
+
+def first_hits(stored_lookups: DataFrame) -> DataFrame:
+    """(label, best_qid, entity_label, description): the first hit of the latest good search response for each label.
+
+    A good response succeeded and has a list of hits. Of several responses of one
+    day the smallest text counts. An empty list has no hit, and neither older
+    responses nor later hits stand in for it.
+    """
+    rows = stored_lookups.where(F.col("kind") == "search")
+    parsed = computed_once(rows, ["key", "fetched_on", "response"], w=wrapped_parse(F.col("response")))
+    hits = F.try_variant_get("w", "$[0]['search']", "array<variant>")
+    good = parsed.where(_search_succeeded(F.col("w"), F.col("response")) & hits.isNotNull())
+    hit = {name: F.try_variant_get("w", f"$[0]['search'][0]['{name}']", "string") for name in ("id", "label", "description")}
+    order = F.struct((-F.unix_date("fetched_on")).alias("age"), "response")
+    latest = good.groupBy("key").agg(F.min_by(F.struct(*[c.alias(name) for name, c in hit.items()]), order).alias("hit"))
+    return latest.select(
+        F.col("key").alias("label"), F.col("hit.id").alias("best_qid"), F.col("hit.label").alias("entity_label"), F.col("hit.description").alias("description")
+    )
+
+
+def search_hits(stored_lookups: DataFrame) -> DataFrame:
+    """Ranked hits of stored search responses; a failed or invalid response is one rejected row."""
+    rows = stored_lookups.where(F.col("kind") == "search").select("key", "fetched_on", "response").distinct()
+    w = wrapped_parse(F.col("response"))
+    ok = _search_succeeded(w, F.col("response"))
     staged = rows.select("key", "fetched_on", F.explode(F.array(F.struct(ok.alias("ok"), w.alias("w")))).alias("p"))
     hits = F.try_variant_get(F.col("p.w"), "$[0]['search']", f"array<{SEARCH_HIT}>")
     rejected = F.array(F.lit(None).cast(SEARCH_HIT))

@@ -318,7 +318,7 @@ def resume_extract_range(
     dim = inputs.language_dim(spark, base_dir)
     staged = f"{out}/lines_by_range"
     done = _done_ranges(spark, f"{out}/ranges_done")
-    earlier = _stored(spark, f"{out}/lines_staged")
+    earlier = stored_table(spark, f"{out}/lines_staged")
     if earlier is not None:
         stored_size = earlier.first()["range_size"]
         if stored_size != size:
@@ -340,7 +340,7 @@ def resume_extract_range(
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if there is none yet. Any other failure is raised."""
     try:
         return spark.read.parquet(path)
@@ -351,7 +351,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _done_ranges(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    done = _stored(spark, path)
+    done = stored_table(spark, path)
     return set() if done is None else {(r.start, r.stop) for r in done.collect()}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblio_spark.operators.languages import language_dimension
-from biblio_spark.operators.records import usable_records
+from biblio_spark.operators.records import parse_lines, staged_lines, usable_records
 from biblio_spark.operators.subjects import subject_list, subjects_table
 from biblio_spark.schemas import RECORD_TYPE
 from biblio_spark.session import prepare, work_path
@@ -42,6 +42,14 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dump parsed once: status of every line, raw value of rejected ones, typed record of usable ones.
+
+    For jobs with several steps that each need a few columns of the records.
+    """
+    return stored(spark, staged_lines(parse_lines(lines(spark, base_dir))), "parsed-lines")
+
+
 SUBJECT_ROW_COLUMNS = ["label", "uka_code", "uka_code_level", "uka_label", "uka_scheme", "language_code"]
 
 

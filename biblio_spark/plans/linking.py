@@ -90,28 +90,44 @@ def review_queue(spark: SparkSession, base_dir: str, target: str | None = None)
     return spark.read.parquet(path)
 
 
-def link_subject_topics(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Link keyword subjects to their best item when a stored decision accepts it;
-    write the review queue and the linked subjects table."""
-    out = output_dir or work_path(spark, "linking")
-    keywords = inputs.stored(spark, inputs.keyword_rows(spark, base_dir), "keyword-subjects")
-    counts = keywords.groupBy("label").agg(F.count(F.lit(1)).alias("subjects"))
-    entities = read_table(spark, base_dir, "entities")
-    decisions = read_table(spark, base_dir, "decisions")
-    best = T.best_topic(counts.select("label"), entities)
+def _link(spark: SparkSession, keywords: DataFrame, best: DataFrame, decisions: DataFrame, counts: DataFrame, out: str) -> DataFrame:
+    """Write the best item of each label, the review queue of undecided pairs, and the keyword subjects with accepted items."""
     write_table(best, f"{out}/best_topic")
     best = spark.read.parquet(f"{out}/best_topic")
     write_table(T.review_queue(best, decisions, counts), f"{out}/review_queue")
-    applied = T.apply_decisions(best, T.decision_verdicts(decisions))
+    applied = T.apply_decisions(best, T.decision_verdicts(decisions)).join(best.select("label", "entity_label", "description"), "label")
     linked = keywords.join(applied, "label", "left")
     linked = linked.select(
-        "archive", "member", "line_no", "subject_pos", "label", "best_qid", "matched_wikidata_qid",
+        "archive", "member", "line_no", "subject_pos", "label", "best_qid", "entity_label", "description", "matched_wikidata_qid",
         F.coalesce("manually_matched", F.lit(False)).alias("manually_matched"),
     )
     write_table(linked, f"{out}/linked_subjects")
     return spark.read.parquet(f"{out}/linked_subjects")
 
 
+def link_subject_topics(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Link keyword subjects to their best item when a stored decision accepts it;
+    write the review queue and the linked subjects table."""
+    keywords = inputs.stored(spark, inputs.keyword_rows(spark, base_dir), "keyword-subjects")
+    counts = keywords.groupBy("label").agg(F.count(F.lit(1)).alias("subjects"))
+    best = T.best_topic(counts.select("label"), read_table(spark, base_dir, "entities"))
+    out = output_dir or work_path(spark, "linking")
+    return _link(spark, keywords, best, read_table(spark, base_dir, "decisions"), counts, out).drop("entity_label", "description")
+
+
+def link_topics_from_searches(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Link keyword subjects to the first hit of their stored search when a stored decision accepts it.
+
+    For dumps whose labels were searched in the knowledge base beforehand.
+    Writes the same tables as ``link_subject_topics``.
+    """
+    keywords = inputs.stored(spark, inputs.keyword_rows(spark, base_dir), "keyword-subjects")
+    counts = keywords.groupBy("label").agg(F.count(F.lit(1)).alias("subjects"))
+    best = counts.select("label").join(T.first_hits(read_table(spark, base_dir, "stored_lookups")), "label", "left")
+    out = output_dir or work_path(spark, "linking")
+    return _link(spark, keywords, best, read_table(spark, base_dir, "decisions"), counts, out)
+
+
 def record_decisions(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Insert reviewers' decisive answers for pairs not yet stored, appending them to the decision store.
 
