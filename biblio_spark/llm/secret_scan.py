@@ -71,9 +71,13 @@ _CODE[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
 
 
 def other_strings(text: str, rules: list[Span], pattern: re.Pattern = LONG) -> Iterator[re.Match]:
-    """Strings of ``pattern`` outside the fixed rules' matches."""
+    """Strings of ``pattern`` outside the fixed rules' matches, which come in order."""
+    passed, reached = 0, 0  # rule matches that begin before the string ends, and how far they reach
     for match in pattern.finditer(text):
-        if not any(start < match.end() and match.start() < end for start, end, _ in rules):
+        while passed < len(rules) and rules[passed][0] < match.end():
+            reached = max(reached, rules[passed][1])
+            passed += 1
+        if reached <= match.start():
             yield match
 
 

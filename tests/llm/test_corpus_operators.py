@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import string
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -23,7 +25,7 @@ from biblio_spark.llm.fingerprints import fingerprint, likeness
 from biblio_spark.llm.jaccard_join import _least_apart, _parities, near_duplicate_components
 from biblio_spark.llm.packing import choose_cuts, pack_documents
 from biblio_spark.llm.quality_rules import judge_quality
-from biblio_spark.llm.secret_scan import all_spans, find_secrets, redact_secrets, train_models
+from biblio_spark.llm.secret_scan import all_spans, find_secrets, other_strings, redact_secrets, train_models
 from biblio_spark.llm.substring_dedup import remove_repeated_passages
 from biblio_spark.llm.token_counts import count_section_tokens
 from biblio_spark.llm.toxicity import count_words, score_toxicity, train_index
@@ -222,6 +224,32 @@ def test_secrets(spark):
     assert all_spans("", train_models(docs)) == ([], [])
 
 
+def test_rule_matches_equal_a_plain_search():
+    """The credentials are random strings made up here, strung together with whatever may come between them."""
+    rng = random.Random(37)
+    pieces = ["password", "API_key", "token", "='", ": ", "=", " ", "\n", "\x1c", "é", ".", "AKIA", "x/", *["".join(rng.choice(a) for _ in range(rng.randrange(8, 24))) for a in ("0123456789abcdef", "ABCXYZ0189", "abcXYZ019+/=-_") for _ in range(6)]]
+    flat = np.zeros((67, 67))
+    for _ in range(600):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randrange(30)))
+        rules, spans = all_spans(text, flat)
+        expected = [(m.start(), m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        expected += [(m.start(), m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assign = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+        expected += [(m.start(), m.end(), "assign") for m in re.finditer(assign, text, re.ASCII) if len(m[1]) >= 12]
+        assert rules == spans == sorted(expected, key=lambda s: (s[0], ["assign", "access", "hex"].index(s[2])))
+        free = [m.span() for m in re.finditer("[A-Za-z0-9+/_=-]{12,}", text) if all(end <= m.start() or m.end() <= start for start, end, _ in rules)]
+        assert [m.span() for m in other_strings(text, rules)] == free
+
+
+def test_long_logs_take_linear_time():
+    """A made-up log with one hash in each line."""
+    rng = random.Random(41)
+    lines = [f"2024-01-01 built artefact-number-{i} as {rng.getrandbits(160):040x}" for i in range(40_000)]
+    began = time.process_time()
+    rules, _ = all_spans("\n".join(lines), np.zeros((67, 67)))
+    assert len(rules) == 40_000 and time.process_time() - began < 10
+
+
 def test_short_secrets_and_secrets_in_paths(spark):
     """The credentials are random strings made up here."""
     rng = random.Random(29)
