@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +15,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def in_slices(texts: pa.Array, rows: int = 256) -> Iterator[list[str | None]]:
+    """The texts as strings, a few rows at a time: strings take up to four bytes a character, so a whole batch of them is large."""
+    for at in range(0, len(texts), rows):
+        yield texts.slice(at, rows).to_pylist()
+
+
 def with_results(
     frame: DataFrame,
     inputs: Sequence[str],

@@ -19,6 +19,7 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from biblio_spark.llm.row_results import quoted, with_results
+from biblio_spark.llm.row_results import in_slices, quoted, with_results
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -103,7 +104,7 @@ def train_models(documents: DataFrame, id_column: str = "doc_id", text_column: s
     def run(batches):
         for batch in batches:
             strings: dict[bool, list[str]] = {True: [], False: []}
-            for text in batch.column(0).to_pylist():
+            for text in chain.from_iterable(in_slices(batch.column(0))):
                 rules = rule_spans(text or "")
                 strings[True] += [s for start, end, _ in rules for s in re.findall(r"[A-Za-z0-9+/_=-]{12,}", text[start:end])]
                 strings[False] += [match[0] for match in other_strings(text or "", rules, WORD) if not MIXED.search(match[0])]
@@ -192,7 +193,7 @@ def find_secrets(
 
     def compute(columns):
         rows = []
-        for text in columns[0].to_pylist():
+        for text in chain.from_iterable(in_slices(columns[0])):
             rules, spans = all_spans(text or "", ratios)
             kinds = [kind for _, _, kind in rules]
             rows.append((*[kinds.count(k) for k in KINDS[:3]], hashlib.sha256(written(rules).encode()).hexdigest(), written(spans)))
@@ -207,8 +208,8 @@ def redact_secrets(documents: DataFrame, id_column: str = "doc_id", text_column:
     ratios = train_models(documents, id_column, text_column, sample)
 
     def compute(columns):
-        texts = columns[0].to_pylist()
-        return [pa.array([t if t is None else redact(t, all_spans(t, ratios)[1]) for t in texts], pa.string())]
+        texts = chain.from_iterable(in_slices(columns[0]))
+        return [pa.array((t if t is None else redact(t, all_spans(t, ratios)[1]) for t in texts), pa.string())]
 
     done = with_results(documents, [text_column], T.StructType([T.StructField(text_column, T.StringType())]), compute)
     return done.select(*[F.col(quoted(c)) for c in documents.columns])

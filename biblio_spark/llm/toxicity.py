@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from biblio_spark.llm.row_results import quoted, with_results
+from biblio_spark.llm.row_results import in_slices, quoted, with_results
 
 MAX_EXAMPLES = 8_000
 BEGINNING = 4  # letters
@@ -217,7 +217,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, text_column: str =
     shared = documents.sparkSession.sparkContext.broadcast(index)  # the words of at most MAX_EXAMPLES documents
 
     def compute(columns):
-        scored = list(shared.value.scores(columns[0].to_pylist()))
+        scored = [result for texts in in_slices(columns[0]) for result in shared.value.scores(texts)]
         scores = [score for score, _ in scored]
         predicted = [int(score >= THRESHOLD) for score in scores]
         return [pa.array(scores, pa.float64()), pa.array(predicted, pa.int32()), pa.array([ids for _, ids in scored], pa.list_(pa.int64()))]
