@@ -151,12 +151,14 @@ def pack_documents(
     return documents.select(F.col(quoted(id_column)).cast("long"), F.col(quoted(text_column))).mapInArrow(run, schema)
 
 
+# Workers keep these words between tasks, next to what other jobs load into them.
+REMEMBERED_WORDS = 100_000
 _WORDS: dict[str, tuple[WordMemory, np.ndarray]] = {}
 
 
 def _word_ids(path: str) -> tuple[WordMemory, np.ndarray]:
     if path not in _WORDS:
         vocabulary = load_vocabulary(path)
-        memory = WordMemory(lambda part: np.array(vocabulary.ids(part), np.uint32).tobytes())
+        memory = WordMemory(lambda part: np.array(vocabulary.ids(part), np.uint32).tobytes(), REMEMBERED_WORDS)
         _WORDS[path] = memory, vocabulary.ending_with(b".!?\n")
     return _WORDS[path]

@@ -49,8 +49,8 @@ class WordMemory:
     different words a corpus has.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        self.compute = compute
+    def __init__(self, compute: Callable[[str], bytes], max_words: int = MAX_WORDS):
+        self.compute, self.max_words = compute, max_words
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -78,7 +78,7 @@ class WordMemory:
             yield self.compute(first) + data[start:stop]
 
     def _lookup(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_WORDS:
+        if len(self.known) > self.max_words:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         found = list(map(known.get, words))
