@@ -82,8 +82,15 @@ def _parts(size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     return ends, mix(np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40) + np.uint64(1)), spare
 
 
+def _classes(shingles: np.ndarray, percent: int) -> list[int]:
+    """The size class of a set, and the one below if partners can be there."""
+    own = int(np.searchsorted(LARGEST_OF_CLASS, len(shingles)))
+    below = own > 0 and percent * len(shingles) <= 100 * int(LARGEST_OF_CLASS[own - 1])
+    return [own, own - 1] if below else [own]
+
+
 def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per part of the set, for its size class and for the one below if partners can be there.
+    """One hash per part of the set, for each of its size classes.
 
     One part more than the spare ones is equal in two linked sets. Unrelated sets
     can meet in an empty part, so these only count for sets that have more empty
@@ -91,12 +98,10 @@ def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """
     if not len(shingles):
         return shingles
-    own = int(np.searchsorted(LARGEST_OF_CLASS, len(shingles)))
-    below = own > 0 and percent * len(shingles) <= 100 * int(LARGEST_OF_CLASS[own - 1])
     sums = np.zeros(len(shingles) + 1, np.uint64)
     np.cumsum(mix(shingles), out=sums[1:])
     found = []
-    for size_class in (own, own - 1)[: 1 + below]:
+    for size_class in _classes(shingles, percent):
         ends, salts, spare = _parts(size_class, percent)
         cuts = np.append(np.searchsorted(shingles, ends), len(shingles))
         parts, empty = mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) ^ salts), cuts[1:] == cuts[:-1]
@@ -104,6 +109,16 @@ def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _least_shared(shingles: np.ndarray, percent: int) -> int:
+    """How many signatures at least the set has in common with each set that it is linked with."""
+    least = len(shingles) + 1
+    for size_class in _classes(shingles, percent) if len(shingles) else ():
+        ends, _, spare = _parts(size_class, percent)
+        cuts = np.append(np.searchsorted(shingles, ends), len(shingles))
+        least = min(least, spare + 1 - int((cuts[1:] == cuts[:-1]).sum()))
+    return max(least, 1)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*values, np.empty(0, np.uint64)]).view(np.int64)))
@@ -136,15 +151,17 @@ def _least_apart(parities: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series(found, dtype="int64")
 
 
-def shingle_profiles(documents: DataFrame, length: int) -> DataFrame:
-    """(id, n_shingles, set, parities): the size of every text's shingle set, a hash of the whole set, and a sketch of it."""
-    schema = T.StructType([*[T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set")], T.StructField("parities", T.BinaryType())])
+def shingle_profiles(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """(id, n_shingles, set, least_shared, parities): the size of every text's shingle set, a hash of the whole set,
+    how many signatures a linked set shares, and a sketch."""
+    schema = T.StructType([*[T.StructField(c, T.LongType()) for c in ("id", "n_shingles", "set", "least_shared")], T.StructField("parities", T.BinaryType())])
 
     def run(batches):
         for batch in batches:
             for words in hashed_words(batch.column(1), lower=True):
                 sets = _shingle_sets(words, length)
                 columns = [batch.column(0).slice(words.first_text, len(words)), pa.array([len(s) for s in sets], pa.int64()), _set_hashes(sets)]
+                columns.append(pa.array([_least_shared(s, percent) for s in sets], pa.int64()))
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(map(_parities, sets), pa.binary())], names=schema.names)
 
     return documents.mapInArrow(run, schema)
@@ -246,12 +263,19 @@ def shingle_sets(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``around`` a pivot, and those of the others that may be linked by their sizes and parities."""
-    sketches = sets.select(F.col("set").alias("id"), F.col("n_shingles").alias("size"), "parities")
-    both = pairs.join(sketches, "id").join(sketches.toDF("pivot", "pivot_size", "pivot_parities"), "pivot")
-    sizes, smaller, larger = F.col("size") + F.col("pivot_size"), F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
-    near = both.where(F.col("around") | (smaller * 100 >= larger * percent))
-    return near.where(F.col("around") | _linked(sizes, _least_apart("parities", "pivot_parities"), percent)).select("id", "pivot", "around")
+    """The pairs ``around`` a pivot, and those of the others that may be linked by common regions, sizes and parities.
+
+    A pair that never meets in a large region shares as many small ones as linked
+    sets have signatures in common (or one less, if two of these look alike); one that does is settled around that region's pivot.
+    """
+    around, others = pairs.where("around"), pairs.where("not around")
+    numbers = sets.select(F.col("set").alias("id"), F.col("n_shingles").alias("size"), F.col("least_shared").alias("least"))
+    both = others.join(numbers, "id").join(numbers.toDF("pivot", "pivot_size", "pivot_least"), "pivot")
+    near = both.where((F.col("shared") + 1 >= F.greatest("least", "pivot_least")) & (F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent))
+    sketches = sets.select(F.col("set").alias("id"), "parities")
+    near = near.join(sketches, "id").join(sketches.toDF("pivot", "pivot_parities"), "pivot")
+    near = near.where(_linked(F.col("size") + F.col("pivot_size"), _least_apart("parities", "pivot_parities"), percent))
+    return near.select("id", "pivot", "around").union(around.select("id", "pivot", "around"))
 
 
 def _meet_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -297,10 +321,15 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
     shared_if_larger = F.greatest(F.lit(1), length - most)
     roles = met.select("*", (length - shared_if_smaller + 1).alias("few"), (length - shared_if_larger + 1).alias("many"))
     first = F.slice("apart", F.lit(1), F.greatest(F.lit(0), F.greatest("few", "many")).cast("int"))
-    members = roles.select("pivot", "id", "component", length.alias("n_apart"), "few", "many", F.posexplode(first).alias("place", "element"))
-    smaller = members.where("place < few").select("pivot", "element", "id", "component", "n_apart")
-    larger = members.where("place < many").select("pivot", "element", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n_apart")])
-    pairs = smaller.join(larger, ["pivot", "element"]).where("component != other_component and n_apart <= other_n_apart")
+    members = roles.select("pivot", "id", "component", "size", length.alias("n_apart"), "few", "many", F.posexplode(first).alias("place", "element"))
+    members = members.withColumn("from_here", F.col("n_apart") - F.col("place"))
+    told = ("id", "component", "size", "n_apart", "from_here")
+    smaller = members.where("place < few").select("pivot", "element", *told)
+    larger = members.where("place < many").select("pivot", "element", *[F.col(c).alias(f"other_{c}") for c in told])
+    # If this is the first element that a pair has in common, at most what follows in both is common too.
+    least_apart = F.col("n_apart") + F.col("other_n_apart") - 2 * F.least("from_here", "other_from_here")
+    possible = _linked(F.col("size") + F.col("other_size"), least_apart, percent)
+    pairs = smaller.join(larger, ["pivot", "element"]).where("component != other_component and n_apart <= other_n_apart").where(possible)
     # The differences themselves are long, so they only join the pairs found.
     differences = met.select("pivot", "id", "size", "apart")
     both = pairs.select("pivot", "id", "other_id").distinct().join(differences, ["pivot", "id"])
@@ -310,7 +339,8 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """(id, pivot, around): the pairs to compare in all regions; ``around`` where the region is split around its pivot."""
+    """(id, pivot, around, shared): the pairs to compare in all regions, and how many regions they share;
+    ``around`` where a region is split around its pivot."""
     # A document close to many others shares more regions with them and makes the better pivot.
     shared = members.groupBy("id").agg(F.count(F.lit(1)).alias("regions"))
     central = F.max_by("id", F.struct("regions", -F.col("id")))
@@ -319,7 +349,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     to_pivot = members.where(F.col("documents") > PAIRED_DOCUMENTS).where("id != pivot").select("id", "pivot", F.lit(True).alias("around"))
     small = members.where(F.col("documents") <= PAIRED_DOCUMENTS).select("region", "id")
     inside = small.join(small.select("region", F.col("id").alias("pivot")), "region").where("id > pivot").select("id", "pivot", F.lit(False).alias("around"))
-    return to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around"))
+    return to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around"), F.count(F.lit(1)).alias("shared"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -347,13 +377,13 @@ def near_duplicate_components(
     results.
     """
     texts = documents.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).alias("text"))
-    profiles = shingle_profiles(texts, shingle_words).checkpoint()
+    profiles = shingle_profiles(texts, shingle_words, percent).checkpoint()
     # From here on a set goes by its hash, so documents with equal sets are one.
     shingles_in_all = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     partitions = max(documents.sparkSession.sparkContext.defaultParallelism, shingles_in_all // (2 * SIGNATURES_AT_ONCE) + 1)
     members = shared_regions(texts, shingle_words, percent, partitions).checkpoint()
     different = profiles.where("n_shingles > 0").groupBy("set")
-    sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"))], F.first("parities").alias("parities"))
+    sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"), ("least_shared", "least_shared"))], F.first("parities").alias("parities"))
     pairs = _worth_comparing(_candidates(members), sets, percent).checkpoint()
     compared = pairs.select(F.explode(F.array("id", "pivot")).alias("set")).distinct()
     needed = sets.join(compared, "set").select(F.col("first").alias("id")).distinct()
