@@ -3,40 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biblio_spark.operators import clusters as K
 from biblio_spark.operators import langid as G
 from biblio_spark.plans import inputs
-from biblio_spark.session import checkpoint_root, work_path
-from biblio_spark.sources.articles_store import write_table
+from biblio_spark.session import checkpoint_root
+from biblio_spark.sources.tables import LINE_KEY
 
 
 def train_language_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.train_language_profiles(inputs.records(spark, base_dir))
 
 
-def _stored_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{work_path(spark, 'langid')}/profiles"
-    write_table(G.train_language_profiles(inputs.records(spark, base_dir)), path)
-    return spark.read.parquet(path)
+def _abstracts_and_profile(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What detection reads of the records (first abstracts and declared languages), parsed once, and the profiles learned from it."""
+    records, inst = inputs.records(spark, base_dir), F.col("instanceOf")
+    needed = F.struct(F.slice(inst["summary"], 1, 1).alias("summary"), inst["language"].alias("language"))
+    abstracts = inputs.stored(spark, records.select(*LINE_KEY, "id", needed.alias("instanceOf")), "abstracts")
+    return abstracts, inputs.stored(spark, G.train_language_profiles(abstracts), "profiles")
 
 
 def detect_abstract_language(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train profiles on the dump (stored as a table), then detect the language of every usable line."""
-    profile = _stored_profile(spark, base_dir)
-    return G.detect_languages(inputs.records(spark, base_dir), profile)
+    return G.detect_languages(*_abstracts_and_profile(spark, base_dir))
 
 
 def language_detection_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    profile = _stored_profile(spark, base_dir)
-    records = inputs.records(spark, base_dir)
+    records, profile = _abstracts_and_profile(spark, base_dir)
     return G.detection_accuracy(records, G.detect_languages(records, profile))
 
 
 def language_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose abstract reads as another language than the one they declare."""
-    profile = _stored_profile(spark, base_dir)
-    records = inputs.records(spark, base_dir)
+    records, profile = _abstracts_and_profile(spark, base_dir)
     return G.language_mismatches(records, G.detect_languages(records, profile))
 
 

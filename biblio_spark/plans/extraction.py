@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblio_spark.operators.articles import (
@@ -31,7 +31,6 @@ from biblio_spark.operators.contributors import (
 from biblio_spark.operators.languages import language_dimension, resolve_code_arrays
 from biblio_spark.operators.records import (
     fail_on_reject,
-    line_range,
     parse_lines,
     records_of_staged,
     rejected_lines,
@@ -53,6 +52,7 @@ from biblio_spark.sources.tables import LINE_KEY, spread_members
 from biblio_spark.sources.zip_lines import scan_zip_lines
 
 RANGE_SIZE = 1000
+RANGES_PER_JOB = 64
 
 
 @dataclass(frozen=True)
@@ -303,15 +303,16 @@ def line_ranges(lines: DataFrame, size: int = RANGE_SIZE) -> list[tuple[int, int
 
 
 def resume_extract_range(
-    spark: SparkSession, base_dir: str, output_dir: str | None = None, size: int = RANGE_SIZE
+    spark: SparkSession, base_dir: str, output_dir: str | None = None, size: int = RANGE_SIZE, ranges_per_job: int = RANGES_PER_JOB
 ) -> DataFrame:
     """Extract the dump range by range into one output, resuming after the last completed range.
 
-    The lines are first copied once into a table partitioned by range, so each
-    range run reads only its own partition instead of scanning the whole dump.
-    Each range is written to its own ``range_start`` partition of the output
-    (a rerun replaces that partition, so rows are never added twice) and then
-    recorded in a ``ranges_done`` table; a restart skips recorded ranges.
+    The lines are first copied once into a table partitioned by range, so a job
+    reads only its own ranges instead of scanning the whole dump. One job extracts
+    up to ``ranges_per_job`` consecutive ranges. Each is written to its own
+    ``range_start`` partition of the output (a rerun replaces that partition, so
+    rows are never added twice), and then all are recorded in one commit to the
+    ``ranges_done`` table; a restart skips recorded ranges.
     """
     out = output_dir or work_path(spark, "ranges")
     lines = inputs.lines(spark, base_dir)
@@ -327,13 +328,11 @@ def resume_extract_range(
         stage_by_range(lines, size, staged)
         write_table(spark.createDataFrame([(size,)], "range_size bigint"), f"{out}/lines_staged")
     ranged = spark.read.parquet(staged)
-    for start, stop in line_ranges(ranged, size):
-        if (start, stop) in done:
-            continue
-        part = line_range(ranged.where(F.col("range_start") == start).drop("range_start"), start, stop)
-        _extract_range(spark, part, dim, out, start)
-        marker = spark.createDataFrame([(start, stop)], "start bigint, stop bigint")
-        write_table(marker, f"{out}/ranges_done", "append")
+    missing = [r for r in line_ranges(ranged, size) if r not in done]
+    for at in range(0, len(missing), ranges_per_job):
+        job = missing[at : at + ranges_per_job]
+        _extract_ranges(spark, ranged.where(F.col("range_start").isin([start for start, _ in job])), dim, out, size)
+        write_table(spark.createDataFrame(job, "start bigint, stop bigint").coalesce(1), f"{out}/ranges_done", "append")
     arts = read_checked(spark, f"{out}/articles")
     return arts.select(
         "archive", "member", "line_no", "id", "doi", "first_title", "n_titles", "n_abstracts", "n_language_codes", "n_contributors"
@@ -355,13 +354,17 @@ def _done_ranges(spark: SparkSession, path: str) -> set[tuple[int, int]]:
     return set() if done is None else {(r.start, r.stop) for r in done.collect()}
 
 
-def _extract_range(spark: SparkSession, part: DataFrame, dim: DataFrame, out: str, start: int) -> None:
-    parsed = parse_lines(part)
-    staged = staged_lines(parsed).persist(StorageLevel.DISK_ONLY)
+def _range_start(size: int) -> Column:
+    """The first line of the ``size``-line range that a line is in."""
+    return (F.floor((F.col("line_no") - 1) / size) * size + 1).cast("bigint")
+
+
+def _extract_ranges(spark: SparkSession, part: DataFrame, dim: DataFrame, out: str, size: int) -> None:
+    staged = staged_lines(parse_lines(part)).persist(StorageLevel.DISK_ONLY)
     try:
-        arts = build_articles(records_of_staged(staged), dim).withColumn("range_start", F.lit(start))
+        arts = build_articles(records_of_staged(staged), dim).withColumn("range_start", _range_start(size))
         write_table(arts, f"{out}/articles", "overwrite", ["range_start"], replace="partitions")
-        rej = rejected_lines(staged).withColumn("range_start", F.lit(start))
+        rej = rejected_lines(staged).withColumn("range_start", _range_start(size))
         write_table(rej, f"{out}/quarantine", "overwrite", ["range_start"], replace="partitions")
     finally:
         staged.unpersist()
@@ -373,10 +376,9 @@ MAX_BATCHES = 64
 
 
 def stage_by_range(lines: DataFrame, size: int, path: str) -> DataFrame:
-    """Copy lines once into a table partitioned by ``range_start`` (the first line of
+    """Copy rows once into a table partitioned by ``range_start`` (the first line of
     their ``size``-line range), so a range is later read through partition pruning."""
-    by_range = lines.withColumn("range_start", (F.floor((F.col("line_no") - 1) / size) * size + 1).cast("bigint"))
-    write_table(by_range, path, "overwrite", ["range_start"])
+    write_table(lines.withColumn("range_start", _range_start(size)), path, "overwrite", ["range_start"])
     return lines.sparkSession.read.parquet(path)
 
 
@@ -391,19 +393,19 @@ def union_by_name(batches: list[DataFrame]) -> DataFrame:
 def union_batches(spark: SparkSession, base_dir: str, size: int = RANGE_SIZE) -> DataFrame:
     """UNION ALL by column name of full article batches made from consecutive line ranges.
 
-    The lines are staged once by range, so each batch reads only its own
-    partitions and the dump is scanned once however many batches there are.
+    The articles are extracted once and stored by range, so each batch reads only
+    its own partitions and no line is parsed twice however many batches there are.
     """
-    staged = stage_by_range(inputs.lines(spark, base_dir), size, f"{work_path(spark, 'batches')}/lines_by_range")
+    articles = articles_full(usable_records(inputs.lines(spark, base_dir)))
+    staged = stage_by_range(articles, size, f"{work_path(spark, 'batches')}/articles_by_range")
     ranges = line_ranges(staged, size)
     cols = ["archive", "member", "line_no", "id", "doi", "first_title", "n_titles", "n_contributors"]
     if not ranges:
-        return articles_full(usable_records(staged.drop("range_start"))).select(*cols)
+        return staged.select(*cols)
     per_batch = max(1, -(-len(ranges) // MAX_BATCHES))
     grouped = [(ranges[i][0], ranges[min(i + per_batch, len(ranges)) - 1][1]) for i in range(0, len(ranges), per_batch)]
     batches = []
     for i, (start, stop) in enumerate(grouped):
-        part = staged.where(F.col("range_start").between(start, stop)).drop("range_start")
-        b = articles_full(usable_records(line_range(part, start, stop)))
+        b = staged.where(F.col("range_start").between(start, stop)).drop("range_start")
         batches.append(b.select(*(b.columns if i % 2 == 0 else list(reversed(b.columns)))))
     return union_by_name(batches).select(*cols)

@@ -44,7 +44,8 @@ def build_language_dimension(spark: SparkSession, base_dir: str, target: str | N
 
 
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inputs.keyword_rows(spark, base_dir).select("label").distinct()
+    """The different keyword labels, stored: few beside the dump, and read by several joins."""
+    return inputs.stored(spark, inputs.keyword_rows(spark, base_dir).select("label").distinct(), "labels")
 
 
 def stale_lookup_keys(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01", max_age_days: int = 50) -> DataFrame:
@@ -55,8 +56,8 @@ def stale_lookup_keys(spark: SparkSession, base_dir: str, as_of: str = "2026-07-
         F.filter(F.coalesce(subject_list(F.col("instanceOf.subject")), F.array()), lambda s: ~s["uka_scheme"] & s["label"].isNotNull()),
         lambda s: F.struct(F.lit("search").alias("kind"), s["label"].alias("key")),
     )
-    codes = U.language_uses(recs).select(F.struct(F.lit("language_item").alias("kind"), F.col("code").alias("key")).alias("k"))
-    keyed = recs.select(F.explode(labels).alias("k")).unionByName(codes).select("k.kind", "k.key").distinct()
+    codes = F.transform(U.language_use_codes(F.col("instanceOf")), lambda c: F.struct(F.lit("language_item").alias("kind"), c.alias("key")))
+    keyed = recs.select(F.explode(F.concat(labels, codes)).alias("k")).select("k.kind", "k.key").distinct()
     keys = inputs.stored(spark, keyed, "lookup-keys")
     codes_needed = keys.where(F.col("kind") == "language_item")
     qids = codes_needed.select(F.col("key").alias("code")).join(L.language_ids(read_table(spark, base_dir, "language_items")), "code")

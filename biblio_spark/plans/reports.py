@@ -70,7 +70,8 @@ def articles_per_language(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identifier_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.identifier_coverage(A.pivot_identifiers(inputs.records(spark, base_dir)))
+    pivoted = A.pivot_identifiers(inputs.records(spark, base_dir))
+    return P.identifier_coverage(inputs.stored(spark, pivoted.drop(*LINE_KEY), "identifiers"))
 
 
 def duplicate_record_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,11 +93,13 @@ def articles_per_organisation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def articles_per_orcid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.articles_per_orcid(C.contributors_table(inputs.records(spark, base_dir)))
+    contributors = C.contributors_table(inputs.records(spark, base_dir)).select("id", "orcid", "full_name")
+    return P.articles_per_orcid(inputs.stored(spark, contributors.where("orcid is not null"), "orcids"))
 
 
 def approx_distinct_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.approx_distinct_keywords(inputs.subject_rows(spark, base_dir))
+    keywords = P.keyword_rows(inputs.subject_rows(spark, base_dir)).select("language_code", "label", "uka_scheme")
+    return P.approx_distinct_keywords(inputs.stored(spark, keywords, "keywords"))
 
 
 def approx_contributor_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,11 +107,13 @@ def approx_contributor_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.keyword_cooccurrence(inputs.subject_rows(spark, base_dir))
+    keywords = P.keyword_rows(inputs.subject_rows(spark, base_dir), True).select("id", "label", "uka_scheme").distinct()
+    return P.keyword_cooccurrence(inputs.stored(spark, keywords, "keywords"))
 
 
 def organisation_collaborations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.organisation_collaborations(C.affiliations_table(inputs.records(spark, base_dir)))
+    organisations = C.affiliations_table(inputs.records(spark, base_dir)).select("id", "local_identifier").where("local_identifier is not null")
+    return P.organisation_collaborations(inputs.stored(spark, organisations.distinct(), "organisations"))
 
 
 def uka_field_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,4 +130,4 @@ def keyword_label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     records = inputs.records(spark, base_dir)
     titles = records.select("id", F.get(A.titles_expr(F.col("instanceOf.hasTitle")), 0).alias("first_title"))
-    return P.shared_titles(titles)
+    return P.shared_titles(inputs.stored(spark, titles.where("first_title is not null"), "titles"))

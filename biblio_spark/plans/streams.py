@@ -43,7 +43,7 @@ def stream_count_lines(spark: SparkSession, base_dir: str, output_dir: str | Non
     out = output_dir or work_path(spark, "stream-count")
     lines = _stream(spark, base_dir, "dump_lines", jobs.LINES_SCHEMA)
     jobs.run_to_end(jobs.line_count_stream(lines, f"{out}/line_counts", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/line_counts")
+    return jobs.latest_rows(spark, f"{out}/line_counts", ["archive", "member"])
 
 
 def stream_review_decisions(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,4 +51,4 @@ def stream_review_decisions(spark: SparkSession, base_dir: str, output_dir: str
     answers = _stream(spark, base_dir, "review_answers", jobs.ANSWERS_SCHEMA)
     decisions = read_table(spark, base_dir, "decisions")
     jobs.run_to_end(jobs.decision_stream(answers, decisions, f"{out}/decisions", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/decisions")
+    return jobs.latest_rows(spark, f"{out}/decisions", ["label", "qid"])

@@ -122,13 +122,9 @@ def coded_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.coded_subjects(inputs.subject_rows(spark, base_dir)).select(*cols)
 
 
-def _each_level(subjects: DataFrame, pick, cols: list[str]) -> DataFrame:
-    """Run a level filter for levels 1, 3 and 5 over one subjects table and stack the runs."""
-    runs = [pick(subjects, lv).select("level", *cols) for lv in S.LEVELS]
-    out = runs[0]
-    for r in runs[1:]:
-        out = out.unionByName(r)
-    return out
+def _at_any_level(coded: DataFrame, cols: list[str]) -> DataFrame:
+    """The coded subjects of all levels, in one pass."""
+    return coded.where(F.col("uka_code_level").isNotNull()).select(F.col("uka_code_level").alias("level"), *cols)
 
 
 def coded_non_swedish_at_level(
@@ -138,7 +134,7 @@ def coded_non_swedish_at_level(
     subjects = _subjects(spark, base_dir, compat)
     if level is not None:
         return S.coded_non_swedish_at_level(subjects, level, compat).select("level", *cols)
-    return _each_level(subjects, lambda df, lv: S.coded_non_swedish_at_level(df, lv, compat), cols)
+    return _at_any_level(S.coded_non_swedish(subjects, compat), cols)
 
 
 def coded_subjects_at_level(spark: SparkSession, base_dir: str, level: int | None = None) -> DataFrame:
@@ -146,7 +142,7 @@ def coded_subjects_at_level(spark: SparkSession, base_dir: str, level: int | Non
     subjects = inputs.subject_rows(spark, base_dir)
     if level is not None:
         return S.coded_subjects_at_level(subjects, level).select("level", *cols)
-    return _each_level(subjects, S.coded_subjects_at_level, cols)
+    return _at_any_level(S.coded_subjects(subjects), cols)
 
 
 def extract_contributors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@ no shuffle where none is needed, pruned scans, a broadcast profile."""
 
 from __future__ import annotations
 
+import pytest
+
 from biblio_spark.operators import records as R
-from biblio_spark.plans import analysis, tables
+from biblio_spark.plans import analysis, inputs, linking, registers, reports, tables
 
 
 def plan(df) -> str:
@@ -66,3 +68,21 @@ def test_explode_filters_do_not_rebuild_lists(spark, sf01):
     for fn in [tables.contributors_table, tables.affiliations_table, tables.subjects_table]:
         filters = [line for line in main_plan(fn(spark, sf01)).splitlines() if "Filter" in line]
         assert not any("transform(" in f for f in filters), fn.__name__
+
+
+@pytest.mark.parametrize("job", [
+    tables.coded_non_swedish_at_level, tables.coded_subjects_at_level, linking.best_topic, linking.apply_decisions, linking.stale_lookup_keys,
+    linking.link_topics_from_searches, reports.identifier_coverage, reports.articles_per_orcid, reports.approx_distinct_keywords,
+    reports.keyword_cooccurrence, reports.organisation_collaborations, reports.shared_titles, analysis.detect_abstract_language,
+    analysis.language_detection_accuracy, analysis.language_mismatches, registers.build_classification_dimension,
+], ids=lambda job: job.__name__)
+def test_jobs_parse_the_dump_once(spark, data_root, monkeypatch, job):
+    parses, store = [], inputs.stored
+
+    def stored(session, df, name):
+        parses.append(main_plan(df).count("parseJson"))
+        return store(session, df, name)
+
+    monkeypatch.setattr(inputs, "stored", stored)
+    result = job(spark, f"{data_root}/sf0.001")
+    assert sum(parses) + main_plan(result).count("parseJson") == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from collections import Counter
 
 import pytest
@@ -160,3 +162,45 @@ def test_streams_resume_from_checkpoint(spark, sf01):
     same(counted, rows(tables.count_lines(spark, sf01)))
     expected = rows(linking.decision_verdicts(spark, sf01)) + rows(linking.record_decisions(spark, sf01), ["label", "qid", "result"])
     same(decided, expected)
+
+
+def test_a_small_batch_of_answers_touches_no_earlier_rows(spark, tmp_path):
+    """Made-up answers in two parts; the second changes one pair, by an answer with a smaller seq."""
+    from biblio_spark.streaming import jobs
+
+    source, out = str(tmp_path / "answers"), str(tmp_path / "decisions")
+    stored = spark.createDataFrame([("a", "Q1", False)], "label string, qid string, result boolean")
+
+    def arrive(*answers):
+        spark.createDataFrame([(*a, None, "r") for a in answers], jobs.ANSWERS_SCHEMA).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(jobs.ANSWERS_SCHEMA).parquet(source)
+        jobs.run_to_end(jobs.decision_stream(stream, stored, out, str(tmp_path / "checkpoint")))
+        files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/batch_id=[0-9]*/*.parquet")}
+        return files, sorted(rows(jobs.latest_rows(spark, out, ["label", "qid"])))
+
+    before, first = arrive((5, "b", "Q2", "y"), (6, "c", "Q3", "no"), (7, "a", "Q1", "y"), (8, "d", "Q4", "maybe"))
+    assert first == [("a", "Q1", False), ("b", "Q2", True), ("c", "Q3", False)]
+    after, second = arrive((2, "b", "Q2", "n"), (9, "c", "Q3", "y"))
+    assert second == [("a", "Q1", False), ("b", "Q2", False), ("c", "Q3", False)]
+    assert before.items() <= after.items() and len(after) > len(before)
+
+
+@pytest.mark.parametrize("failing_job", [0, 1, 2])
+def test_ranges_resume_after_a_stop_at_any_job(spark, sf01, monkeypatch, failing_job):
+    """A stop is made up by letting one write of the commit log fail."""
+    out, write, commits = work_path(spark, "test-stop"), extraction.write_table, []
+
+    def stopping(df, path, *args, **kwargs):
+        if path.endswith("ranges_done"):
+            commits.append(path)
+            if len(commits) == failing_job + 1:
+                raise RuntimeError("stopped")
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(extraction, "write_table", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        extraction.resume_extract_range(spark, sf01, out, size=20, ranges_per_job=2)
+    resumed = rows(extraction.resume_extract_range(spark, sf01, out, size=20, ranges_per_job=3))
+    same(resumed, rows(extraction.extract_articles(spark, sf01), COLS))
+    done = rows(spark.read.parquet(f"{out}/ranges_done"))
+    assert len(done) == len(set(done)) and {start for start, _ in done} == set(range(1, max(stop for _, stop in done), 20))
