@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from biblio_spark.llm.components import connected_components
-from biblio_spark.llm.row_results import quoted
+from biblio_spark.llm.row_results import as_small_side, quoted
 from biblio_spark.llm.word_hashes import WordSlice, hashed_words, mix, prefix_sums, runs
 
 SPARE_PARTS = 2
@@ -386,8 +386,8 @@ def near_duplicate_components(
     sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"), ("least_shared", "least_shared"))], F.first("parities").alias("parities"))
     pairs = _worth_comparing(_candidates(members), sets, percent).checkpoint()
     compared = pairs.select(F.explode(F.array("id", "pivot")).alias("set")).distinct()
-    needed = sets.join(compared, "set").select(F.col("first").alias("id")).distinct()
-    shingles = shingle_sets(texts.join(needed, "id"), shingle_words).checkpoint()
+    needed = sets.join(compared, "set").select(F.col("first").alias("id")).distinct().checkpoint()
+    shingles = shingle_sets(texts.join(as_small_side(needed), "id"), shingle_words).checkpoint()
     components = connected_components(_links(pairs, shingles, percent)).withColumnRenamed("node", "set")
     joined = sets.select("set", "first").join(components, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -9,12 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# About 16 MB of numbers.
+SMALL_SIDE_ROWS = 2_000_000
+
 
 def quoted(name: str) -> str:
     """A column name that may hold dots, spaces or backticks, for use in F.col."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_small_side(ids: DataFrame, most_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """A narrow stored table to join with, sent to all tasks while it has few rows, so that the other side stays where it is.
+
+    With more rows the join shuffles both sides. The result is the same.
+    """
+    return F.broadcast(ids) if ids.limit(most_rows + 1).count() <= most_rows else ids
+
+
 def in_slices(texts: pa.Array, rows: int = 256) -> Iterator[list[str | None]]:
     """The texts as strings, a few rows at a time: strings take up to four bytes a character, so a whole batch of them is large."""
     for at in range(0, len(texts), rows):
