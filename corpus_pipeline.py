@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from biblio_spark.llm.jaccard_join import near_duplicate_components
 from biblio_spark.llm.packing import pack_documents
 from biblio_spark.llm.queries import BPE_TOKENIZER, documents, tokenizer_file, toxicity_index
+from biblio_spark.llm.row_results import as_small_side
 from biblio_spark.llm.secret_scan import redact_secrets
 from biblio_spark.llm.substring_dedup import remove_repeated_passages
 from biblio_spark.llm.toxicity import score_toxicity
@@ -35,13 +36,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows that share one are compared like all others. A row without a doc_id
     goes only if its group has a row with one, or an earlier row without.
     """
+    checkpoint_root(spark)
     path = work_path(spark, "numbered-documents")  # written, so that every later read sees the same numbers
     docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     groups = near_duplicate_components(rows, id_column="row", shingle_words=5, percent=80).withColumnRenamed("id", "row")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
+    members = groups.join(groups.groupBy("component_id").count().where("count > 1"), "component_id").join(rows.select("row", "doc_id"), "row")
+    members = members.select("component_id", order.alias("place")).checkpoint()
+    first = members.groupBy("component_id").agg(F.min("place").alias("first"))
+    others = members.join(first, "component_id").where("place != first").select("place.row").checkpoint()
+    return rows.join(as_small_side(others), "row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
