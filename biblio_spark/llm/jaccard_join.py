@@ -338,13 +338,20 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
     return both.where(_linked(F.col("size") + F.col("other_size"), apart, percent)).select("id", F.col("other_id").alias("pivot")).distinct()
 
 
+def _connected_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members with their number of regions, without the sets that have too few of them to be linked with any other."""
+    regions = members.groupBy("id").agg(F.count(F.lit(1)).alias("regions"))
+    least = sets.select(F.col("set").alias("id"), "least_shared")
+    enough = regions.join(least, "id").where(F.col("regions") + 1 >= F.col("least_shared"))
+    return members.join(enough.select("id", "regions"), "id")
+
+
 def _candidates(members: DataFrame) -> DataFrame:
     """(id, pivot, around, shared): the pairs to compare in all regions, and how many regions they share;
     ``around`` where a region is split around its pivot."""
     # A document close to many others shares more regions with them and makes the better pivot.
-    shared = members.groupBy("id").agg(F.count(F.lit(1)).alias("regions"))
     central = F.max_by("id", F.struct("regions", -F.col("id")))
-    pivots = members.join(shared, "id").groupBy("region").agg(central.alias("pivot"), F.count(F.lit(1)).alias("documents"))
+    pivots = members.groupBy("region").agg(central.alias("pivot"), F.count(F.lit(1)).alias("documents"))
     members = members.join(pivots, "region")
     to_pivot = members.where(F.col("documents") > PAIRED_DOCUMENTS).where("id != pivot").select("id", "pivot", F.lit(True).alias("around"))
     small = members.where(F.col("documents") <= PAIRED_DOCUMENTS).select("region", "id")
@@ -384,6 +391,7 @@ def near_duplicate_components(
     members = shared_regions(texts, shingle_words, percent, partitions).checkpoint()
     different = profiles.where("n_shingles > 0").groupBy("set")
     sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"), ("least_shared", "least_shared"))], F.first("parities").alias("parities"))
+    members = _connected_members(members, sets).checkpoint()
     pairs = _worth_comparing(_candidates(members), sets, percent).checkpoint()
     compared = pairs.select(F.explode(F.array("id", "pivot")).alias("set")).distinct()
     needed = sets.join(compared, "set").select(F.col("first").alias("id")).distinct().checkpoint()
