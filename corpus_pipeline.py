@@ -22,9 +22,18 @@ from biblio_spark.llm.toxicity import score_toxicity
 from biblio_spark.session import checkpoint_root, work_path
 
 
+# Python workers serve all stages and keep the memory of their largest batch, so batches of whole texts are small.
+ROWS_IN_BATCH = "1000"
+
+
+def make_ready(spark: SparkSession) -> None:
+    checkpoint_root(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_IN_BATCH)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
-    checkpoint_root(spark)
+    make_ready(spark)
     scored = score_toxicity(docs, toxicity_index(spark, docs, sf_dir))
     return scored.where("predicted = 0").select(*docs.columns)
 
@@ -36,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows that share one are compared like all others. A row without a doc_id
     goes only if its group has a row with one, or an earlier row without.
     """
-    checkpoint_root(spark)
+    make_ready(spark)
     path = work_path(spark, "numbered-documents")  # written, so that every later read sees the same numbers
     docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
@@ -54,18 +63,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that share a doc_id keep what they have in common, and rows without one stay whole.
     """
-    checkpoint_root(spark)
+    make_ready(spark)
     return _recounted(remove_repeated_passages(docs), docs)
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a placeholder."""
-    checkpoint_root(spark)
+    make_ready(spark)
     return _recounted(redact_secrets(docs), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of training sequences with their token ids."""
+    make_ready(spark)
     return pack_documents(docs, tokenizer_file(BPE_TOKENIZER), return_ids=True)
 
 
