@@ -1,4 +1,4 @@
-"""Jobs that build tables across records: identifier clusters, merged articles, persons and the classification scheme.
+"""Jobs that build tables across records: merged articles, persons, organisations, identifiers and the classification scheme.
 
 Each reads the dump once. What later steps need of it is stored, and they work on that.
 """
@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biblio_spark.operators import identifiers as I
 from biblio_spark.operators import registers as R
 from biblio_spark.operators.clusters import with_clusters
+from biblio_spark.operators.organisations import organisation_entries, organisation_register
 from biblio_spark.plans import inputs
 from biblio_spark.session import checkpoint_root, work_path
 from biblio_spark.sources.articles_store import write_table
@@ -42,3 +44,21 @@ def build_classification_dimension(spark: SparkSession, base_dir: str, output_di
     write_table(R.classification_links(uses), f"{out}/article_codes")
     write_table(R.classification_dimension(uses), f"{out}/classification_codes")
     return spark.read.parquet(f"{out}/classification_codes")
+
+
+def build_organisation_register(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the register of organisations: usual names, address and parent, and articles with and without the units below."""
+    checkpoint_root(spark)
+    entries = inputs.stored(spark, organisation_entries(inputs.records(spark, base_dir)), "organisation-entries")
+    target = f"{output_dir or work_path(spark, 'organisations')}/organisations"
+    write_table(organisation_register(entries), target)
+    return spark.read.parquet(target)
+
+
+def clean_identifiers(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each identifier with its standard form (``identifiers``), and the lines whose values have none (``unusable_identifiers``)."""
+    entries = inputs.stored(spark, I.with_standard_form(I.identifier_entries(inputs.records(spark, base_dir))), "identifier-entries")
+    out = output_dir or work_path(spark, "identifiers")
+    write_table(I.unusable_identifiers(entries), f"{out}/unusable_identifiers")
+    write_table(I.identifier_forms(entries), f"{out}/identifiers")
+    return spark.read.parquet(f"{out}/identifiers")
