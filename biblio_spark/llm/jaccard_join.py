@@ -83,10 +83,9 @@ def _parts(size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _classes(shingles: np.ndarray, percent: int) -> list[int]:
-    """The size class of a set, and the one below if partners can be there."""
-    own = int(np.searchsorted(LARGEST_OF_CLASS, len(shingles)))
-    below = own > 0 and percent * len(shingles) <= 100 * int(LARGEST_OF_CLASS[own - 1])
-    return [own, own - 1] if below else [own]
+    """The size class of a set, and all below it that partners can be in."""
+    own, lowest = np.searchsorted(LARGEST_OF_CLASS, [len(shingles), -(-percent * len(shingles) // 100)]).tolist()
+    return list(range(own, lowest - 1, -1))
 
 
 def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -381,7 +380,8 @@ def near_duplicate_components(
     of all shingles of both; links chain. Letters A-Z count as a-z. A text with
     fewer than ``shingle_words`` words is one shingle; null texts and texts
     without words have none and link with nothing. Repeated rows give repeated
-    results.
+    results. Below 60 % the result stays exact, but many sets then meet in parts
+    that both leave empty, so far more of them are compared.
     """
     texts = documents.select(F.col(quoted(id_column)).cast("long").alias("id"), F.col(quoted(text_column)).alias("text"))
     profiles = shingle_profiles(texts, shingle_words, percent).checkpoint()

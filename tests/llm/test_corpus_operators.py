@@ -85,6 +85,18 @@ def test_near_duplicate_groups(spark, near_copies, length, percent):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == duplicate_groups(list(enumerate(near_copies)), length, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 60, 66])
+def test_near_duplicates_of_very_different_lengths(spark, percent):
+    rng = random.Random(percent)
+    texts = []
+    for size in range(12, 132, 2):
+        text = words(rng, size)
+        partner = size * percent // 100 + rng.randrange(-1, 2)  # just above or below the limit
+        texts += [" ".join(text), " ".join(text[:partner])]
+    found = near_duplicate_components(frame(spark, texts), shingle_words=1, percent=percent).collect()
+    assert {r.id: (r.n_shingles, r.component_id) for r in found} == duplicate_groups(list(enumerate(texts)), 1, percent)
+
+
 def test_parities_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size, more in ((0, 3), (5, 0), (60, 80), (900, 40), (1000, 1100)):
