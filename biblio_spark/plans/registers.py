@@ -11,6 +11,7 @@ from biblio_spark.operators import identifiers as I
 from biblio_spark.operators import registers as R
 from biblio_spark.operators.clusters import with_clusters
 from biblio_spark.operators.organisations import organisation_entries, organisation_register
+from biblio_spark.operators.research_output import credited_lines, fractional_output
 from biblio_spark.plans import inputs
 from biblio_spark.session import checkpoint_root, work_path
 from biblio_spark.sources.articles_store import write_table
@@ -62,3 +63,12 @@ def clean_identifiers(spark: SparkSession, base_dir: str, output_dir: str | None
     write_table(I.unusable_identifiers(entries), f"{out}/unusable_identifiers")
     write_table(I.identifier_forms(entries), f"{out}/identifiers")
     return spark.read.parquet(f"{out}/identifiers")
+
+
+def report_research_output(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write how many merged articles each organisation has a part in per field, and what these parts add up to."""
+    checkpoint_root(spark)
+    lines = inputs.stored(spark, credited_lines(inputs.records(spark, base_dir)), "credited-lines")
+    target = f"{output_dir or work_path(spark, 'research-output')}/research_output"
+    write_table(fractional_output(with_clusters(lines)), target)
+    return spark.read.parquet(target)

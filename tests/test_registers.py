@@ -76,6 +76,35 @@ def test_merged_articles(spark, case, tmp_path):
     assert stored.where("coalesce(size(contributors), 0) != n_contributors OR coalesce(size(subjects), 0) != n_subjects").isEmpty()
 
 
+def test_research_output(spark, case):
+    base, ok = case
+    first_with = {}
+    for _, _, m in ok:
+        for value in link_values(m):
+            first_with.setdefault(value, B.txt(m["@id"]))
+    groups = union_find([(B.txt(m["@id"]), first_with[v]) for _, _, m in ok for v in link_values(m)] + [(B.txt(m["@id"]),) * 2 for _, _, m in ok])
+    articles = defaultdict(list)
+    for _, _, m in ok:
+        articles[groups[B.txt(m["@id"])]].append(m)
+    parts = defaultdict(lambda: defaultdict(float))
+    for article, lines in articles.items():
+        contributions = next((c for m in lines if (c := B.inst(m).get("contribution"))), [{}])
+        subjects = next((B.inst(m)["subject"] for m in lines if B.subject_list(m)), [])
+        fields = {c["code_text"][0] for c in map(B.classify, subjects) if c["uka_code_level"]} or {None}
+        for c in contributions:
+            agent = c.get("agent") or {}
+            names = {B.direct_affiliation(e)["local_identifier"] for e in c.get("hasAffiliation") or []}
+            if B.txt(agent.get("@type")) == "Organization":
+                names.add(B.last_of(agent.get("identifiedBy"), "Local"))
+            for name in names - {None} or {None}:
+                for field in fields:
+                    parts[name, field][article] += 1 / len(contributions) / len(names - {None} or {None}) / len(fields)
+    got = {(r.organisation, r.field): (r.articles, r.output) for r in registers.report_research_output(spark, base).collect()}
+    assert {k: n for k, (n, _) in got.items()} == {k: len(p) for k, p in parts.items()}
+    assert all(output == pytest.approx(sum(parts[k].values())) for k, (_, output) in got.items())
+    assert sum(output for _, output in got.values()) == pytest.approx(len(articles))
+
+
 def test_person_register(spark, case):
     base, ok = case
     found = []
