@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from biblio_spark.operators import language_uses as U
 from biblio_spark.operators import languages as L
+from biblio_spark.operators import linked_graph as G
 from biblio_spark.operators import topics as T
 from biblio_spark.operators.subjects import subject_list
 from biblio_spark.plans import inputs
@@ -151,3 +152,18 @@ def record_decisions(spark: SparkSession, base_dir: str, store: str | None = Non
 
 def search_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.search_hits(read_table(spark, base_dir, "stored_lookups"))
+
+
+def export_linked_graph(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the articles' links (``links``) and the labelled targets (``nodes``), without the text repeated in every record."""
+    out = output_dir or work_path(spark, "linked-graph")
+    entities = read_table(spark, base_dir, "entities")
+    mentions = inputs.stored(spark, G.article_mentions(inputs.records(spark, base_dir)), "mentions")
+    languages = L.language_ids(read_table(spark, base_dir, "language_items")).select(F.lit("language").alias("property"), F.col("code").alias("target"), "qid")
+    keywords = mentions.where("property = 'topic'").select(F.col("target").alias("label")).distinct()
+    accepted = T.apply_decisions(T.best_topic(keywords, entities), T.decision_verdicts(read_table(spark, base_dir, "decisions"))).where("manually_matched")
+    topics = accepted.select(F.lit("topic").alias("property"), F.col("label").alias("target"), F.col("matched_wikidata_qid").alias("qid"))
+    resolved = inputs.stored(spark, G.with_items(mentions, languages.union(topics), entities), "resolved-mentions")
+    write_table(G.graph_nodes(resolved), f"{out}/nodes")
+    write_table(resolved.select("article", "property", "target").distinct(), f"{out}/links")
+    return spark.read.parquet(f"{out}/links")
