@@ -1,4 +1,4 @@
-"""Language detection and identifier-cluster jobs."""
+"""Jobs for language detection, identifier clusters and suggested classification codes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblio_spark.operators import clusters as K
+from biblio_spark.operators import code_suggestions as S
 from biblio_spark.operators import langid as G
 from biblio_spark.plans import inputs
-from biblio_spark.session import checkpoint_root
+from biblio_spark.session import checkpoint_root, work_path
+from biblio_spark.sources.articles_store import write_table
 from biblio_spark.sources.tables import LINE_KEY
 
 
@@ -43,3 +45,20 @@ def language_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 def identifier_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     return K.identifier_clusters(inputs.records(spark, base_dir))
+
+
+def suggest_classification_codes(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write suggested codes for articles without one (``suggestions``), and how often such suggestions are right (``accuracy``).
+
+    For the second table a fifth of the coded articles is left out of the examples.
+    """
+    checkpoint_root(spark)
+    out = output_dir or work_path(spark, "code-suggestions")
+    lines = inputs.stored(spark, S.texts_and_codes(inputs.records(spark, base_dir)), "texts-and-codes")
+    words = inputs.stored(spark, S.different_words(lines), "words")
+    codes = inputs.stored(spark, lines.select("id", F.explode("codes").alias("code")).distinct(), "codes")
+    left_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    tried = S.suggest_codes(words, codes.where(~left_out), codes.where(left_out).select("id").distinct())
+    write_table(S.share_of_right_codes(tried, codes), f"{out}/accuracy")
+    write_table(S.suggest_codes(words, codes, lines.select("id").distinct().join(codes, "id", "left_anti")), f"{out}/suggestions")
+    return spark.read.parquet(f"{out}/suggestions")
