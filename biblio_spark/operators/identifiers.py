@@ -27,11 +27,12 @@ ORCID_WEIGHTS = [2**k for k in range(15, -1, -1)]
 
 
 def _weighted_sum(digits: Column, weights: Sequence[int]) -> Column:
-    """Sum of the digits times their weights; X is ten."""
-    total = F.lit(0)
-    for place, weight in enumerate(weights, 1):
-        total = total + (F.instr(F.lit("0123456789X"), F.substring(digits, place, 1)) - 1) * weight
-    return total
+    """Sum of the digits times their weights; X is ten. A list of one binds the digits, so they are worked out once."""
+
+    def total(d: Column) -> Column:
+        return sum(((F.instr(F.lit("0123456789X"), F.substring(d, place, 1)) - 1) * w for place, w in enumerate(weights, 1)), F.lit(0))
+
+    return F.transform(F.array(digits), total)[0]
 
 
 def _matched(value: Column, pattern: str) -> Column:
