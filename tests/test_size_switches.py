@@ -48,3 +48,20 @@ def test_stream_reads_a_table_folder_by_its_uri(spark, data_root, tmp_path):
     lines.repartition(3).write.parquet(f"{tmp_path}/dump_lines.parquet")
     counted = streams.stream_count_lines(spark, f"file://{tmp_path}", f"file://{tmp_path}/out")
     assert counted.count() == lines.select("archive", "member").distinct().count()
+
+
+def test_detection_handles_texts_whole_and_equals_detection_by_join(spark, sf01, monkeypatch):
+    """Texts are not taken apart into a row for each trigram, and both ways of scoring agree. One text is made up, with letters beyond 16 bits."""
+    records = usable_records(spark.read.parquet(f"{sf01}/dump_lines.parquet"))
+    summary = "named_struct('summary', array(named_struct('label', '𐐨𐐩𐐪𐐫 den och det')), 'language', array(named_struct('code', 'xx')))"
+    made_up = spark.sql(f"SELECT 'a' archive, 'm' member, 1L line_no, {summary} instanceOf")
+    kept = records.select("archive", "member", "line_no", F.struct("instanceOf.summary", "instanceOf.language").alias("instanceOf")).union(made_up).localCheckpoint()
+    trained = langid.train_language_profiles(kept)
+    assert "Generate explode" not in trained._jdf.queryExecution().toString()
+    profile = trained.localCheckpoint()
+    assert profile.where("language = 'xx' and trigram = '𐐨𐐩𐐪'").count() == 1
+    whole = langid.detect_languages(kept, profile)
+    assert "explode" not in whole._jdf.queryExecution().toString()
+    by_row = sorted(map(repr, rows(whole)))
+    monkeypatch.setattr(langid, "MAX_PROFILE_ENTRIES", 0)
+    assert by_row == sorted(map(repr, rows(langid.detect_languages(kept, profile))))
