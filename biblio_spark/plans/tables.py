@@ -14,7 +14,7 @@ from biblio_spark.operators import contributors as C
 from biblio_spark.operators import records as R
 from biblio_spark.operators import subjects as S
 from biblio_spark.plans import inputs
-from biblio_spark.schemas import MINIMAL_RECORD_TYPE
+from biblio_spark.schemas import MINIMAL_RECORD_TYPE, record_type
 from biblio_spark.session import work_path
 from biblio_spark.sources.articles_store import write_table
 from biblio_spark.sources.tables import LINE_KEY
@@ -56,15 +56,15 @@ def pivot_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.extract_abstracts(inputs.records(spark, base_dir))
+    return A.extract_abstracts(inputs.records(spark, base_dir, record_type("summary")))
 
 
 def extract_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.extract_titles(inputs.records(spark, base_dir))
+    return A.extract_titles(inputs.records(spark, base_dir, record_type("hasTitle")))
 
 
 def extract_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.extract_languages(inputs.records(spark, base_dir))
+    return A.extract_languages(inputs.records(spark, base_dir, record_type("language")))
 
 
 def articles_full(spark: SparkSession, base_dir: str) -> DataFrame:
