@@ -94,6 +94,6 @@ def test_jobs_type_only_the_parts_they_read(spark, data_root, job):
     assert "StructField(master" in plan_text and "StructField(familyName" not in plan_text
 
 
-@pytest.mark.parametrize("job", [analysis.language_detection_accuracy], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [analysis.language_detection_accuracy, analysis.language_mismatches], ids=lambda job: job.__name__)
 def test_language_reports_keep_each_text_in_one_row(spark, data_root, job):
     assert "explode" not in job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
