@@ -88,7 +88,7 @@ def test_jobs_parse_the_dump_once(spark, data_root, monkeypatch, job):
     assert sum(parses) + main_plan(result).count("parseJson") == 1
 
 
-@pytest.mark.parametrize("job", [tables.extract_titles, tables.coded_non_swedish_at_level], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [tables.extract_titles, tables.coded_non_swedish_at_level, reports.sample_subjects], ids=lambda job: job.__name__)
 def test_jobs_type_only_the_parts_they_read(spark, data_root, job):
     plan_text = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "StructField(master" in plan_text and "StructField(familyName" not in plan_text
