@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,9 @@ def test_detection_handles_texts_whole_and_equals_detection_by_join(spark, sf01,
     by_row = sorted(map(repr, rows(whole)))
     monkeypatch.setattr(langid, "MAX_PROFILE_ENTRIES", 0)
     assert by_row == sorted(map(repr, rows(langid.detect_languages(kept, profile))))
+
+
+def test_letter_runs_of_many_texts_are_counted_together():
+    texts = pa.RecordBatch.from_pydict({"language": ["eng", "swe", None, "eng"] * 600, "text": ["abcd", "abc", "xyz", "ab"] * 600})
+    found = [row for batch in langid._count_runs(iter([texts, texts])) for row in batch.to_pylist()]
+    assert sorted((str(r["language"]), r["trigram"], r["n"]) for r in found) == [("None", "xyz", 1200), ("eng", "abc", 1200), ("eng", "bcd", 1200), ("swe", "abc", 1200)]
