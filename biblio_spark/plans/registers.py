@@ -13,6 +13,7 @@ from biblio_spark.operators.clusters import with_clusters
 from biblio_spark.operators.organisations import organisation_entries, organisation_register
 from biblio_spark.operators.research_output import credited_lines, fractional_output
 from biblio_spark.plans import inputs
+from biblio_spark.schemas import record_type
 from biblio_spark.session import checkpoint_root, work_path
 from biblio_spark.sources.articles_store import write_table
 
@@ -32,7 +33,7 @@ def deduplicate_articles(spark: SparkSession, base_dir: str, output_dir: str | N
 def build_person_register(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join contributors that share a personal identifier, and write the register of persons."""
     checkpoint_root(spark)
-    persons = inputs.stored(spark, R.identified_persons(inputs.records(spark, base_dir)), "identified-persons")
+    persons = inputs.stored(spark, R.identified_persons(inputs.records(spark, base_dir, record_type("contribution"))), "identified-persons")
     target = f"{output_dir or work_path(spark, 'persons')}/persons"
     write_table(R.person_register(persons), target)
     return spark.read.parquet(target)

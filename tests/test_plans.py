@@ -97,3 +97,15 @@ def test_jobs_type_only_the_parts_they_read(spark, data_root, job):
 @pytest.mark.parametrize("job", [analysis.language_detection_accuracy, analysis.language_mismatches], ids=lambda job: job.__name__)
 def test_language_reports_keep_each_text_in_one_row(spark, data_root, job):
     assert "explode" not in job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+
+
+def test_person_register_types_only_contributions(spark, data_root, monkeypatch):
+    plans, store = [], inputs.stored
+
+    def stored(session, df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(session, df, name)
+
+    monkeypatch.setattr(inputs, "stored", stored)
+    registers.build_person_register(spark, f"{data_root}/sf0.001")
+    assert "StructField(familyName" in plans[0] and "StructField(mainTitle" not in plans[0]
