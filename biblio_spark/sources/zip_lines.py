@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, value string"
 COUNTS_SCHEMA = "archive string, member string, lines bigint"
-BATCH_ROWS = 4096
+BATCH_ROWS = 512
 
 
 def _archive_paths(spec: str) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zipfile
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from biblio_spark.operators import languages, langid
 from biblio_spark.operators.records import usable_records
 from biblio_spark.operators.subjects import code_value
 from biblio_spark.plans import extraction, streams, tables
+from biblio_spark.sources import zip_lines
 from tests.conftest import rows
 
 
@@ -72,3 +74,11 @@ def test_letter_runs_of_many_texts_are_counted_together():
     texts = pa.RecordBatch.from_pydict({"language": ["eng", "swe", None, "eng"] * 600, "text": ["abcd", "abc", "xyz", "ab"] * 600})
     found = [row for batch in langid._count_runs(iter([texts, texts])) for row in batch.to_pylist()]
     assert sorted((str(r["language"]), r["trigram"], r["n"]) for r in found) == [("None", "xyz", 1200), ("eng", "abc", 1200), ("eng", "bcd", 1200), ("swe", "abc", 1200)]
+
+
+def test_archive_lines_come_in_small_batches(tmp_path):
+    path = tmp_path / "a.zip"
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr("m", "line\n" * 2000)
+    batches = list(zip_lines._LinesReader({}).read(zip_lines.MemberPartition(str(path), "m")))
+    assert max(b.num_rows for b in batches) <= 512 and [n for b in batches for n in b["line_no"].to_pylist()] == list(range(1, 2001))
