@@ -271,10 +271,16 @@ def _worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     numbers = sets.select(F.col("set").alias("id"), F.col("n_shingles").alias("size"), F.col("least_shared").alias("least"))
     both = others.join(numbers, "id").join(numbers.toDF("pivot", "pivot_size", "pivot_least"), "pivot")
     near = both.where((F.col("shared") + 1 >= F.greatest("least", "pivot_least")) & (F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent))
-    sketches = sets.select(F.col("set").alias("id"), "parities")
-    near = near.join(sketches, "id").join(sketches.toDF("pivot", "pivot_parities"), "pivot")
-    near = near.where(_linked(F.col("size") + F.col("pivot_size"), _least_apart("parities", "pivot_parities"), percent))
-    return near.select("id", "pivot", "around").union(around.select("id", "pivot", "around"))
+    near = _near_by_parities(near.select("id", "pivot", "around"), "id", "pivot", sets, percent)
+    return near.union(around.select("id", "pivot", "around"))
+
+
+def _near_by_parities(pairs: DataFrame, one: str, other: str, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets, named by the columns ``one`` and ``other``, whose sketches don't show that they differ too much."""
+    sketches = sets.select("set", "n_shingles", "parities")
+    both = pairs.join(sketches.toDF(one, "_size", "_parities"), one).join(sketches.toDF(other, "_other_size", "_other_parities"), other)
+    near = both.where(_linked(F.col("_size") + F.col("_other_size"), _least_apart("_parities", "_other_parities"), percent))
+    return near.select(*pairs.columns)
 
 
 def _meet_pivots(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -300,7 +306,7 @@ def _linked(sizes, apart, percent: int):
     return (sizes - apart) * 100 >= (sizes + apart) * percent  # twice the intersection and twice the union
 
 
-def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
+def _links_around_pivots(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents that met the same pivot and are not both linked with it.
 
     With D the difference of a document to the pivot, two documents differ by
@@ -329,9 +335,13 @@ def _links_around_pivots(met: DataFrame, percent: int) -> DataFrame:
     least_apart = F.col("n_apart") + F.col("other_n_apart") - 2 * F.least("from_here", "other_from_here")
     possible = _linked(F.col("size") + F.col("other_size"), least_apart, percent)
     pairs = smaller.join(larger, ["pivot", "element"]).where("component != other_component and n_apart <= other_n_apart").where(possible)
-    # The differences themselves are long, so they only join the pairs found.
+    # Any common pivot tells how two sets differ, so a pair that met around several is compared once.
+    ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+    found = pairs.select("pivot", *ends).groupBy("id", "other_id").agg(F.min("pivot").alias("pivot"))
+    # The differences themselves are long, so they only join the pairs that may be linked by their parities.
+    found = _near_by_parities(found, "id", "other_id", sets, percent).select("pivot", "id", "other_id").checkpoint()
     differences = met.select("pivot", "id", "size", "apart")
-    both = pairs.select("pivot", "id", "other_id").distinct().join(differences, ["pivot", "id"])
+    both = found.join(differences, ["pivot", "id"])
     both = both.join(differences.toDF("pivot", "other_id", "other_size", "other_apart"), ["pivot", "other_id"])
     apart = F.size("apart") + F.size("other_apart") - 2 * F.size(F.array_intersect("apart", "other_apart"))
     return both.where(_linked(F.col("size") + F.col("other_size"), apart, percent)).select("id", F.col("other_id").alias("pivot")).distinct()
@@ -358,9 +368,9 @@ def _candidates(members: DataFrame) -> DataFrame:
     return to_pivot.union(inside).groupBy("id", "pivot").agg(F.max("around").alias("around"), F.count(F.lit(1)).alias("shared"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, shingles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, pivot): links between different sets that connect all that the regions behind ``pairs`` can connect."""
-    met = _meet_pivots(pairs, sets).checkpoint()
+    met = _meet_pivots(pairs, shingles).checkpoint()
     links = met.where(_linked(F.col("size") + F.col("pivot_size"), F.col("n_apart"), percent)).select("id", "pivot")
     around = met.where("around")
     if around.isEmpty():
@@ -368,7 +378,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     components = connected_components(links).select(F.col("node").alias("id"), "component")
     around = around.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     unsettled = _unsettled(around.withColumn("region", F.col("pivot"))).checkpoint()
-    return links.union(_links_around_pivots(unsettled, percent))
+    return links.union(_links_around_pivots(unsettled, sets, percent))
 
 
 def near_duplicate_components(
@@ -390,13 +400,13 @@ def near_duplicate_components(
     partitions = max(documents.sparkSession.sparkContext.defaultParallelism, shingles_in_all // (2 * SIGNATURES_AT_ONCE) + 1)
     members = shared_regions(texts, shingle_words, percent, partitions).checkpoint()
     different = profiles.where("n_shingles > 0").groupBy("set")
-    sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"), ("least_shared", "least_shared"))], F.first("parities").alias("parities"))
+    sets = different.agg(*[F.min(c).alias(a) for c, a in (("id", "first"), ("n_shingles", "n_shingles"), ("least_shared", "least_shared"))], F.first("parities").alias("parities")).checkpoint()
     members = _connected_members(members, sets).checkpoint()
-    pairs = _worth_comparing(_candidates(members), sets, percent).checkpoint()
+    pairs = _worth_comparing(_candidates(members).checkpoint(), sets, percent).checkpoint()
     compared = pairs.select(F.explode(F.array("id", "pivot")).alias("set")).distinct()
     needed = sets.join(compared, "set").select(F.col("first").alias("id")).distinct().checkpoint()
     shingles = shingle_sets(texts.join(as_small_side(needed), "id"), shingle_words).checkpoint()
-    components = connected_components(_links(pairs, shingles, percent)).withColumnRenamed("node", "set")
+    components = connected_components(_links(pairs, shingles, sets, percent)).withColumnRenamed("node", "set")
     joined = sets.select("set", "first").join(components, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     named = joined.join(smallest, "component").select("set", "component_id")

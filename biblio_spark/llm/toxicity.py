@@ -149,7 +149,10 @@ def train_index(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
 
     rows = with_results(examples, ["text"], schema, compute, ["doc_id", "toxic", "hash"]).toArrow()  # at most max_examples documents
     rows = rows.sort_by([("doc_id", "ascending"), ("hash", "ascending")]).combine_chunks()
-    return _index(rows)
+    index = _index(rows)
+    del rows
+    pa.default_memory_pool().release_unused()  # Arrow would keep what the examples took for as long as the session lives
+    return index
 
 
 def _index(rows: pa.Table) -> ExampleIndex:

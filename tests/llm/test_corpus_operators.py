@@ -22,7 +22,7 @@ from biblio_spark.llm.byte_bpe import Utf8Stream, decode_ids, encode_texts, read
 from biblio_spark.llm.chat_format import conversation_digests, reply_examples
 from biblio_spark.llm.components import connected_components
 from biblio_spark.llm.fingerprints import fingerprint, likeness
-from biblio_spark.llm.jaccard_join import _least_apart, _parities, near_duplicate_components
+from biblio_spark.llm.jaccard_join import _least_apart, _near_by_parities, _parities, near_duplicate_components
 from biblio_spark.llm.packing import choose_cuts, pack_documents
 from biblio_spark.llm.quality_rules import judge_quality
 from biblio_spark.llm.secret_scan import all_spans, find_secrets, other_strings, redact_secrets, train_models
@@ -105,6 +105,14 @@ def test_parities_never_overstate_a_difference():
         assert _least_apart.func(a, b)[0] <= more
 
 
+def test_only_pairs_that_may_be_linked_are_compared_in_full(spark):
+    near, far = (np.arange(start, start + 100, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for start in (5, 1000))
+    shingles = [np.arange(100, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), near, far]
+    sets = spark.createDataFrame([(i, 100, bytearray(_parities(np.sort(s)))) for i, s in enumerate(shingles)], "set long, n_shingles long, parities binary")
+    pairs = spark.createDataFrame([(7, 0, 1), (7, 0, 2), (7, 1, 2)], "pivot long, id long, other long")
+    assert [tuple(r) for r in _near_by_parities(pairs, "id", "other", sets, 80).collect()] == [(7, 0, 1)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 61)} | {(101, 100)}
