@@ -130,6 +130,16 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
     return np.maximum(np.round(ratio, 9), 0)
 
 
+def _counted_words(columns: list[pa.Array]) -> list[pa.Array]:
+    """The words of each text and how often they occur. Counts of a few texts at a time are held as Python objects."""
+    words, counts = [pa.array([], pa.list_(pa.string()))], [pa.array([], pa.list_(pa.int64()))]
+    for texts in in_slices(columns[0], TEXTS_AT_ONCE):
+        found = [count_words(text) for text in texts]
+        words.append(pa.array([list(f) for f in found], pa.list_(pa.string())))
+        counts.append(pa.array([list(f.values()) for f in found], pa.list_(pa.int64())))
+    return [pa.concat_arrays(words), pa.concat_arrays(counts)]
+
+
 def train_index(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents, those with the smallest hashes of their ids.
 
@@ -142,12 +152,7 @@ def train_index(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     docs = documents.select(F.col(quoted(id_column)).cast("long").alias("doc_id"), F.col(quoted(text_column)).alias("text"))
     examples = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").withColumn("hash", F.xxhash64("text"))
     schema = T.StructType([T.StructField("words", T.ArrayType(T.StringType())), T.StructField("counts", T.ArrayType(T.LongType()))])
-
-    def compute(columns):
-        found = [count_words(text) for text in columns[0].to_pylist()]
-        return [pa.array([list(f) for f in found], pa.list_(pa.string())), pa.array([list(f.values()) for f in found], pa.list_(pa.int64()))]
-
-    rows = with_results(examples, ["text"], schema, compute, ["doc_id", "toxic", "hash"]).toArrow()  # at most max_examples documents
+    rows = with_results(examples, ["text"], schema, _counted_words, ["doc_id", "toxic", "hash"]).toArrow()  # at most max_examples documents
     rows = rows.sort_by([("doc_id", "ascending"), ("hash", "ascending")]).combine_chunks()
     index = _index(rows)
     del rows

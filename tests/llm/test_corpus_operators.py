@@ -8,11 +8,13 @@ import random
 import re
 import string
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from biblio_spark.llm.quality_rules import judge_quality
 from biblio_spark.llm.secret_scan import all_spans, find_secrets, other_strings, redact_secrets, train_models
 from biblio_spark.llm.substring_dedup import remove_repeated_passages
 from biblio_spark.llm.token_counts import count_section_tokens
-from biblio_spark.llm.toxicity import count_words, score_toxicity, train_index
+from biblio_spark.llm.toxicity import _counted_words, count_words, score_toxicity, train_index
 from biblio_spark.llm.word_memory import SPLIT
 from corpus_pipeline import drop_near_duplicates
 from tests.llm.models import duplicate_groups, quality_counts, sha, without_repeats
@@ -330,6 +332,17 @@ def dense_vectors(index, texts):
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def test_counting_words_of_a_large_batch_takes_little_memory():
+    rng = random.Random(3)
+    texts = pa.array([" ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(200)) for _ in range(1000)] + [None])
+    tracemalloc.start()
+    words, counts = _counted_words([texts])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
+    assert [dict(zip(w, c, strict=True)) for w, c in zip(words.to_pylist(), counts.to_pylist(), strict=True)] == [count_words(t) for t in texts.to_pylist()]
+
+
 def test_toxicity_in_a_language_with_few_examples(spark):
     """One language has many toxic examples with the same words; another has few, whose words vary in their endings."""
     rng = random.Random(23)
