@@ -10,7 +10,9 @@ import duckdb
 import pytest
 import regex
 
+from biblio_spark.operators import code_suggestions as S
 from biblio_spark.plans import analysis
+from biblio_spark.session import checkpoint_root
 from tests import brute_force as B
 
 
@@ -51,3 +53,26 @@ def test_suggested_codes(spark, data_root, tmp_path, folder):
     assert all(r.score == (None if expected[i][2] is None else pytest.approx(expected[i][2])) for i, r in got.items())
     judged = spark.read.parquet(f"{tmp_path}/accuracy").first()
     assert 0 <= judged.right <= judged.suggested <= judged.articles <= sum(bool(codes) for _, codes in articles.values())
+
+
+def _articles(spark, tmp_path):
+    rows = [(f"a{i}", [f"w{i % 7}", f"w{i % 5 + 7}", "all", f"only{i}"], [["101"], ["202", "303"], []][i % 3]) for i in range(60)]
+    spark.createDataFrame([*rows, ("empty", [], []), ("unknown", ["other"], [])], "id string, words array<string>, codes array<string>").write.parquet(f"{tmp_path}/articles")
+    return rows, spark.read.parquet(f"{tmp_path}/articles")
+
+
+@pytest.mark.parametrize("sent", [S.MAX_SENT_GAINS, 12])
+def test_rare_words_count_whether_they_are_sent_or_joined(spark, tmp_path, monkeypatch, sent):
+    checkpoint_root(spark)
+    monkeypatch.setattr(S, "MAX_SENT_GAINS", sent)
+    rows, articles = _articles(spark, tmp_path)
+    expected = expected_suggestions({i: (set(words), set(codes)) for i, words, codes in [*rows, ("empty", [], []), ("unknown", ["other"], [])]})
+    got = {r.id: (r.known_words, r.suggested_code, r.score) for r in S.suggest_codes(articles, articles.where("size(codes) = 0")).collect()}
+    assert got == {i: (n, code, score and pytest.approx(score)) for i, (n, code, score) in expected.items()}
+
+
+def test_articles_are_scored_without_a_shuffle_of_their_words(spark, tmp_path):
+    checkpoint_root(spark)
+    _, articles = _articles(spark, tmp_path)
+    plan = S.suggest_codes(articles, articles.where("size(codes) = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
