@@ -4,9 +4,13 @@ no shuffle where none is needed, pruned scans, a broadcast profile."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from biblio_spark.operators import records as R
+from biblio_spark.operators.contributors import stored_contributor_list
 from biblio_spark.plans import analysis, inputs, linking, registers, reports, tables
+from biblio_spark.sources.articles_store import ARTICLE_SCHEMA, conform
 
 
 def plan(df) -> str:
@@ -40,6 +44,13 @@ def test_row_operators_do_not_shuffle_or_call_python(spark, sf01):
         assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p, fn.__name__
 
 
+def test_stored_contributors_are_built_once(spark, sf01):
+    contributors = stored_contributor_list(F.col("instanceOf.contribution")).alias("contributors")
+    p = main_plan(conform(inputs.records(spark, sf01).select(contributors), StructType([ARTICLE_SCHEMA["contributors"]])))
+    assert "transform(" in p
+    assert "transform(transform(" not in p and "as array<struct<given_name" not in p
+
+
 def test_scan_reads_only_needed_columns(spark, sf01):
     p = main_plan(tables.count_lines(spark, sf01))
     assert "ReadSchema: struct<archive:string,member:string>" in p or "struct<archive:string,member:string>" in p
