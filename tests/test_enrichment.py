@@ -98,3 +98,17 @@ def test_enriched_articles(spark, case, tmp_path):
         assert Counter(rows(got)) == Counter(expected(options)), options
     bad = duckdb.sql(f"select count(*) from '{base}/dump_lines.parquet'").fetchall()[0][0] - len(ok)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == bad and not spark.read.parquet(f"{tmp_path}/review_queue").isEmpty()
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_few_topics_are_looked_up_inside_the_articles(spark, monkeypatch, most):
+    monkeypatch.setattr(enrichment, "MAX_MAP_ENTRIES", most)
+    key = "archive string, member string, line_no long"
+    subject = "struct<label: string, matched_wikidata_qid: string, manually_matched: boolean>"
+    lines = [("a", "m", 1, [("x", None, False), ("y", None, False), (None, None, False)]), ("a", "m", 2, [("y", None, False)]), ("a", "m", 3, None)]
+    articles = spark.createDataFrame(lines, f"{key}, subjects array<{subject}>")
+    keywords = spark.createDataFrame([("a", "m", 1, "x"), ("a", "m", 1, "y"), ("a", "m", 2, "y")], f"{key}, label string")
+    found = enrichment.with_topics(articles, keywords, spark.createDataFrame([("x", "Q1")], "label string, qid string"))
+    assert ("Join" in found._jdf.queryExecution().optimizedPlan().toString()) == (most == 0)
+    expected = [[("x", "Q1", True), ("y", None, False), (None, None, False)], [("y", None, False)], None]
+    assert [r.subjects and [tuple(s) for s in r.subjects] for r in found.orderBy("line_no").collect()] == expected
